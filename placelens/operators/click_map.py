@@ -23,6 +23,7 @@ from placelens.operators.campaigns import DEFAULT_DAYS, filter_campaigns, filter
 from placelens.operators.links import kept_links
 from placelens.operators.matching import PAIR_BUDGET, collapse_click_details, match_links
 from placelens.schemas import CLICK_MAP_COLUMNS, METRICS
+from placelens.session import cut_lineage
 from placelens.sources.landed import latest_click_report, scan_campaigns, scan_content
 
 
@@ -59,7 +60,7 @@ def matched_links(landed: Landed, campaigns: DataFrame, pair_budget: int = PAIR_
     bodies = scan_content(landed.campaign_html).join(chosen, "campaign_id")
     links = with_url_key(kept_links(bodies, landed.blocked_hosts, keep=["title"]))
     pages = landed.click_pages.join(chosen.select("campaign_id"), "campaign_id", "left_semi")
-    entries = collapse_click_details(latest_click_report(pages))
+    entries = cut_lineage(collapse_click_details(latest_click_report(pages)))
     return match_links(links, entries, pair_budget)
 
 

@@ -62,12 +62,18 @@ def first_occurrences(df: DataFrame, col: str = "links") -> DataFrame:
 
 
 def explode_links(df: DataFrame, col: str = "links", numbered: bool = False) -> DataFrame:
+    """One row per array element.
+
+    The outer form plus a NULL filter is used on purpose: a plain explode lets
+    the optimizer infer ``size(links) > 0`` and push it below the joins,
+    which would copy the whole per-body expression (the Python step included)
+    into a second place.
+    """
     others = [c for c in df.columns if c != col]
+    ex = df.select(*others, F.posexplode_outer(col).alias("pos", "l")).where(F.col("l").isNotNull())
     if numbered:
-        ex = df.select(*others, F.posexplode(col).alias("pos", "l"))
         return ex.select(*others, (F.col("pos") + 1).cast("bigint").alias("order"),
                          F.col("l.link_idx").alias("link_idx"), F.col("l.url").alias("url"))
-    ex = df.select(*others, F.explode(col).alias("l"))
     return ex.select(*others, F.col("l.link_idx").alias("link_idx"), F.col("l.url").alias("url"))
 
 

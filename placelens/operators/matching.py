@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placelens.functions.urls import with_url_key
+from placelens.session import cut_lineage
 from placelens.schemas import METRICS
 
 PAIR_BUDGET = 250_000
@@ -121,8 +122,8 @@ def match_links(links: DataFrame, collapsed: DataFrame, pair_budget: int = PAIR_
     result adds matched_seq, the metrics and ``match`` ('exact', 'fuzzy' or
     NULL when nothing matched).
     """
-    exact = match_exact(links, collapsed).withColumn(
-        "match", F.when(F.col("matched_seq").isNotNull(), F.lit("exact")))
+    exact = cut_lineage(match_exact(links, collapsed).withColumn(
+        "match", F.when(F.col("matched_seq").isNotNull(), F.lit("exact"))))
     hit = exact.where(F.col("matched_seq").isNotNull())
     missed = exact.where(F.col("matched_seq").isNull())
     fuzzy = match_fuzzy(missed.select("campaign_id", "order", "url", "url_key"), collapsed, pair_budget)

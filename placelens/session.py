@@ -55,3 +55,25 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/placelens/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's reliable checkpoints at the shared folder."""
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    path = f"{shared_dir(spark)}/placelens/rdd-checkpoints"
+    sc.setCheckpointDir(path)
+    return path
+
+
+def cut_lineage(df):
+    """Materialize ``df`` as a reliable checkpoint in the shared folder.
+
+    Used where one expensive intermediate feeds several branches of a plan:
+    it is computed once, survives the loss of executors, and later stages
+    start from the written files instead of recomputing the lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
