@@ -56,12 +56,34 @@ def matched_links(landed: Landed, campaigns: DataFrame, pair_budget: int = PAIR_
     Columns: campaign_id, title, order, link_idx, url, url_key, matched_seq,
     the four metrics (NULL when unmatched) and ``match``.
     """
+    links, entries = match_inputs(landed, campaigns)
+    return match_links(links, entries, pair_budget)
+
+
+def match_inputs(landed: Landed, campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keyed kept links of ``campaigns`` and their collapsed latest-report entries."""
     chosen = campaigns.select("campaign_id", "title")
     bodies = scan_content(landed.campaign_html).join(chosen, "campaign_id")
     links = with_url_key(kept_links(bodies, landed.blocked_hosts, keep=["title"]))
-    pages = landed.click_pages.join(chosen.select("campaign_id"), "campaign_id", "left_semi")
-    entries = cut_lineage(collapse_click_details(latest_click_report(pages)))
-    return match_links(links, entries, pair_budget)
+    return links, campaign_entries(landed, chosen.select("campaign_id"))
+
+
+def campaign_entries(landed: Landed, campaign_ids: DataFrame | None = None) -> DataFrame:
+    """Collapsed latest-report entries, for ``campaign_ids`` only when given.
+
+    Pages of other campaigns are dropped (semi join) before they are
+    exploded.  The result is checkpointed because matching reads it several
+    times.
+    """
+    pages = landed.click_pages
+    if campaign_ids is not None:
+        pages = pages.join(campaign_ids, "campaign_id", "left_semi")
+    return cut_lineage(collapse_click_details(latest_click_report(pages)))
+
+
+def content_campaigns(landed: Landed) -> DataFrame:
+    """Every campaign that has an HTML row, with no title (for audits over all content)."""
+    return scan_content(landed.campaign_html).select("campaign_id", F.lit(None).cast("string").alias("title"))
 
 
 def to_click_map(matched: DataFrame) -> DataFrame:

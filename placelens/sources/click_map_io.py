@@ -25,7 +25,7 @@ from placelens.schemas import CLICK_MAP_COLUMNS, ENRICHED_CLICK_MAP
 _SUCCESS = "_SUCCESS"
 
 
-def _typed(col: str, dtype: T.DataType, source_type: T.DataType) -> F.Column:
+def _typed(col: str, dtype: T.DataType, source_type: T.DataType, nan_as_null: bool = True) -> F.Column:
     c = F.col(f"`{col}`")
     if source_type == dtype:
         out = c
@@ -35,19 +35,19 @@ def _typed(col: str, dtype: T.DataType, source_type: T.DataType) -> F.Column:
         out = F.when(as_double == F.floor(as_double), as_double).cast(dtype)
     else:
         out = c.try_cast(dtype)
-    if isinstance(dtype, T.DoubleType):
+    if nan_as_null and isinstance(dtype, T.DoubleType):
         out = nan_to_null(out)
     return out.alias(col)
 
 
-def conform(df: DataFrame, schema: T.StructType = ENRICHED_CLICK_MAP) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType = ENRICHED_CLICK_MAP, nan_as_null: bool = True) -> DataFrame:
     """Bind columns by name to ``schema``; absent ones are skipped, extra ones pass through."""
     source = {f.name: f.dataType for f in df.schema.fields}
     declared = {f.name: f.dataType for f in schema.fields}
     cols = []
     for name in df.columns:
         if name in declared:
-            cols.append(_typed(name, declared[name], source[name]))
+            cols.append(_typed(name, declared[name], source[name], nan_as_null))
         else:
             cols.append(F.col(f"`{name}`"))
     return df.select(*cols)
