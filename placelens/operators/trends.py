@@ -100,15 +100,17 @@ def efficiency_trend(df: DataFrame, points: int = FIT_POINTS) -> DataFrame:
     A = det3(t2, s3, s2, t1, s2, s1, t0, s1, s0) / d
     B = det3(s4, t2, s2, s3, t1, s1, s2, t0, s0) / d
     C = det3(s4, s3, t2, s3, s2, t1, s2, s1, t0) / d
+    # Centred coefficients (qa, qb, qc) are evaluated directly; a, b, c are
+    # the same curve expanded back to the raw position.
     coef = sums.where(F.col("s0") >= 3).select(
-        A.alias("A"), B.alias("B"), C.alias("C"), "xc", "lo", "hi")
+        A.alias("qa"), B.alias("qb"), C.alias("qc"), "xc", "lo", "hi")
     xc = F.col("xc")
-    coef = coef.select("A", "B", "C", "xc", "lo", "hi",
-                       F.col("A").alias("a"), (F.col("B") - 2 * F.col("A") * xc).alias("b"),
-                       (F.col("A") * xc * xc - F.col("B") * xc + F.col("C")).alias("c"))
+    coef = coef.select("qa", "qb", "qc", "xc", "lo", "hi",
+                       F.col("qa").alias("a"), (F.col("qb") - 2 * F.col("qa") * xc).alias("b"),
+                       (F.col("qa") * xc * xc - F.col("qb") * xc + F.col("qc")).alias("c"))
     grid = coef.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
     step = (F.col("hi") - F.col("lo")) / (points - 1)
     x = F.when(F.col("k") == points - 1, F.col("hi")).otherwise(F.col("lo") + F.col("k") * step)
     uu = x - F.col("xc")
     return grid.select(F.col("k").cast("bigint").alias("point_index"), x.alias("x"),
-                       (F.col("A") * uu * uu + F.col("B") * uu + F.col("C")).alias("fitted"), "a", "b", "c")
+                       (F.col("qa") * uu * uu + F.col("qb") * uu + F.col("qc")).alias("fitted"), "a", "b", "c")
