@@ -296,3 +296,34 @@ def overall_density(spark, folder, metric="total_clicks"):
 
 def approx_position_quantiles(spark, folder):
     return distributions.approx_position_quantiles(saved_click_map(spark, folder))
+
+
+# --------------------------------------------------------------- streaming
+
+def streaming_position_stats(spark, folder):
+    """Running per-position statistics over the archive read as a stream."""
+    from placelens.session import new_run_dir
+    from placelens.streaming import aggregates
+    run = new_run_dir(spark, "streaming_position_stats")
+    agg = aggregates.position_stats_stream(_read_click_map(spark, tables.stream(spark, folder, tables.LINK_PLACEMENTS)))
+    return aggregates.run_to_table(agg, f"{run}/table", f"{run}/checkpoint", ["order"], aggregates.POSITION_STATS)
+
+
+def streaming_daily_clicks(spark, folder):
+    """Running daily click totals per position over the archive read as a stream."""
+    from placelens.session import new_run_dir
+    from placelens.streaming import aggregates
+    run = new_run_dir(spark, "streaming_daily_clicks")
+    agg = aggregates.daily_clicks_stream(_read_click_map(spark, tables.stream(spark, folder, tables.LINK_PLACEMENTS)))
+    return aggregates.run_to_table(agg, f"{run}/table", f"{run}/checkpoint", ["day", "order"],
+                                   aggregates.DAILY_CLICKS)
+
+
+def streaming_click_map(spark, folder, as_of=None, days=camp_ops.DEFAULT_DAYS, title_filter=""):
+    """The click map kept current from click-report pages read as a stream."""
+    from placelens.session import new_run_dir
+    from placelens.streaming.click_map_stream import run_click_map_stream
+    run = new_run_dir(spark, "streaming_click_map")
+    pages = tables.stream(spark, folder, tables.CLICK_PAGES)
+    return run_click_map_stream(spark, landed_tables(spark, folder), pages, f"{run}/click_map",
+                                f"{run}/checkpoint", as_of, days, title_filter)

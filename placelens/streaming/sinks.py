@@ -1,0 +1,62 @@
+"""An upsert sink for streaming aggregates, built on plain Parquet folders.
+
+A streaming aggregate in update mode emits, per micro-batch, the keys whose
+value changed.  ``KeyedLog`` stores each micro-batch's output in its own
+folder, ``<location>/epoch=<id>/attempt=<uuid>``, and reads the current table
+as the newest committed row per key.  A micro-batch that Spark replays after
+a failure lands in a new attempt folder with the same rows, so replays are
+harmless; an attempt without ``_SUCCESS`` never committed and is skipped.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_WIDTH = 12
+
+
+class KeyedLog:
+    """Committed micro-batch outputs below ``location``, read back as one row per key."""
+
+    def __init__(self, spark: SparkSession, location: str, keys: list[str]):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.keys = list(keys)
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        """foreachBatch body: store one micro-batch's changed rows."""
+        path = f"{self.location}/epoch={epoch:0{_WIDTH}d}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+
+    def _committed(self) -> list[str]:
+        base = self._Path(self.location)
+        if not self._fs.exists(base):
+            return []
+        out = []
+        for e in self._fs.listStatus(base):
+            if not (e.isDirectory() and e.getPath().getName().startswith("epoch=")):
+                continue
+            for a in self._fs.listStatus(e.getPath()):
+                p = a.getPath()
+                if a.isDirectory() and self._fs.exists(self._Path(p, "_SUCCESS")):
+                    out.append(f"{self.location}/{e.getPath().getName()}/{p.getName()}")
+        return sorted(out)
+
+    def current(self, schema: T.StructType) -> DataFrame:
+        """The newest committed value of every key."""
+        full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType()),
+                                                   T.StructField("attempt", T.StringType())])
+        paths = self._committed()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(full).option("basePath", self.location).parquet(*paths)
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        newest = F.max_by(F.struct(*values), F.struct("epoch", "attempt"))
+        return df.groupBy(*self.keys).agg(newest.alias("v")).select(*self.keys, *[f"v.{c}" for c in values])
