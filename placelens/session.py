@@ -45,6 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path:
+        # A context whose reliable checkpoint folder was set in code.
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        path = current.get() if current.isDefined() else None
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder shared by all executors")
