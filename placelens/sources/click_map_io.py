@@ -24,6 +24,20 @@ from placelens.schemas import CLICK_MAP_COLUMNS, ENRICHED_CLICK_MAP
 
 _SUCCESS = "_SUCCESS"
 
+# CSV written with a header, RFC 4180 quoting ('"' doubled inside quotes) and
+# values kept exactly: no trimming of leading or trailing white space.  An
+# empty string is written quoted ("") and NULL as an empty field; the reader
+# keeps the two apart by treating only the unquoted empty field as NULL (its
+# null marker is set to a character that never occurs in the data).
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": True, "nullValue": "\u0000"}
+
+
+def csv_reader(spark: SparkSession):
+    """A CSV reader for files written with :data:`CSV_OPTIONS`."""
+    return spark.read.options(**CSV_READ_OPTIONS)
+
 
 def _typed(col: str, dtype: T.DataType, source_type: T.DataType, nan_as_null: bool = True) -> F.Column:
     c = F.col(f"`{col}`")
@@ -67,8 +81,7 @@ def read_click_map(spark: SparkSession, source, fmt: str | None = None) -> DataF
         path = current_run(spark, source) or source
         kind = fmt or ("csv" if path.endswith(".csv") or _has_csv(spark, path) else "parquet")
         if kind == "csv":
-            df = (spark.read.option("header", True).option("escape", '"')
-                  .option("multiLine", True).csv(path))
+            df = csv_reader(spark).csv(path)
         else:
             df = spark.read.parquet(path)
     else:
@@ -116,7 +129,7 @@ def write_dataset(df: DataFrame, location: str, fmt: str = "parquet") -> str:
     path = _new_run(location)
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.parquet(path)
     return path
@@ -146,8 +159,7 @@ def write_reports(spark: SparkSession, reports: dict[str, DataFrame], location:
     rows = []
     for name, df in reports.items():
         path = write_dataset(df, f"{location.rstrip('/')}/{name}", fmt)
-        reader = spark.read.option("header", True).option("escape", '"')
-        back = reader.csv(path) if fmt == "csv" else spark.read.parquet(path)
+        back = csv_reader(spark).csv(path) if fmt == "csv" else spark.read.parquet(path)
         rows.append(back.select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")))
     out = rows[0]
     for r in rows[1:]:
