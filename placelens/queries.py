@@ -78,9 +78,10 @@ def weekday_send_predicate():
     return F.col("title").isNotNull() & F.dayofweek("send_time").between(2, 6)
 
 
-def custom_campaign_predicate(spark, folder, predicate=None):
-    return camp_ops.filter_campaigns(scan_campaigns(spark, folder), "",
-                                     weekday_send_predicate() if predicate is None else predicate)
+def custom_campaign_predicate(spark, folder, predicate=None, as_of=None, days=camp_ops.DEFAULT_DAYS):
+    """Click map of the campaigns a caller's predicate selects (default: titled, sent on a weekday)."""
+    return _build(landed_tables(spark, folder), as_of, days, "",
+                  predicate=weekday_send_predicate() if predicate is None else predicate)
 
 
 # ------------------------------------------------------------------ links
