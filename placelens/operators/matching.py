@@ -8,10 +8,11 @@ key contains the link's key or is contained in it.
 The containment step never compares all links with all entries of a large
 campaign.  Campaigns whose missed links times entries stay within
 ``pair_budget`` are matched with a theta join on the campaign id (bounded work
-per campaign).  Larger campaigns go through an exact substring index: every
-distinct substring of a key is hashed, candidates are found by an equi-join
-on (campaign, hash) and confirmed with a real containment test, so the cost
-grows with key length, not with campaign size.  Empty keys are handled with
+per campaign).  Larger campaigns go through an exact substring index: the
+substrings of a key that have the length of some key on the other side are
+hashed, candidates are found by an equi-join on (campaign, hash) and
+confirmed with a real containment test, so the cost grows with key length,
+not with the product of a campaign's link and entry counts.  Empty keys are handled with
 per-campaign minima (an empty key is contained in every key).
 """
 
@@ -53,12 +54,31 @@ def match_exact(links: DataFrame, collapsed: DataFrame) -> DataFrame:
             .select(*[c for c in links.columns], *_matched_columns()))
 
 
-def _substrings(key: F.Column) -> F.Column:
-    """Hashes of every distinct non-empty substring of ``key``."""
+def _substrings(key: F.Column, lengths: F.Column) -> F.Column:
+    """Distinct hashes of the substrings of ``key`` whose length is one of ``lengths``."""
     n = F.length(key)
+    usable = F.filter(lengths, lambda k: (k >= 1) & (k <= n))
     return F.array_distinct(F.flatten(F.transform(
-        F.sequence(F.lit(1), n),
-        lambda s: F.transform(F.sequence(s, n), lambda e: F.xxhash64(F.substring(key, s, e - s + 1))))))
+        usable, lambda k: F.transform(F.sequence(F.lit(1), n - k + 1),
+                                      lambda s: F.xxhash64(F.substring(key, s, k))))))
+
+
+def _contained(outer: DataFrame, inner: DataFrame) -> DataFrame:
+    """(campaign_id, id_o, id_i) where the inner key occurs in the outer key of the same campaign.
+
+    Only substrings of outer keys whose length equals some inner key's length
+    in that campaign are hashed (one small array of lengths per campaign), and
+    they meet the inner keys by an equi-join on (campaign, hash).  The inner
+    keys, one row each, are the build side; the exploded substrings stream
+    through and are never broadcast.  Hash hits are confirmed by a real
+    containment test.
+    """
+    lengths = inner.groupBy("campaign_id").agg(F.array_distinct(F.collect_list(F.length("ikey"))).alias("lens"))
+    subs = (outer.join(lengths, "campaign_id")
+            .select("campaign_id", "id_o", "okey", F.explode(_substrings(F.col("okey"), F.col("lens"))).alias("h")))
+    keys = inner.withColumn("h", F.xxhash64("ikey"))
+    return (subs.join(keys.hint("shuffle_hash"), ["campaign_id", "h"])
+            .where(F.col("okey").contains(F.col("ikey"))).select("campaign_id", "id_o", "id_i"))
 
 
 def _indexed_candidates(missed: DataFrame, entries: DataFrame) -> DataFrame:
@@ -67,14 +87,14 @@ def _indexed_candidates(missed: DataFrame, entries: DataFrame) -> DataFrame:
     ek = entries.select("campaign_id", "first_seq", F.col("url_key").alias("ekey"))
     nonempty_l = lk.where(F.length("lkey") > 0)
     nonempty_e = ek.where(F.length("ekey") > 0)
-    # Entry key inside link key: substrings of link keys meet whole entry keys.
-    link_subs = nonempty_l.select("campaign_id", "order", "lkey", F.explode(_substrings(F.col("lkey"))).alias("h"))
-    inside = (link_subs.join(nonempty_e.withColumn("h", F.xxhash64("ekey")), ["campaign_id", "h"])
-              .where(F.col("lkey").contains(F.col("ekey"))).select("campaign_id", "order", "first_seq"))
-    # Link key inside entry key: substrings of entry keys meet whole link keys.
-    entry_subs = nonempty_e.select("campaign_id", "first_seq", "ekey", F.explode(_substrings(F.col("ekey"))).alias("h"))
-    around = (entry_subs.join(nonempty_l.withColumn("h", F.xxhash64("lkey")), ["campaign_id", "h"])
-              .where(F.col("ekey").contains(F.col("lkey"))).select("campaign_id", "order", "first_seq"))
+    # Entry key inside link key.
+    inside = _contained(nonempty_l.select("campaign_id", F.col("order").alias("id_o"), F.col("lkey").alias("okey")),
+                        nonempty_e.select("campaign_id", F.col("first_seq").alias("id_i"), F.col("ekey").alias("ikey")))
+    inside = inside.select("campaign_id", F.col("id_o").alias("order"), F.col("id_i").alias("first_seq"))
+    # Link key inside entry key.
+    around = _contained(nonempty_e.select("campaign_id", F.col("first_seq").alias("id_o"), F.col("ekey").alias("okey")),
+                        nonempty_l.select("campaign_id", F.col("order").alias("id_i"), F.col("lkey").alias("ikey")))
+    around = around.select("campaign_id", F.col("id_i").alias("order"), F.col("id_o").alias("first_seq"))
     # Empty keys: an empty link key is inside every entry key, an empty entry key inside every link key.
     first_any = ek.groupBy("campaign_id").agg(F.min("first_seq").alias("first_seq"))
     first_empty = ek.where(F.length("ekey") == 0).groupBy("campaign_id").agg(F.min("first_seq").alias("first_seq"))

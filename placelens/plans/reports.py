@@ -23,6 +23,7 @@ STATS_REPORT = "top_positions_stats"
 COMPARISON_REPORT = "position_comparison"
 BEST_REPORT = "best_position"
 DROP_REPORT = "position_drop"
+SUMMARY_REPORT = "click_map_summary"
 
 
 def position_reports(click_map: DataFrame, top_n: int = 3) -> dict[str, DataFrame]:
@@ -70,6 +71,29 @@ def validate_and_quarantine(spark: SparkSession, click_pages: DataFrame, out_dir
 
 # -------------------------------------------------- jobs over a data folder
 
+def save_click_map(spark: SparkSession, click_map: DataFrame, out_dir: str, with_summary: bool = True) -> DataFrame:
+    """Write a built click map (nothing when empty) and, with ``with_summary``, its one-row summary.
+
+    Returns the saved click map read back; the summary is computed from the
+    saved copy, so the build runs once.
+    """
+    saved = write_click_map(spark, click_map, f"{out_dir}/click_map")
+    if with_summary and not saved.isEmpty():
+        write_reports(spark, {SUMMARY_REPORT: positions.click_map_summary(saved)}, f"{out_dir}/reports").collect()
+    return saved
+
+
+def build_click_map_job(spark, folder):
+    """Build the click map with default parameters, save it with its summary, return the saved rows."""
+    return save_click_map(spark, q.build_click_map(spark, folder), new_run_dir(spark, "build_click_map"))
+
+
+def title_click_map_job(spark, folder, title_filter=q.STANDALONE_TITLE):
+    """Build the click map of one title text over the default look-back and save it."""
+    return save_click_map(spark, q.title_click_map(spark, folder, title_filter),
+                          new_run_dir(spark, "title_click_map"), with_summary=False)
+
+
 def write_click_map_job(spark, folder):
     """Build the click map with default parameters, save it, return it read back."""
     return write_click_map(spark, q.build_click_map(spark, folder), f"{new_run_dir(spark, 'click_map')}/click_map")
