@@ -22,6 +22,7 @@ from placelens.schemas import METRICS
 
 FUNNEL_STEPS = ["impressions", "views", "clicks", "unique_clicks", "conversions"]
 PROFILE_METRICS = ["click_percentage", "unique_click_percentage", "impression_rate", "engagement_score"]
+MAX_PIVOT_SEGMENTS = 10_000
 
 
 def _positioned(df: DataFrame) -> DataFrame:
@@ -84,14 +85,19 @@ def segment_pivot(df: DataFrame, segment_col: str = "segment", metric: str = "to
     """Position by segment matrix of a metric's mean in long form, empty cells as 0.
 
     Positions and segments are those with at least one non-NULL value.  The
-    grid is every such position paired with the distinct segment list (a
-    small scalar result); cells are one grouped aggregate.
+    grid is every such position paired with the distinct segment list, an
+    array of at most ``MAX_PIVOT_SEGMENTS`` values (checked first, as Spark's
+    own pivot caps its value list); cells are one grouped aggregate.
     """
     _require(df, "order", segment_col, metric)
     valued = (_positioned(df).where(F.col(segment_col).isNotNull() & F.col(metric).isNotNull())
               .select("order", F.col(segment_col).alias("segment"), F.col(metric).alias("value")))
     cells = valued.groupBy("order", "segment").agg(F.avg("value").alias("mean"))
-    segments = valued.select(F.array_sort(F.collect_set("segment"))).scalar()
+    distinct_segments = valued.select("segment").distinct()
+    if distinct_segments.limit(MAX_PIVOT_SEGMENTS + 1).count() > MAX_PIVOT_SEGMENTS:
+        raise ValueError(f"more than {MAX_PIVOT_SEGMENTS} segments in {segment_col!r}; "
+                         "a position-by-segment matrix that wide is not a report")
+    segments = distinct_segments.select(F.array_sort(F.collect_list("segment"))).scalar()
     grid = (valued.select("order").distinct()
             .withColumn("segment", F.explode(segments)))
     return (grid.join(cells, ["order", "segment"], "left")

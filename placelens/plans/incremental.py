@@ -62,6 +62,16 @@ def write_campaigns(log: CampaignLog, landed: Landed, campaigns: DataFrame) -> i
     return log.write({ROWS: rows}, _manifest(landed, campaigns))
 
 
+def rematch_stored(log: CampaignLog, landed: Landed, campaign_ids: DataFrame) -> DataFrame:
+    """Click-map rows of stored campaigns re-matched against their latest report in ``landed``.
+
+    Links and positions come from the stored rows, so no HTML is read.
+    """
+    links = (log.current(ROWS, CLICK_MAP, REPORT_MANIFEST, campaigns=campaign_ids)
+             .select("campaign_id", F.col("campaign_name").alias("title"), "order", "url"))
+    return to_click_map(match_links(with_url_key(links), campaign_entries(landed, campaign_ids)))
+
+
 def chunk_of(campaign_id, chunks: int):
     """Stable chunk number of a campaign id, so a restart splits campaigns the same way."""
     return F.pmod(F.xxhash64(campaign_id), F.lit(int(chunks)))
@@ -119,11 +129,7 @@ def refresh_click_map(spark: SparkSession, landed: Landed, location: str, as_of=
     fresh_rows = to_click_map(matched_links(landed, new_campaigns))
 
     # Stored campaigns keep their links and positions; only the match is redone.
-    refetched = changed.where("is_stored").select("campaign_id")
-    links = (stored_click_map(log).join(refetched, "campaign_id", "left_semi")
-             .select("campaign_id", F.col("campaign_name").alias("title"), "order", "url"))
-    entries = campaign_entries(landed, refetched)
-    rematched_rows = to_click_map(match_links(with_url_key(links), entries))
+    rematched_rows = rematch_stored(log, landed, changed.where("is_stored").select("campaign_id"))
 
     rows = fresh_rows.unionByName(rematched_rows)
     manifest = _manifest(landed, changed.select("campaign_id"))

@@ -110,8 +110,19 @@ class CampaignLog:
         newest = F.max_by(F.struct("batch", *others), F.col("batch"))
         return m.groupBy("campaign_id").agg(newest.alias("v")).select("campaign_id", "v.*")
 
-    def current(self, part: str, schema: T.StructType, manifest_schema: T.StructType) -> DataFrame:
-        """Rows of ``part`` from each campaign's newest committed batch."""
-        rows = self._read(part, schema, self.committed())
+    def current(self, part: str, schema: T.StructType, manifest_schema: T.StructType,
+                campaigns: DataFrame | None = None) -> DataFrame:
+        """Rows of ``part`` from each campaign's newest committed batch.
+
+        With ``campaigns`` (a DataFrame with campaign_id), only those
+        campaigns are returned and only the batches holding their current
+        data are scanned (the batch ids, one small integer per batch, are
+        resolved first).
+        """
         newest = self.latest(manifest_schema).select("campaign_id", "batch")
+        batches = self.committed()
+        if campaigns is not None:
+            newest = newest.join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
+            batches = [r[0] for r in newest.select("batch").distinct().collect()]
+        rows = self._read(part, schema, batches)
         return rows.join(newest, ["campaign_id", "batch"], "left_semi").drop("batch")

@@ -13,11 +13,13 @@ clicks.  Each micro-batch then:
 2. per campaign in the batch, unions the stored pages of its newest fetch
    with the batch's pages and keeps the newest fetch (a late page of an older
    fetch never wins), copies counting once;
-3. rebuilds the rows of the campaigns whose newest fetch gained pages from
-   that fetch alone, and commits rows, pages and manifest as one batch.
+3. re-matches the stored links of the campaigns whose newest fetch gained
+   pages against that fetch alone, and commits rows, pages and manifest as
+   one batch.
 
-Only campaigns named in the micro-batch are read or rewritten, so the cost
-of a micro-batch follows its own size, not the size of the click map.
+Links and positions come from the HTML once, in the seed; micro-batches read
+only the log batches that hold the campaigns they name, never the HTML, so
+the cost of a micro-batch follows its own size, not the size of the click map.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from placelens.operators.campaigns import DEFAULT_DAYS
 from placelens.operators.click_map import Landed, matched_links, select_campaigns, to_click_map
-from placelens.plans.incremental import REPORT_MANIFEST, ROWS, newest_fetch, stored_click_map
+from placelens.plans.incremental import REPORT_MANIFEST, ROWS, newest_fetch, rematch_stored, stored_click_map
 from placelens.schemas import CLICK_PAGES
 from placelens.session import cut_lineage
 from placelens.sources.campaign_log import CampaignLog
@@ -54,7 +56,7 @@ def apply_pages(log: CampaignLog, landed: Landed, selected: DataFrame, batch: Da
     if pages.isEmpty():
         return
     touched = pages.select("campaign_id").distinct()
-    stored = log.current(PAGES, CLICK_PAGES, REPORT_MANIFEST).join(touched, "campaign_id", "left_semi")
+    stored = log.current(PAGES, CLICK_PAGES, REPORT_MANIFEST, campaigns=touched)
     candidates = stored.unionByName(pages)
     newest = newest_fetch(candidates).withColumnRenamed("report_fetched_at", "fetched_at")
     # Campaigns whose newest fetch received pages in this batch.
@@ -64,9 +66,8 @@ def apply_pages(log: CampaignLog, landed: Landed, selected: DataFrame, batch: Da
                        .dropDuplicates(PAGE_KEY))
     if keep.isEmpty():
         return
-    chosen = selected.join(affected, "campaign_id", "left_semi")
     fresh = Landed(landed.campaign_pages, landed.campaign_html, keep, landed.blocked_hosts)
-    rows = to_click_map(matched_links(fresh, chosen))
+    rows = rematch_stored(log, fresh, affected)
     manifest = newest.join(affected, "campaign_id", "left_semi").select(
         "campaign_id", F.col("fetched_at").alias("report_fetched_at"))
     log.write({ROWS: rows, PAGES: keep}, manifest)
