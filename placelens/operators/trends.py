@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placelens.operators.positions import _positioned, _require, position_efficiency, position_means
+from placelens.operators.positions import _require, position_efficiency, position_means
 
 SIGMA = 2.0
 RADIUS = int(4 * SIGMA + 0.5)
