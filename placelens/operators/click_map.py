@@ -60,12 +60,21 @@ def matched_links(landed: Landed, campaigns: DataFrame, pair_budget: int = PAIR_
     return match_links(links, entries, pair_budget)
 
 
+def keyed_links(landed: Landed, campaigns: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Kept, numbered links of ``campaigns`` with their URL keys.
+
+    Columns: campaign_id, title, *keep, order, link_idx, url, url_key.  The
+    bodies are joined to the chosen campaigns before the link extractor, so
+    only their HTML is parsed.
+    """
+    chosen = campaigns.select("campaign_id", "title", *(keep or []))
+    bodies = scan_content(landed.campaign_html).join(chosen, "campaign_id")
+    return with_url_key(kept_links(bodies, landed.blocked_hosts, keep=["title", *(keep or [])]))
+
+
 def match_inputs(landed: Landed, campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keyed kept links of ``campaigns`` and their collapsed latest-report entries."""
-    chosen = campaigns.select("campaign_id", "title")
-    bodies = scan_content(landed.campaign_html).join(chosen, "campaign_id")
-    links = with_url_key(kept_links(bodies, landed.blocked_hosts, keep=["title"]))
-    return links, campaign_entries(landed, chosen.select("campaign_id"))
+    return keyed_links(landed, campaigns), campaign_entries(landed, campaigns.select("campaign_id"))
 
 
 def campaign_entries(landed: Landed, campaign_ids: DataFrame | None = None) -> DataFrame:

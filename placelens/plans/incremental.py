@@ -7,7 +7,9 @@ were matched against (NULL when it had no report).
 * :func:`resume_click_map_build` builds the selected campaigns in chunks of
   campaigns, one committed batch per chunk.  Run again after a stop it skips
   every campaign already committed and builds only the rest; output of a
-  chunk that was cut short was never committed, so it is never read.
+  chunk that was cut short was never committed, so it is never read.  The
+  links and report entries of all pending campaigns are staged once per run
+  (partitioned by chunk), so the chunks do not rescan the landed tables.
 * :func:`refresh_click_map` compares each campaign's newest report fetch with
   the one its stored rows used, and rewrites only campaigns whose report
   changed (plus campaigns never stored).  Stored campaigns are re-matched from
@@ -16,13 +18,17 @@ were matched against (NULL when it had no report).
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placelens.functions.urls import with_url_key
 from placelens.operators.campaigns import DEFAULT_DAYS
-from placelens.operators.click_map import Landed, campaign_entries, matched_links, select_campaigns, to_click_map
+from placelens.operators.click_map import (Landed, campaign_entries, keyed_links, matched_links,
+                                           select_campaigns, to_click_map)
 from placelens.operators.matching import match_links
 from placelens.schemas import CLICK_MAP
 from placelens.session import cut_lineage
@@ -99,11 +105,37 @@ def resume_click_map_build(spark: SparkSession, landed: Landed, location: str, a
     selected = select_campaigns(landed, as_of, days, title_filter)
     todo = pending_campaigns(log, selected, chunks)
     # At most ``chunks`` small integers come back to the driver.
-    for (chunk,) in todo.select("chunk").distinct().orderBy("chunk").collect():
-        write_campaigns(log, landed, todo.where(F.col("chunk") == chunk).select("campaign_id", "title"))
+    pending = [r[0] for r in todo.select("chunk").distinct().orderBy("chunk").collect()]
+    if pending:
+        links, entries = stage_inputs(spark, landed, todo, f"{location}/staged/{run_id()}")
+        for chunk in pending:
+            part = todo.where(F.col("chunk") == chunk).select("campaign_id")
+            chunk_links = links.where(F.col("chunk") == chunk).drop("chunk")
+            chunk_entries = entries.where(F.col("chunk") == chunk).drop("chunk")
+            rows = to_click_map(match_links(chunk_links, chunk_entries))
+            log.write({ROWS: rows}, _manifest(landed, part))
     return stored_click_map(log).join(selected.select("campaign_id"), "campaign_id", "left_semi")
 
 
+def run_id() -> str:
+    return f"run={datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+
+
+def stage_inputs(spark: SparkSession, landed: Landed, todo: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the keyed links and collapsed report entries of the pending campaigns once.
+
+    Both are partitioned by chunk, so each chunk's job reads only its own
+    partition: the HTML and the report pages are scanned (and the HTML
+    parsed) once per run instead of once per chunk.
+    """
+    chunks = todo.select("campaign_id", "chunk")
+    links = keyed_links(landed, todo, keep=["chunk"])
+    entries = campaign_entries(landed, todo.select("campaign_id")).join(chunks, "campaign_id")
+    links.write.partitionBy("chunk").parquet(f"{folder}/links")
+    entries.write.partitionBy("chunk").parquet(f"{folder}/entries")
+    return spark.read.parquet(f"{folder}/links"), spark.read.parquet(f"{folder}/entries")
+
+
 def refresh_click_map(spark: SparkSession, landed: Landed, location: str, as_of=None,
                       days: int | None = DEFAULT_DAYS, title_filter: str | None = "") -> DataFrame:
     """Bring the stored click map up to date with the landed report fetches.
