@@ -256,3 +256,27 @@ def approx_campaign_count(df: DataFrame, rsd: float = 0.005) -> DataFrame:
 def dedupe_placements(df: DataFrame) -> DataFrame:
     """Drop exact repeated rows (NULL equals NULL, NaN equals NaN)."""
     return df.distinct()
+
+
+def position_click_share(df: DataFrame) -> DataFrame:
+    """Per position, the share of its campaign's clicks, averaged over campaigns with clicks.
+
+    Exact repeated rows are dropped first so an archive appended twice does
+    not count twice.  Clicks are summed per (campaign, position) before the
+    per-campaign total is taken with a window, so the window sees one row per
+    link position (bounded by a campaign's links), never the fact table.
+    ``click_share`` is the position's part of all clicks; ``mean_share``
+    weighs every campaign equally, so large campaigns do not dominate.
+    """
+    _require(df, "campaign_id", "order", "total_clicks")
+    per = (dedupe_placements(df).where(F.col("order").isNotNull())
+           .groupBy("campaign_id", "order")
+           .agg(F.coalesce(F.sum("total_clicks"), F.lit(0)).alias("clicks")))
+    share = per.withColumn("campaign_clicks", F.sum("clicks").over(Window.partitionBy("campaign_id")))
+    overall = per.select(F.sum("clicks")).scalar()
+    return (share.groupBy("order")
+            .agg(F.count(F.when(F.col("campaign_clicks") > 0, 1)).alias("campaigns"),
+                 F.avg(safe_ratio(F.col("clicks"), F.col("campaign_clicks"))).alias("mean_share"),
+                 F.sum("clicks").alias("clicks"))
+            .select("order", "campaigns", "mean_share",
+                    safe_ratio(F.col("clicks"), overall).alias("click_share")))

@@ -195,3 +195,15 @@ SELECT replace(lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)',
 FROM cm GROUP BY 1"""
 
 DEDUPE_PLACEMENTS_SQL = "SELECT DISTINCT * FROM link_placements"
+
+POSITION_CLICK_SHARE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM link_placements),
+pc AS (
+  SELECT campaign_id, "order", coalesce(sum(total_clicks), 0) AS c
+  FROM d WHERE "order" IS NOT NULL GROUP BY campaign_id, "order"),
+ct AS (SELECT "order", c, sum(c) OVER (PARTITION BY campaign_id) AS t FROM pc)
+SELECT "order", count(*) FILTER (WHERE t > 0) AS campaigns,
+       avg(CASE WHEN t <> 0 THEN CAST(c AS DOUBLE) / t END) AS mean_share,
+       CASE WHEN (SELECT sum(c) FROM pc) = 0 THEN NULL
+            ELSE CAST(sum(c) AS DOUBLE) / (SELECT sum(c) FROM pc) END AS click_share
+FROM ct GROUP BY "order\""""

@@ -226,6 +226,10 @@ def segment_position_comparison(spark, folder, wanted=None):
     return positions.segment_position_comparison(saved_click_map(spark, folder), wanted or REPORT_POSITIONS)
 
 
+def position_click_share(spark, folder):
+    return positions.position_click_share(saved_click_map(spark, folder))
+
+
 def position_drop(spark, folder):
     return positions.position_drop(saved_click_map(spark, folder))
 
