@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from placelens.functions.html import extract_hrefs
 from placelens.functions.urls import link_host
 
-MAX_INLINE_HOSTS = 100_000
+MAX_INLINE_HOSTS = 1_000
 MERGE_TAG_PREFIX = "*|"
 MAIL_PREFIX = "mailto:"
 
