@@ -43,14 +43,18 @@ def _decode(c: Column) -> Column:
     return F.try_url_decode(F.regexp_replace(c, _STRAY_PERCENT, "%25"))
 
 
-def _kept_query(query: Column) -> Column:
+def _kept_pairs(query: Column) -> Column:
+    """Decoded (k, v) pairs of the query with a non-blank value and a kept name, in order."""
     pairs = F.transform(F.split(query, "&"), lambda p: F.split(p, "=", 2))
     valued = F.filter(pairs, lambda nv: (F.size(nv) == 2) & (F.length(nv[1]) > 0))
     decoded = F.transform(valued, lambda nv: F.struct(_decode(nv[0]).alias("k"), _decode(nv[1]).alias("v")))
-    kept = F.filter(decoded, lambda kv: kv["k"].isin(KEPT_QUERY_PARAMS))
-    names = F.array_distinct(F.transform(kept, lambda kv: kv["k"]))
-    return F.array_join(F.transform(
-        names, lambda n: F.concat(n, F.lit("="), F.filter(kept, lambda kv: kv["k"] == n)[0]["v"])), "&")
+    return F.filter(decoded, lambda kv: kv["k"].isin(KEPT_QUERY_PARAMS))
+
+
+def _first_values(kept: Column) -> Column:
+    """'name=value' of each name's first pair, names in order of first appearance, joined by '&'."""
+    firsts = F.filter(kept, lambda kv, i: ~F.exists(F.slice(kept, 1, i), lambda x: x["k"] == kv["k"]))
+    return F.array_join(F.transform(firsts, lambda kv: F.concat(kv["k"], F.lit("="), kv["v"])), "&")
 
 
 def _bad_authority(auth: Column) -> Column:
@@ -64,30 +68,35 @@ def _bad_authority(auth: Column) -> Column:
 def with_url_key(df: DataFrame, url_col: str = "url", out_col: str = "url_key") -> DataFrame:
     """Append the canonical key of ``url_col`` as ``out_col``.
 
-    The work is staged over a few projections so each intermediate value is
-    computed once per row.
+    Each step is its own column over a few projections, so every
+    intermediate value (the cleaned text, each URL part, the decoded query
+    pairs) is computed once per row and the optimizer does not inline it
+    into the places that use it.
     """
-    tmp = "__uk"
-    clean = F.regexp_replace(F.regexp_replace(F.col(url_col), r"^[\x00-\x20]+", ""), "[\t\r\n]", "")
-    staged = df.withColumn(tmp, F.struct(
-        F.lower(F.regexp_extract(clean, _SPLIT, 1)).alias("scheme"),
-        F.regexp_extract(clean, _SPLIT, 2).alias("auth"),
-        F.regexp_extract(clean, _SPLIT, 3).alias("path"),
-        F.regexp_extract(clean, _SPLIT, 4).alias("query")))
-    s = F.col(tmp)
-    auth = F.regexp_replace(F.lower(s["auth"]), r"^[w.]+", "")
-    path = F.regexp_replace(F.regexp_replace(s["path"], r";[^/]*$", ""), r"/+$", "")
-    staged = staged.withColumn(tmp, F.struct(
-        s["scheme"].alias("scheme"), auth.alias("auth"), path.alias("path"),
-        _kept_query(s["query"]).alias("query"), _bad_authority(s["auth"]).alias("bad")))
+    t = {name: f"__uk_{name}" for name in
+         ["clean", "scheme", "auth_raw", "path_raw", "query_raw", "auth", "path", "pairs", "bad", "query"]}
+    c = {name: F.col(col) for name, col in t.items()}
+    url = F.col(url_col)
+    staged = df.withColumn(t["clean"], F.regexp_replace(F.regexp_replace(url, r"^[\x00-\x20]+", ""), "[\t\r\n]", ""))
+    staged = staged.withColumns({
+        t["scheme"]: F.lower(F.regexp_extract(c["clean"], _SPLIT, 1)),
+        t["auth_raw"]: F.regexp_extract(c["clean"], _SPLIT, 2),
+        t["path_raw"]: F.regexp_extract(c["clean"], _SPLIT, 3),
+        t["query_raw"]: F.regexp_extract(c["clean"], _SPLIT, 4)})
+    staged = staged.withColumns({
+        t["auth"]: F.regexp_replace(F.lower(c["auth_raw"]), r"^[w.]+", ""),
+        t["path"]: F.regexp_replace(F.regexp_replace(c["path_raw"], r";[^/]*$", ""), r"/+$", ""),
+        t["pairs"]: _kept_pairs(c["query_raw"]),
+        t["bad"]: _bad_authority(c["auth_raw"])})
+    staged = staged.withColumn(t["query"], _first_values(c["pairs"]))
     key = F.concat(
-        F.when(s["scheme"] != "", F.concat(s["scheme"], F.lit(":"))).otherwise(F.lit("")),
-        F.when(s["auth"] != "", F.concat(F.lit("//"), s["auth"])).otherwise(F.lit("")),
-        s["path"],
-        F.when(s["query"] != "", F.concat(F.lit("?"), s["query"])).otherwise(F.lit("")))
-    return (staged.withColumn(out_col, F.when(F.col(url_col).isNull(), F.lit(None).cast("string"))
-                              .when(s["bad"], F.col(url_col)).otherwise(key))
-            .drop(tmp))
+        F.when(c["scheme"] != "", F.concat(c["scheme"], F.lit(":"))).otherwise(F.lit("")),
+        F.when(c["auth"] != "", F.concat(F.lit("//"), c["auth"])).otherwise(F.lit("")),
+        c["path"],
+        F.when(c["query"] != "", F.concat(F.lit("?"), c["query"])).otherwise(F.lit("")))
+    return (staged.withColumn(out_col, F.when(url.isNull(), F.lit(None).cast("string"))
+                              .when(c["bad"], url).otherwise(key))
+            .drop(*t.values()))
 
 
 def link_host(url: Column) -> Column:
