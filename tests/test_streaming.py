@@ -66,3 +66,24 @@ def test_click_map_stream_equals_build(spark, sf0001, tmp_path):
     out = run_click_map_stream(spark, landed, _stream(spark, landing, src), str(tmp_path / "cm"),
                                str(tmp_path / "ckpt"))
     assert _sorted(out) == _sorted(q.build_click_map(spark, sf0001))
+
+
+def test_stream_resumes_from_its_checkpoint(spark, odd_dir, tmp_path):
+    src = f"{odd_dir}/link_placements.parquet"
+    table = pq.read_table(src)
+    half = table.num_rows // 2
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(table.slice(0, half), landing / "part-0.parquet")
+    schema = spark.read.parquet(src).schema
+
+    def run():
+        rows = read_click_map(spark, spark.readStream.schema(schema).parquet(str(landing)))
+        return aggregates.run_to_table(aggregates.daily_clicks_stream(rows), str(tmp_path / "table"),
+                                       str(tmp_path / "ckpt"), ["day", "order"], aggregates.DAILY_CLICKS)
+
+    run()
+    pq.write_table(table.slice(half), landing / "part-1.parquet")
+    out = run()
+    batch = aggregates.daily_clicks_stream(read_click_map(spark, spark.read.parquet(src)))
+    assert _sorted(out) == _sorted(batch)
