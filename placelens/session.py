@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -41,6 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir``; jobs that must write
     (saved click maps, reports, restart records, stream state) write below it.
+    A local-mode session without one gets a fresh folder; on a cluster the
+    setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -49,6 +52,11 @@ def shared_dir(spark: SparkSession) -> str:
         # A context whose reliable checkpoint folder was set in code.
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = current.get() if current.isDefined() else None
+    if not path and spark.sparkContext.master.startswith("local"):
+        # In local mode this machine is the whole cluster, so a folder of its
+        # own is shared by every executor thread.
+        path = tempfile.mkdtemp(prefix="placelens-shared-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder shared by all executors")
