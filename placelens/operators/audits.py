@@ -82,7 +82,7 @@ def campaigns_without_content(landed: Landed) -> DataFrame:
 
 def url_key_click_totals(landed: Landed) -> DataFrame:
     """Per canonical tracked URL across all campaigns' latest reports: campaigns and click sums."""
-    entries = collapse_click_details(latest_click_report(landed.click_pages))
+    entries = collapse_click_details(latest_click_report(landed.click_pages, distinct_pages=False))
     return entries.groupBy("url_key").agg(
         F.count(F.lit(1)).alias("campaigns"),
         F.coalesce(F.sum(F.coalesce("total_clicks", F.lit(0))), F.lit(0)).cast("bigint").alias("total_clicks"),

@@ -87,7 +87,8 @@ def campaign_entries(landed: Landed, campaign_ids: DataFrame | None = None) -> D
     pages = landed.click_pages
     if campaign_ids is not None:
         pages = pages.join(campaign_ids, "campaign_id", "left_semi")
-    return cut_lineage(collapse_click_details(latest_click_report(pages)))
+    # Copies of a landed page repeat entries exactly; the collapse absorbs them.
+    return cut_lineage(collapse_click_details(latest_click_report(pages, distinct_pages=False)))
 
 
 def content_campaigns(landed: Landed) -> DataFrame:

@@ -121,7 +121,8 @@ def canonicalize_urls(spark, folder):
 
 
 def collapse_click_details(spark, folder):
-    return matching.collapse_click_details(latest_click_report(spark, folder))
+    pages = tables.load(spark, folder, tables.CLICK_PAGES)
+    return matching.collapse_click_details(scans.latest_click_report(pages, distinct_pages=False))
 
 
 def match_exact(spark, folder):

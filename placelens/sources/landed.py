@@ -57,15 +57,19 @@ def scan_click_details(click_pages: DataFrame) -> DataFrame:
     return _entries(_distinct_pages(click_pages))
 
 
-def latest_click_report(click_pages: DataFrame) -> DataFrame:
+def latest_click_report(click_pages: DataFrame, distinct_pages: bool = True) -> DataFrame:
     """Entries of each campaign's most recent report fetch only.
 
     The newest fetch per campaign is found on the two key columns alone, then
     only that fetch's pages are kept (a semi join) before they are exploded.
+    ``distinct_pages=False`` skips removing landed copies of a page (a shuffle
+    of whole pages): for consumers that reduce entries by (min seq, value at
+    max seq), a copy adds entries identical in seq and values, which change
+    nothing.
     """
     newest = click_pages.groupBy("campaign_id").agg(F.max("fetched_at").alias("fetched_at"))
     pages = click_pages.join(newest, ["campaign_id", "fetched_at"], "left_semi")
-    return _entries(_distinct_pages(pages))
+    return _entries(_distinct_pages(pages) if distinct_pages else pages)
 
 
 def validate_click_details(entries: DataFrame) -> DataFrame:

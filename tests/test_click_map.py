@@ -107,3 +107,26 @@ def test_laws(spark, sf0001):
 def test_custom_predicate(spark, landed):
     out = build_click_map(landed, days=None, predicate=F.col("campaign_id").isin("c3", "c4"))
     assert {r["campaign_id"] for r in out.collect()} == {"c3", "c4"}
+
+
+def _nan_free(rows):
+    return sorted(tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_collapsed_entries_and_key_totals_agree_with_plain_python(spark, data_root, folder):
+    sf = f"{data_root}/{folder}"
+    reports = brute.latest_entries(pq.read_table(f"{sf}/click_pages.parquet").to_pylist())
+    expected = [(cid, key, first, e["url"], e["total_clicks"], e["unique_clicks"], e["click_percentage"],
+                 e["unique_click_percentage"])
+                for cid, entries in reports.items() for key, (first, e) in brute.collapse(entries).items()]
+    assert _nan_free(q.collapse_click_details(spark, sf).collect()) == _nan_free(expected)
+    totals = {}
+    for _, key, _, _, total, unique, _, _ in expected:
+        t = totals.setdefault(key, [0, 0, 0])
+        t[0] += 1
+        t[1] += total or 0
+        t[2] += unique or 0
+    got = {r["url_key"]: [r["campaigns"], r["total_clicks"], r["unique_clicks"]]
+           for r in q.url_key_click_totals(spark, sf).collect()}
+    assert got == totals
