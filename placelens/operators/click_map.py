@@ -23,6 +23,9 @@ from placelens.operators.campaigns import DEFAULT_DAYS, filter_campaigns, filter
 from placelens.operators.links import kept_links
 from placelens.operators.matching import PAIR_BUDGET, collapse_click_details, match_links
 from placelens.schemas import CLICK_MAP_COLUMNS, METRICS
+
+# Selected campaign ids are broadcast to the HTML scan up to this many.
+MAX_BROADCAST_CAMPAIGNS = 2_000_000
 from placelens.session import cut_lineage
 from placelens.sources.landed import latest_click_report, scan_campaigns, scan_content
 
@@ -60,21 +63,37 @@ def matched_links(landed: Landed, campaigns: DataFrame, pair_budget: int = PAIR_
     return match_links(links, entries, pair_budget)
 
 
-def keyed_links(landed: Landed, campaigns: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Kept, numbered links of ``campaigns`` with their URL keys.
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast if a count shows at most ``max_rows`` rows, else as it is."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def keyed_links(landed: Landed, campaigns: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Kept, numbered links with their URL keys, for ``campaigns`` or (None) every body.
 
-    Columns: campaign_id, title, *keep, order, link_idx, url, url_key.  The
-    bodies are joined to the chosen campaigns before the link extractor, so
-    only their HTML is parsed.
+    Columns: campaign_id, order, link_idx, url, title, *keep, url_key (title
+    is NULL without ``campaigns``).  Bodies are reduced to the chosen
+    campaigns by a semi join against their ids before the link extractor, so
+    only their HTML is parsed; the ids are broadcast when a count bounds them
+    (the HTML, the largest table, is then not shuffled), and titles are
+    attached to the much smaller link rows afterwards.
     """
-    chosen = campaigns.select("campaign_id", "title", *(keep or []))
-    bodies = scan_content(landed.campaign_html).join(chosen, "campaign_id")
-    return with_url_key(kept_links(bodies, landed.blocked_hosts, keep=["title", *(keep or [])]))
+    keep = keep or []
+    bodies = scan_content(landed.campaign_html)
+    if campaigns is None:
+        links = kept_links(bodies, landed.blocked_hosts).withColumn("title", F.lit(None).cast("string"))
+    else:
+        ids = campaigns.select("campaign_id")
+        bodies = bodies.join(bounded_broadcast(ids, MAX_BROADCAST_CAMPAIGNS), "campaign_id", "left_semi")
+        links = kept_links(bodies, landed.blocked_hosts).join(
+            campaigns.select("campaign_id", "title", *keep), "campaign_id")
+    return with_url_key(links)
 
 
-def match_inputs(landed: Landed, campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keyed kept links of ``campaigns`` and their collapsed latest-report entries."""
-    return keyed_links(landed, campaigns), campaign_entries(landed, campaigns.select("campaign_id"))
+def match_inputs(landed: Landed, campaigns: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Keyed kept links of ``campaigns`` (None: every body) and their collapsed latest-report entries."""
+    ids = None if campaigns is None else campaigns.select("campaign_id")
+    return keyed_links(landed, campaigns), campaign_entries(landed, ids)
 
 
 def campaign_entries(landed: Landed, campaign_ids: DataFrame | None = None) -> DataFrame:
@@ -91,11 +110,6 @@ def campaign_entries(landed: Landed, campaign_ids: DataFrame | None = None) -> D
     return cut_lineage(collapse_click_details(latest_click_report(pages, distinct_pages=False)))
 
 
-def content_campaigns(landed: Landed) -> DataFrame:
-    """Every campaign that has an HTML row, with no title (for audits over all content)."""
-    return scan_content(landed.campaign_html).select("campaign_id", F.lit(None).cast("string").alias("title"))
-
-
 def to_click_map(matched: DataFrame) -> DataFrame:
     """Click-map columns: title defaults to 'N/A', unmatched or NULL metrics to 0."""
     zeros = {"total_clicks": F.lit(0).cast("bigint"), "unique_clicks": F.lit(0).cast("bigint"),

@@ -18,7 +18,7 @@ from placelens.operators import audits, distributions, positions, trends
 from placelens.operators import campaigns as camp_ops
 from placelens.operators import links as link_ops
 from placelens.operators import matching
-from placelens.operators.click_map import Landed, build_click_map as _build, content_campaigns, match_inputs
+from placelens.operators.click_map import Landed, build_click_map as _build, match_inputs
 from placelens.sources import landed as scans
 from placelens.sources.click_map_io import conform
 from placelens.sources.click_map_io import read_click_map as _read_click_map
@@ -127,14 +127,14 @@ def collapse_click_details(spark, folder):
 
 def match_exact(spark, folder):
     landed = landed_tables(spark, folder)
-    links, entries = match_inputs(landed, content_campaigns(landed))
+    links, entries = match_inputs(landed, None)
     return matching.match_exact(links, entries).select(
         "campaign_id", "order", "url", "url_key", "matched_seq", *matching.METRICS)
 
 
 def match_fuzzy(spark, folder):
     landed = landed_tables(spark, folder)
-    links, entries = match_inputs(landed, content_campaigns(landed))
+    links, entries = match_inputs(landed, None)
     missed = matching.match_exact(links, entries).where(F.col("matched_seq").isNull())
     return matching.match_fuzzy(missed, entries)
 

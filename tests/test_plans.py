@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placelens import queries as q
 from placelens.operators import matching
-from placelens.operators.click_map import content_campaigns, match_inputs
+from placelens.operators.click_map import match_inputs
 
 
 def _plan(df) -> str:
@@ -33,7 +33,7 @@ def test_report_scans_read_only_needed_columns(spark, sf0001):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_index_path_equals_pair_path(spark, data_root, folder):
     landed = q.landed_tables(spark, f"{data_root}/{folder}")
-    links, entries = match_inputs(landed, content_campaigns(landed))
+    links, entries = match_inputs(landed, None)
     missed = matching.match_exact(links, entries).where(F.col("matched_seq").isNull())
     by_pairs = matching.match_fuzzy(missed, entries, pair_budget=10 ** 12)
     by_index = matching.match_fuzzy(missed, entries, pair_budget=0)
