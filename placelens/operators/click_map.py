@@ -26,7 +26,7 @@ from placelens.schemas import CLICK_MAP_COLUMNS, METRICS
 
 # Selected campaign ids are broadcast to the HTML scan up to this many.
 MAX_BROADCAST_CAMPAIGNS = 2_000_000
-from placelens.session import cut_lineage
+from placelens.session import bounded_broadcast, cut_lineage
 from placelens.sources.landed import latest_click_report, scan_campaigns, scan_content
 
 
@@ -63,11 +63,6 @@ def matched_links(landed: Landed, campaigns: DataFrame, pair_budget: int = PAIR_
     return match_links(links, entries, pair_budget)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast if a count shows at most ``max_rows`` rows, else as it is."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def keyed_links(landed: Landed, campaigns: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
     """Kept, numbered links with their URL keys, for ``campaigns`` or (None) every body.
 
@@ -105,7 +100,7 @@ def campaign_entries(landed: Landed, campaign_ids: DataFrame | None = None) -> D
     """
     pages = landed.click_pages
     if campaign_ids is not None:
-        pages = pages.join(campaign_ids, "campaign_id", "left_semi")
+        pages = pages.join(bounded_broadcast(campaign_ids, MAX_BROADCAST_CAMPAIGNS), "campaign_id", "left_semi")
     # Copies of a landed page repeat entries exactly; the collapse absorbs them.
     return cut_lineage(collapse_click_details(latest_click_report(pages, distinct_pages=False)))
 

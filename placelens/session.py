@@ -89,3 +89,14 @@ def cut_lineage(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def bounded_broadcast(df, max_rows: int):
+    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows, else unchanged.
+
+    Used for the small side of a join whose other side is large (HTML bodies,
+    report pages), so the large side is not shuffled while the small side
+    provably fits; beyond the bound the planner's shuffle join is kept.
+    """
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

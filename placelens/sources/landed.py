@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 from placelens.functions.numeric import nan_to_null
 from placelens.schemas import METRICS
+from placelens.session import bounded_broadcast
 
 ENTRY_COLUMNS = ["campaign_id", "fetched_at", "seq", "url", *METRICS]
 
+# Newest-fetch keys (campaign id, timestamp) are broadcast to the page scan up
+# to this many campaigns, so pages (arrays of entries) are not shuffled.
+MAX_BROADCAST_FETCHES = 2_000_000
+
 
 def scan_campaigns(pages: DataFrame) -> DataFrame:
     """One row per listed campaign id: campaign_id, title, send_time.
@@ -68,7 +73,8 @@ def latest_click_report(click_pages: DataFrame, distinct_pages: bool = True) ->
     nothing.
     """
     newest = click_pages.groupBy("campaign_id").agg(F.max("fetched_at").alias("fetched_at"))
-    pages = click_pages.join(newest, ["campaign_id", "fetched_at"], "left_semi")
+    pages = click_pages.join(bounded_broadcast(newest, MAX_BROADCAST_FETCHES), ["campaign_id", "fetched_at"],
+                             "left_semi")
     return _entries(_distinct_pages(pages) if distinct_pages else pages)
 
 
