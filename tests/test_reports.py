@@ -104,3 +104,66 @@ def test_funnel(spark):
     assert got == [100.0, 400.0, None, 20.0]
     got = [r["percentage"] for r in positions.funnel(df, steps, normalize=False).orderBy("step_index").collect()]
     assert got == [25.0, 100.0, None, 5.0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_histogram_matches_numpy(spark, data_root, folder):
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from placelens import queries as q
+    path = f"{data_root}/{folder}/link_placements.parquet"
+    v = np.array([x for x in pq.read_table(path, columns=["total_clicks"]).column(0).to_pylist() if x is not None],
+                 dtype=float)
+    n, lo, hi = len(v), v.min(), v.max()
+    iqr = np.percentile(v, 75) - np.percentile(v, 25)
+    sturges = (hi - lo) / (np.log2(n) + 1.0)
+    width = min(2.0 * iqr * n ** (-1.0 / 3.0), sturges) if iqr > 0 else sturges
+    bins = int(np.ceil((hi - lo) / width))
+    counts, edges = np.histogram(v, bins=bins, range=(lo, hi))
+    got = q.metric_histogram(spark, f"{data_root}/{folder}").orderBy("bin_index").collect()
+    assert [r["count"] for r in got] == counts.tolist()
+    assert all(approx(r["bin_start"], e) for r, e in zip(got, edges[:-1]))
+    assert approx(got[-1]["bin_end"], edges[-1])
+
+
+def _numpy_means(path):
+    import pyarrow.parquet as pq
+    rows = pq.read_table(path, columns=["order", "total_clicks"]).to_pylist()
+    groups = {}
+    for r in rows:
+        if r["order"] is not None:
+            groups.setdefault(r["order"], []).append(r["total_clicks"])
+    return groups
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_smoothing_and_density_match_numpy(spark, data_root, folder):
+    import numpy as np
+
+    from placelens import queries as q
+    groups = _numpy_means(f"{data_root}/{folder}/link_placements.parquet")
+    orders = sorted(groups)
+    means = np.array([np.mean([x for x in groups[o] if x is not None]) if any(x is not None for x in groups[o])
+                      else np.nan for o in orders])
+    k = np.arange(-8, 9)
+    w = np.exp(-(k ** 2) / 8.0)
+    w /= w.sum()
+    padded = np.pad(means, 8, mode="symmetric")
+    expected = np.array([np.dot(w, padded[i:i + 17]) for i in range(len(means))])
+    got = by_order(q.smoothed_trend(spark, f"{data_root}/{folder}"), "smoothed")
+    # A position without values has no mean: NaN here, NULL in the job, spreading over the kernel.
+    assert all(approx(got[o], None if np.isnan(e) else e, 1e-9) for o, e in zip(orders, expected))
+
+    top = sorted(orders, key=lambda o: (-len(groups[o]), o))[:5]
+    dens = {}
+    for r in q.metric_density(spark, f"{data_root}/{folder}").collect():
+        dens[(r["order"], r["point_index"])] = (r["x"], r["density"])
+    for o in top:
+        v = np.array([x for x in groups[o] if x is not None], dtype=float)
+        h = v.std(ddof=1) * len(v) ** (-0.2)
+        xs = np.linspace(v.min() - 3 * h, v.max() + 3 * h, 200)
+        ys = np.exp(-0.5 * ((xs[:, None] - v[None, :]) / h) ** 2).sum(axis=1) / (len(v) * h * np.sqrt(2 * np.pi))
+        for i in (0, 57, 199):
+            x, d = dens[(o, i)]
+            assert approx(x, xs[i], 1e-9) and math.isclose(d, ys[i], rel_tol=1e-9, abs_tol=1e-15)
