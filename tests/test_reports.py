@@ -167,3 +167,34 @@ def test_smoothing_and_density_match_numpy(spark, data_root, folder):
         for i in (0, 57, 199):
             x, d = dens[(o, i)]
             assert approx(x, xs[i], 1e-9) and math.isclose(d, ys[i], rel_tol=1e-9, abs_tol=1e-15)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fit_and_tiers_match_numpy(spark, data_root, folder):
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from placelens import queries as q
+    rows = pq.read_table(f"{data_root}/{folder}/link_placements.parquet",
+                         columns=["order", "total_clicks", "impressions"]).to_pylist()
+    ratios = {}
+    for r in rows:
+        if r["order"] is not None and r["total_clicks"] is not None and r["impressions"]:
+            ratios.setdefault(r["order"], []).append(r["total_clicks"] / r["impressions"])
+    xs = np.array(sorted(ratios), dtype=float)
+    ys = np.array([np.mean(ratios[int(x)]) for x in xs])
+    a, b, c = np.polyfit(xs, ys, 2)
+    fit = q.efficiency_trend(spark, f"{data_root}/{folder}").orderBy("point_index").collect()
+    scale = max(abs(a), 1e-300)
+    assert math.isclose(fit[0]["a"], a, rel_tol=1e-6, abs_tol=1e-9 * scale)
+    assert math.isclose(fit[0]["b"], b, rel_tol=1e-6, abs_tol=1e-12)
+    assert math.isclose(fit[0]["c"], c, rel_tol=1e-6, abs_tol=1e-12)
+
+    values = np.array([r["total_clicks"] for r in rows if r["total_clicks"] is not None], dtype=float)
+    p50, p75 = np.percentile(values, [50, 75])
+    tiers = q.quantile_tiers(spark, f"{data_root}/{folder}").collect()
+    assert len(tiers) == len(rows)
+    for t in tiers:
+        v = t["value"]
+        want = "high" if v is not None and v > p75 else "mid" if v is not None and v > p50 else "low"
+        assert t["tier"] == want
