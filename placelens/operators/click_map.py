@@ -57,9 +57,12 @@ def matched_links(landed: Landed, campaigns: DataFrame, pair_budget: int = PAIR_
     """Kept, numbered, keyed links of ``campaigns`` with their matched entry.
 
     Columns: campaign_id, title, order, link_idx, url, url_key, matched_seq,
-    the four metrics (NULL when unmatched) and ``match``.
+    the four metrics (NULL when unmatched) and ``match``.  The chosen
+    campaigns (one small row each) are materialized once, since their size
+    checks and joins read them several times.
     """
-    links, entries = match_inputs(landed, campaigns)
+    chosen = cut_lineage(campaigns.select("campaign_id", "title"))
+    links, entries = match_inputs(landed, chosen)
     return match_links(links, entries, pair_budget)
 
 
