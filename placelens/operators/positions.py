@@ -245,10 +245,21 @@ def host_click_totals(df: DataFrame) -> DataFrame:
                  F.avg("order").alias("mean_order")))
 
 
-def approx_campaign_count(df: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact record count and a HyperLogLog++ estimate of distinct campaigns."""
-    est = df.agg(F.count(F.lit(1)).alias("records"),
-                 F.approx_count_distinct("campaign_id", rsd).cast("bigint").alias("campaigns"))
+def approx_campaign_count(df: DataFrame, rsd: float = 0.02, buckets: int = 64) -> DataFrame:
+    """Exact record count and a HyperLogLog++ estimate of distinct campaigns.
+
+    Campaign ids are hashed into ``buckets`` disjoint groups, each estimated
+    with its own sketch, and the estimates are summed.  Distinct sets of
+    different buckets do not overlap, so the sum estimates the total; its
+    relative error is about ``rsd / sqrt(buckets)`` (0.25% by default), the
+    sketches merge in parallel across reducers instead of in one task, and a
+    campaign holding many rows still adds one partial sketch per map task.
+    """
+    bucket = F.pmod(F.xxhash64("campaign_id"), F.lit(int(buckets)))
+    per = df.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("records"), F.approx_count_distinct("campaign_id", rsd).alias("campaigns"))
+    est = per.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
+                  F.coalesce(F.sum("campaigns"), F.lit(0)).cast("bigint").alias("campaigns"))
     return est.select("records", "campaigns",
                       safe_ratio(F.col("records"), F.col("campaigns")).alias("links_per_campaign"))
 
