@@ -39,7 +39,7 @@ REPORT_MANIFEST = T.StructType([
     T.StructField("campaign_id", T.StringType()),
     T.StructField("report_fetched_at", T.TimestampNTZType()),
 ])
-DEFAULT_CHUNKS = 8
+CAMPAIGNS_PER_CHUNK = 50_000
 
 
 def click_map_log(spark: SparkSession, location: str) -> CampaignLog:
@@ -83,27 +83,36 @@ def chunk_of(campaign_id, chunks: int):
     return F.pmod(F.xxhash64(campaign_id), F.lit(int(chunks)))
 
 
-def pending_campaigns(log: CampaignLog, selected: DataFrame, chunks: int) -> DataFrame:
-    """Selected campaigns not committed yet, with their chunk number (materialized once)."""
+def pending_campaigns(log: CampaignLog, selected: DataFrame, chunks: int | None = None,
+                      campaigns_per_chunk: int = CAMPAIGNS_PER_CHUNK) -> DataFrame:
+    """Selected campaigns not committed yet, with their chunk number (materialized once).
+
+    Without ``chunks`` the number of chunks follows the number of pending
+    campaigns, about ``campaigns_per_chunk`` each.
+    """
     done = log.latest(REPORT_MANIFEST).select("campaign_id")
-    todo = (selected.select("campaign_id", "title").join(done, "campaign_id", "left_anti")
-            .withColumn("chunk", chunk_of(F.col("campaign_id"), chunks)))
-    return cut_lineage(todo)
+    todo = cut_lineage(selected.select("campaign_id", "title").join(done, "campaign_id", "left_anti"))
+    if chunks is None:
+        chunks = max(1, -(-todo.count() // max(1, int(campaigns_per_chunk))))
+    return todo.withColumn("chunk", chunk_of(F.col("campaign_id"), chunks))
 
 
 def resume_click_map_build(spark: SparkSession, landed: Landed, location: str, as_of=None,
                            days: int | None = DEFAULT_DAYS, title_filter: str | None = "",
-                           chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+                           chunks: int | None = None,
+                           campaigns_per_chunk: int = CAMPAIGNS_PER_CHUNK) -> DataFrame:
     """Build (or finish building) the click map of the selected campaigns into ``location``.
 
     Campaigns already committed are skipped; the rest are built chunk by
-    chunk, each chunk committed on its own.  Returns the complete click map
-    of the selected campaigns, equal to one uninterrupted
+    chunk, each chunk committed on its own (a stop loses at most the chunk in
+    flight).  Chunks hold about ``campaigns_per_chunk`` campaigns unless
+    ``chunks`` fixes their number.  Returns the complete click map of the
+    selected campaigns, equal to one uninterrupted
     :func:`~placelens.operators.click_map.build_click_map` run.
     """
     log = click_map_log(spark, location)
     selected = select_campaigns(landed, as_of, days, title_filter)
-    todo = pending_campaigns(log, selected, chunks)
+    todo = pending_campaigns(log, selected, chunks, campaigns_per_chunk)
     # At most ``chunks`` small integers come back to the driver.
     pending = [r[0] for r in todo.select("chunk").distinct().orderBy("chunk").collect()]
     if pending:
