@@ -43,16 +43,54 @@ def select_positions(df: DataFrame, positions: Sequence[int] | None = None) -> D
     return df.where(F.col("order").isin(wanted))
 
 
+def exact_medians(df: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Exact median of each metric per ``keys`` (the two middle values averaged), NULLs skipped.
+
+    The metrics are stacked into (metric, value) pairs and counted per
+    (keys, metric, value) with map-side partial aggregation, so a key holding
+    a large share of the rows is reduced to its distinct values before any
+    shuffle.  A running count over the distinct values of each (key, metric)
+    (a window that sorts and can spill, unlike an in-memory value map) then
+    finds the values at the two middle ranks.  Returns keys plus one
+    ``<metric>_median`` column per metric.
+    """
+    stacked = F.explode(F.array(*[F.struct(F.lit(i).alias("m"), F.col(m).cast("double").alias("v"))
+                                  for i, m in enumerate(metrics)]))
+    counts = (df.select(*keys, stacked.alias("p")).where(F.col("p.v").isNotNull())
+              .groupBy(*keys, F.col("p.m").alias("m"), F.col("p.v").alias("v"))
+              .agg(F.count(F.lit(1)).alias("c")))
+    group = Window.partitionBy(*keys, "m")
+    running = counts.select(
+        *keys, "m", "v", "c",
+        F.sum("c").over(group.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
+        F.sum("c").over(group).alias("n"))
+    lo, hi = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
+    first_rank, last_rank = F.col("upto") - F.col("c"), F.col("upto") - 1
+
+    def at(rank):
+        return F.min(F.when((first_rank <= rank) & (rank <= last_rank), F.col("v")))
+
+    middle = (running.where((first_rank <= hi) & (last_rank >= lo))
+              .groupBy(*keys, "m").agg(((at(lo) + at(hi)) / 2).alias("median")))
+    return middle.groupBy(*keys).agg(*[F.max(F.when(F.col("m") == i, F.col("median"))).alias(f"{m}_median")
+                                       for i, m in enumerate(metrics)])
+
+
 def position_stats(df: DataFrame, positions: Sequence[int] | None = None,
                    metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Per position: mean, exact median, sample deviation and non-NULL count of each metric."""
+    """Per position: mean, exact median, sample deviation and non-NULL count of each metric.
+
+    Means, deviations and counts are one grouped aggregate; the medians come
+    from :func:`exact_medians`, joined on the position (one row per position).
+    """
     _require(df, "order", *metrics)
+    rows = select_positions(_positioned(df), positions)
     aggs = []
     for m in metrics:
-        aggs += [F.avg(m).alias(f"{m}_mean"), F.median(m).cast("double").alias(f"{m}_median"),
-                 F.stddev_samp(m).alias(f"{m}_std"), F.count(m).alias(f"{m}_count")]
-    return (select_positions(_positioned(df), positions)
-            .groupBy("order").agg(*aggs))
+        aggs += [F.avg(m).alias(f"{m}_mean"), F.stddev_samp(m).alias(f"{m}_std"), F.count(m).alias(f"{m}_count")]
+    out = rows.groupBy("order").agg(*aggs).join(exact_medians(rows, ["order"], metrics), "order", "left")
+    cols = ["order"] + [f"{m}_{s}" for m in metrics for s in ("mean", "median", "std", "count")]
+    return out.select(*cols)
 
 
 def click_map_summary(df: DataFrame) -> DataFrame:
