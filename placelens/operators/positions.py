@@ -184,7 +184,7 @@ def position_efficiency(df: DataFrame) -> DataFrame:
         _require(df, "total_clicks", "impressions")
         ratio = safe_ratio(F.col("total_clicks"), F.col("impressions"))
     per = _positioned(df).groupBy("order").agg(F.avg(ratio).alias("efficiency"))
-    best = F.max("efficiency").over(Window.partitionBy(F.lit(0)))
+    best = per.select(F.max("efficiency")).scalar()
     return per.select("order", "efficiency", safe_ratio(F.col("efficiency"), best).alias("share"))
 
 
@@ -230,19 +230,18 @@ def position_drop(df: DataFrame, metric: str = "total_clicks") -> DataFrame:
 
 def top_positions(df: DataFrame, metric: str = "total_clicks", n: int = 3) -> DataFrame:
     """The n positions with the highest mean metric (ties to the lower position)."""
-    means = position_means(df, [metric]).where(F.col(metric).isNotNull())
-    w = Window.partitionBy(F.lit(0)).orderBy(F.col(metric).desc(), F.col("order").asc())
-    return (means.select(F.row_number().over(w).cast("bigint").alias("rank"), "order",
-                         F.col(metric).alias("mean"))
-            .where(F.col("rank") <= n))
+    ranking = [F.col(metric).desc(), F.col("order").asc()]
+    # A distributed top-n first; the rank window then sees at most n rows.
+    top = position_means(df, [metric]).where(F.col(metric).isNotNull()).orderBy(*ranking).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*ranking)).cast("bigint").alias("rank"), "order",
+                      F.col(metric).alias("mean"))
 
 
 def frequent_positions(df: DataFrame, n: int = 5) -> DataFrame:
     """The n positions holding the most rows (ties to the lower position)."""
-    counts = _positioned(df).groupBy("order").agg(F.count(F.lit(1)).alias("rows"))
-    w = Window.partitionBy(F.lit(0)).orderBy(F.col("rows").desc(), F.col("order").asc())
-    return (counts.select(F.row_number().over(w).cast("bigint").alias("rank"), "order", "rows")
-            .where(F.col("rank") <= n))
+    ranking = [F.col("rows").desc(), F.col("order").asc()]
+    top = _positioned(df).groupBy("order").agg(F.count(F.lit(1)).alias("rows")).orderBy(*ranking).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*ranking)).cast("bigint").alias("rank"), "order", "rows")
 
 
 def normalized_profile(df: DataFrame, positions: Sequence[int] | None = None,
