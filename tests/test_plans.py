@@ -38,3 +38,12 @@ def test_index_path_equals_pair_path(spark, data_root, folder):
     by_pairs = matching.match_fuzzy(missed, entries, pair_budget=10 ** 12)
     by_index = matching.match_fuzzy(missed, entries, pair_budget=0)
     assert sorted(map(tuple, by_pairs.collect())) == sorted(map(tuple, by_index.collect()))
+
+
+def test_html_is_not_shuffled_before_link_extraction(spark, sf0001):
+    from placelens.operators.click_map import keyed_links, select_campaigns
+    landed = q.landed_tables(spark, sf0001)
+    plan = _plan(keyed_links(landed, select_campaigns(landed)))
+    below_python = plan[plan.index("ArrowEvalPython"):]
+    html_branch = below_python[:below_python.index("FileScan")]
+    assert "Exchange" not in html_branch and "BroadcastHashJoin" in html_branch
