@@ -87,3 +87,21 @@ def url_key_click_totals(landed: Landed) -> DataFrame:
         F.count(F.lit(1)).alias("campaigns"),
         F.coalesce(F.sum(F.coalesce("total_clicks", F.lit(0))), F.lit(0)).cast("bigint").alias("total_clicks"),
         F.coalesce(F.sum(F.coalesce("unique_clicks", F.lit(0))), F.lit(0)).cast("bigint").alias("unique_clicks"))
+
+
+def report_lag_profile(landed: Landed) -> DataFrame:
+    """How many days after the send each report fetch landed.
+
+    One row per whole-day lag (calendar days from the send date to the fetch
+    date) over every distinct (campaign, fetch) of a sent, listed campaign:
+    the number of fetches, of distinct campaigns, and the share of all
+    fetches.  The long tail tells how far back a refresh must look.
+    """
+    fetches = landed.click_pages.select("campaign_id", "fetched_at").distinct()
+    sent = scan_campaigns(landed.campaign_pages).where(F.col("send_time").isNotNull())
+    lags = fetches.join(sent.select("campaign_id", "send_time"), "campaign_id").select(
+        "campaign_id", F.datediff(F.to_date("fetched_at"), F.to_date("send_time")).cast("bigint").alias("lag_days"))
+    per = lags.groupBy("lag_days").agg(F.count(F.lit(1)).alias("fetches"),
+                                       F.countDistinct("campaign_id").alias("campaigns"))
+    total = lags.select(F.count(F.lit(1))).scalar()
+    return per.select("lag_days", "fetches", "campaigns", (F.col("fetches") / total).alias("share"))

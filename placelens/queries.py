@@ -181,6 +181,10 @@ def shared_click_links(spark, folder):
     return audits.shared_click_links(landed_tables(spark, folder))
 
 
+def report_lag_profile(spark, folder):
+    return audits.report_lag_profile(landed_tables(spark, folder))
+
+
 def url_key_click_totals(spark, folder):
     return audits.url_key_click_totals(landed_tables(spark, folder))
 
