@@ -28,6 +28,7 @@ STANDALONE_TITLE = "Weekly Digest"
 
 
 def landed_tables(spark: SparkSession, folder: str) -> Landed:
+    """The four landed tables a click-map build reads."""
     return Landed(tables.load(spark, folder, tables.CAMPAIGN_PAGES),
                   tables.load(spark, folder, tables.CAMPAIGN_HTML),
                   tables.load(spark, folder, tables.CLICK_PAGES),
@@ -169,6 +170,7 @@ def title_click_map(spark, folder, title_filter=STANDALONE_TITLE, as_of=None, da
 
 def recent_title_position_stats(spark, folder, as_of=None, days=camp_ops.DEFAULT_DAYS,
                                 title_filter=STANDALONE_TITLE, top_n=3):
+    """Per-position statistics for positions 1..N of a freshly built, title-filtered click map."""
     cm = _build(landed_tables(spark, folder), as_of, days, title_filter)
     return positions.position_stats(cm, list(range(1, top_n + 1)))
 
