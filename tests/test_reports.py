@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from placelens.operators import distributions, positions, trends
 
@@ -198,3 +199,18 @@ def test_fit_and_tiers_match_numpy(spark, data_root, folder):
         v = t["value"]
         want = "high" if v is not None and v > p75 else "mid" if v is not None and v > p50 else "low"
         assert t["tier"] == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_range_quantiles_equal_in_memory_quantiles(spark, data_root, folder, monkeypatch):
+    from placelens import queries as q
+    in_memory = sorted(map(tuple, q.quantile_tiers(spark, f"{data_root}/{folder}").collect()), key=repr)
+    hist = q.metric_histogram(spark, f"{data_root}/{folder}").collect()
+    monkeypatch.setattr(distributions, "MAX_IN_MEMORY_VALUES", -1)
+    assert sorted(map(tuple, q.quantile_tiers(spark, f"{data_root}/{folder}").collect()), key=repr) == in_memory
+    assert sorted(map(tuple, q.metric_histogram(spark, f"{data_root}/{folder}").collect())) == sorted(map(tuple, hist))
+    for probs in ([0.0, 0.25, 0.5, 0.75, 1.0], [0.1, 0.9]):
+        vals = distributions._values(q.saved_click_map(spark, f"{data_root}/{folder}"), "click_percentage")
+        exact = distributions.exact_quantiles(vals, probs).collect()[0]["q"]
+        builtin = vals.select(F.percentile("v", F.array(*[F.lit(p) for p in probs]))).collect()[0][0]
+        assert all(approx(a, b, 1e-12) for a, b in zip(exact, builtin))
