@@ -47,3 +47,8 @@ def test_html_is_not_shuffled_before_link_extraction(spark, sf0001):
     below_python = plan[plan.index("ArrowEvalPython"):]
     html_branch = below_python[:below_python.index("FileScan")]
     assert "Exchange" not in html_branch and "BroadcastHashJoin" in html_branch
+
+
+def test_position_medians_do_not_use_a_value_map(spark, sf0001):
+    plan = _plan(q.position_stats(spark, sf0001))
+    assert "percentile" not in plan.lower() and "ObjectHashAggregate" not in plan
