@@ -39,6 +39,7 @@ from placelens.session import cut_lineage
 FREQUENT_KEPT = 1 << 17      # most frequent shingles, ordered last: 2 MB at most
 COUNTED_AT_ONCE = 1 << 21    # shingles counted together before the counts go out
 LEAST_REPEATS = 4            # counts below this within one such run are not sent
+SCANNED_PER_ROW = 10         # list entries scanned at the cost of one shuffled row
 MEMBERS_PER_SLOT = 500       # texts compared with one copy of their partner
 
 STATS = pa.schema([("doc_id", pa.int64()), ("signature", pa.binary()), ("n", pa.int64()),
@@ -141,18 +142,19 @@ def _entries(frequent: np.ndarray, boundary: int):
     return run
 
 
-def cheapest_boundary(scanned: float) -> int:
+def cheapest_boundary(repeats: np.ndarray, total: int) -> int:
     """The set size from which lists cost less than subsets.
 
-    A subset signature costs a row; a list entry costs a row and the
-    ``scanned`` other entries that it meets on average.
+    A subset signature costs a shuffled row; a list entry costs such a row and
+    the other entries of its list, which are cheaper to scan.  ``repeats`` are
+    the counts of the frequent shingles, ``total`` counts all.  As frequent
+    shingles come last, the lists in use are about as long as the rarest of them.
     """
+    scanned = float(repeats.sum()) * float(repeats.min(initial=1 << 62)) / max(total, 1) if len(repeats) else 0.0
     n = 2
-    while True:
-        first = n - least_overlap(n) + 1
-        if first * (first + 1) / 2 > first * (1 + scanned):
-            return n
+    while n - least_overlap(n) + 2 <= 2 * (1 + scanned / SCANNED_PER_ROW):
         n += 1
+    return n
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     total = stats.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     tokens, repeats = top["token"].to_numpy(np.int64).view(np.uint64), top["repeats"].to_numpy(np.int64)
     order = np.argsort(tokens)
-    boundary = cheapest_boundary(float((repeats.astype(float) ** 2).sum()) / max(total, 1))
+    boundary = cheapest_boundary(repeats, total)
 
     # Equal sets are one node, named by their smallest document.
     own = stats.where("token is null").select("doc_id", "signature", "n")

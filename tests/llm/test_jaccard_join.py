@@ -59,8 +59,10 @@ def test_shingle_sets_match_plain_python():
     assert [len(s) for s in shingle_sets(pa.array(texts))] == [len(shingles(t)) for t in texts]
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_groups_match_comparing_all_pairs(spark, seed):
+@pytest.mark.parametrize("seed,boundary", [(3, None), (4, 12), (5, 60)])
+def test_groups_match_comparing_all_pairs(spark, monkeypatch, seed, boundary):
+    if boundary:   # sets below it go by their subsets
+        monkeypatch.setattr(jj, "cheapest_boundary", lambda repeats, total: boundary)
     rows = made_up_texts(seed, 250)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, token string")
     assert sorted(map(tuple, jj.near_duplicate_groups(docs).collect())) == brute(rows)
