@@ -15,7 +15,7 @@ order the shingles come from a pass over all texts; they affect the cost only,
 never the result.
 
 Groups of thousands of near copies are not expanded into all their pairs.
-First each set is compared with the smallest member of the lists it shares;
+First each set is compared with the most central member of the lists it shares;
 after that only pairs that are not yet connected are enumerated, outsiders
 against the rest of their list, so that no link between different groups is
 lost.
@@ -240,8 +240,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = shared.join(members.select("doc_id", "node").distinct(), "doc_id").select("token", "node", "n").distinct()
     shared = cut_lineage(shared)
 
-    # First comparison: each set with the smallest node of its lists, if they meet often enough.
-    heads = shared.groupBy("token").agg(F.min(F.struct("node", F.col("n").alias("m"))).alias("head"))
+    # First comparison: each set with the most central node of its lists, if they meet often
+    # enough.  Central is who shares most: the text that near copies were made from has no
+    # words of its own, so its copies are closer to it than to each other.
+    central = shared.groupBy("node").agg(F.count("*").alias("lists"))
+    heads = shared.join(central, "node").groupBy("token").agg(
+        F.max(F.struct("lists", -F.col("node"), "node", F.col("n").alias("m"))).alias("head"))
     met = (shared.join(heads, "token").select("node", "n", F.col("head.node").alias("u"),
                                               F.col("head.m").alias("m")).where("node <> u"))
     enough = F.expr(f"together >= if(n < {boundary} and m < {boundary}, 1, {_must_share()})")
