@@ -47,6 +47,8 @@ _POWERS = _powers(_BASE, BLOCK_BYTES + LONG_WORD + 1)
 _INVERSES = _powers(pow(_BASE, -1, 2**64), BLOCK_BYTES + LONG_WORD + 1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# Also cuts at ASCII punctuation, for operators that look at the words themselves.
+PUNCTUATION = _SPACE | np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _BYTE_VALUES = (mix(np.arange(1, 257, dtype=_U64) * _U64(_BASE)) | _U64(1))[_LOWER]
@@ -78,11 +80,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(column: pa.Array) -> Words:
-    """Hash every word of every text of a string column."""
+def split_words(column: pa.Array, blanks: np.ndarray = _SPACE) -> Words:
+    """Hash every word of every text of a string column; ``blanks`` marks the bytes between words."""
     data, offsets = text_bytes(column)
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_SPACE[data]
+    inside[:-1] = ~blanks[data]
     first = inside[:-1].copy()
     first[1:] &= ~inside[:-2]
     last = inside[:-1] & ~inside[1:]
