@@ -104,9 +104,9 @@ def _held(template: np.ndarray, words: np.ndarray) -> float:
 def train(texts: list[str], seed: int = 5) -> Model:
     """Learn from the templates, whole and within other text, and from ``texts`` as other text."""
     rng = random.Random(seed)
-    templates = [[_word_set(t) for t in TEMPLATES.get(f, [])] for f in FAMILIES]
+    sets = [[_word_set(t) for t in TEMPLATES.get(f, [])] for f in FAMILIES]
     other = [line for text in texts for line in text.split("\n") if line.strip()
-             and all(_held(t, _word_set(line)) < CONFIRMED for ts in templates for t in ts)]
+             and all(_held(t, _word_set(line)) < CONFIRMED for ts in sets for t in ts)]
     other = other or ["plain text of no licence"]
     samples = [(rng.choice(other), "none") for _ in range(3000)]
     for family, templates in TEMPLATES.items():
@@ -138,7 +138,7 @@ def train(texts: list[str], seed: int = 5) -> Model:
     out = _outputs(w.hashes, w.bounds[held:-1], w.bounds[held + 1:], weights, bias)
     truth = target[held:].argmax(1)
     loss = {t: -np.log(_softmax(out / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in (0.5, 0.7, 1, 1.5, 2, 3)}
-    return Model(weights, bias, min(loss, key=loss.get), templates)
+    return Model(weights, bias, min(loss, key=loss.get), sets)
 
 
 def find_licences(column: pa.Array, model: Model) -> list[list[dict]]:
@@ -188,8 +188,10 @@ def mark_licences(docs: DataFrame, model: Model, column: str = "licences") -> Da
 
 def fit(docs: DataFrame, most: int = LEARNED_TEXTS) -> Model:
     """Train with at most ``most`` texts (of up to 4000 bytes) that name no licence as examples of other text."""
-    plain = docs.where("octet_length(text) <= 4000 and not lower(text) rlike 'licen[cs]e|copyright|permission'")
-    return train([r["text"] for r in plain.orderBy(F.xxhash64("text")).limit(most).select("text").collect()])
+    plain = (docs.where("octet_length(text) <= 4000 and not lower(text) rlike 'licen[cs]e|copyright|permission'")
+             .select("text", F.xxhash64("text").alias("place")))
+    chosen = plain.select("place").distinct().orderBy("place").limit(most)
+    return train([r["text"] for r in plain.join(F.broadcast(chosen), "place").select("text").distinct().collect()])
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
