@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import os
 import unicodedata
 from collections.abc import Iterator
 
@@ -19,15 +20,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import arrow_udf
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from placelens import tables
-from placelens.llm.words import text_bytes
+from placelens.llm.words import by_bytes
 
-CACHED_LETTERS = 8_000_000   # of the cached runs; about 150 MB of memory
+CACHED_LETTERS = 4_000_000   # of the cached runs; about 100 MB of memory
 NEVER = np.int64(1 << 40)
 
 
@@ -58,6 +59,7 @@ class WordBpe:
         self.tokens = [""] * size
         for token, i in [*self.vocab.items(), *self.special.items()]:
             self.tokens[i] = token
+        self.spelled = pa.array(self.tokens)
         self.rank = np.full(size, -1, np.int64)
         self.left, self.right = np.zeros(size, np.int64), np.zeros(size, np.int64)
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
@@ -212,25 +214,15 @@ def normalize(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
-_LOADED: dict[int, WordBpe] = {}
+_LOADED: dict[str, WordBpe] = {}
 
 
 def _loaded(text: str) -> WordBpe:
     """The vocabulary, parsed once per Python worker."""
-    key = hash(text)
-    if key not in _LOADED:
+    if text not in _LOADED:
         _LOADED.clear()
-        _LOADED[key] = WordBpe(text)
-    return _LOADED[key]
-
-
-def _pieces(column: pa.Array, most: int = 2 << 20) -> Iterator[pa.Array]:
-    _, offsets = text_bytes(column)
-    begin = 0
-    while begin < len(column):
-        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + most, side="right")) - 1)
-        yield column.slice(begin, end - begin)
-        begin = end
+        _LOADED[text] = WordBpe(text)
+    return _LOADED[text]
 
 
 def read_vocabulary(path: str) -> str:
@@ -239,44 +231,37 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
-def encode(text: Column | str, vocabulary: str) -> Column:
-    """array<int> of token ids of a text column (null is an empty text).
+def encode(texts: pa.Array, bpe: WordBpe) -> pa.ListArray:
+    """The token ids of each text (null is empty).
 
-    ``vocabulary`` is the content of the vocabulary file.  Strings of special
-    tokens in a text become those tokens; none are added.
+    Strings of special tokens in a text become those tokens; none are added.
     """
-    @arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _loaded(vocabulary)
-        for column in batches:
-            parts = []
-            for piece in _pieces(column):
-                flat, bounds = bpe.encode([t or "" for t in piece.to_pylist()])
-                parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32())))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-    return ids(text)
-
-
-def decode(ids: Column | str, vocabulary: str) -> Column:
-    """The text that token ids stand for: their tokens with one space between (null ids: null)."""
-    @arrow_udf("string")
-    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(_loaded(vocabulary).tokens)
-        for column in batches:
-            lists = pa.ListArray.from_arrays(column.offsets, tokens.take(column.values))
-            text = pc.binary_join(lists, " ")
-            yield pc.if_else(pc.is_valid(column), text, None)
-    return joined(ids)
+    flat, bounds = bpe.encode([t or "" for t in texts.to_pylist()])
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()))
+
+
+def decode(ids: pa.ListArray, bpe: WordBpe) -> pa.Array:
+    """The text that each list of token ids stands for: their tokens with one space between."""
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, bpe.spelled.take(ids.values)), " ")
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``docs`` with two more columns: token_ids, and decoded, the text that they give back.
 
-    Columns of these names are replaced, all others stay.  A null or empty text
-    has no tokens and decodes to an empty text.
+    ``vocabulary`` is the content of the vocabulary file.  Columns of these
+    names are replaced, all others stay.  A null or empty text has no tokens and
+    decodes to an empty text.
     """
-    encoded = docs.withColumn("token_ids", encode("text", vocabulary))
-    return encoded.withColumn("decoded", decode("token_ids", vocabulary))
+    docs = docs.drop("token_ids", "decoded")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _loaded(vocabulary)
+        for batch in batches:
+            for part in by_bytes(batch, "text", 1 << 20):
+                ids = encode(part.column("text"), bpe)
+                yield part.append_column("token_ids", ids).append_column("decoded", decode(ids, bpe))
+    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+                                              T.StructField("decoded", T.StringType())]))
 
 
 def encoded_documents(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
@@ -291,5 +276,4 @@ def encoded_documents(spark: SparkSession, folder: str, vocabulary_path: str | N
 
 def default_vocabulary() -> str:
     """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
-    import os
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -15,7 +15,7 @@ order the shingles come from a pass over all texts; they affect the cost only,
 never the result.
 
 Groups of thousands of near copies are not expanded into all their pairs.
-First each set is compared with the most central member of the lists it shares;
+First each set is compared with the most central set of its size in its lists;
 after that only pairs that are not yet connected are enumerated, outsiders
 against the rest of their list, so that no link between different groups is
 lost.
@@ -40,6 +40,7 @@ FREQUENT_KEPT = 1 << 17      # most frequent shingles, ordered last: 2 MB at mos
 COUNTED_AT_ONCE = 1 << 21    # shingles counted together before the counts go out
 LEAST_REPEATS = 4            # counts below this within one such run are not sent
 SCANNED_PER_ROW = 10         # list entries scanned at the cost of one shuffled row
+SIZE_STEP = 1.3              # sets whose sizes differ by less are compared first
 MEMBERS_PER_SLOT = 500       # texts compared with one copy of their partner
 
 STATS = pa.schema([("doc_id", pa.int64()), ("signature", pa.binary()), ("n", pa.int64()),
@@ -240,33 +241,39 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = shared.join(members.select("doc_id", "node").distinct(), "doc_id").select("token", "node", "n").distinct()
     shared = cut_lineage(shared)
 
-    # First comparison: each set with the most central node of its lists, if they meet often
-    # enough.  Central is who shares most: the text that near copies were made from has no
-    # words of its own, so its copies are closer to it than to each other.
-    central = shared.groupBy("node").agg(F.count("*").alias("lists"))
-    heads = shared.join(central, "node").groupBy("token").agg(
-        F.max(F.struct("lists", -F.col("node"), "node", F.col("n").alias("m"))).alias("head"))
-    met = (shared.join(heads, "token").select("node", "n", F.col("head.node").alias("u"),
-                                              F.col("head.m").alias("m")).where("node <> u"))
-    enough = F.expr(f"together >= if(n < {boundary} and m < {boundary}, 1, {_must_share()})")
+    # First comparison: each set with the most central set of about its size in its lists, if
+    # they meet often enough.  Central is who shares most of what it is listed with: the text
+    # that near copies were made from has no words of its own, so its copies are closer to it
+    # than to each other.
+    central = shared.groupBy("node").agg(F.count("*").alias("lists"), F.max(F.floor(F.log("n") / np.log(SIZE_STEP))).alias("sizes"),
+                                         (F.count("*") / F.max(F.floor(F.col("n") / 4) + 1)).alias("share"))
+    sized = cut_lineage(shared.join(central, "node"))
+    heads = sized.groupBy("token", "sizes").agg(
+        F.max(F.struct("share", -F.col("node"), "node", F.col("n").alias("m"))).alias("head"))
+    met = (sized.join(heads, ["token", "sizes"]).select("node", "n", F.col("head.node").alias("u"),
+                                                        F.col("head.m").alias("m")).where("node <> u"))
+    needed = f"if(n < {boundary} and m < {boundary}, 1, {_must_share()})"
+    enough = F.expr(f"together >= {needed}")
     likely = (met.groupBy("u", "node", "n", "m").agg(F.count("*").alias("together"))
               .where("4 * least(n, m) >= 3 * greatest(n, m)").where(enough)
               .groupBy(F.col("node").alias("v")).agg(F.max_by("u", F.struct("together", -F.col("u"))).alias("u")))
     links = cut_lineage(similar_pairs(docs, likely))
     groups = cut_lineage(connected_components(links))
 
-    # Second comparison: whatever meets in a list and is not connected yet.
-    placed = (shared.join(groups, "node", "left")
-              .select("token", "node", "n", F.coalesce("component", "node").alias("group")))
+    # Second comparison: whatever meets in a list and is not connected yet.  A set that is in
+    # fewer lists than it would have to share with the other is not paired with it at all.
+    placed = (sized.join(groups, "node", "left")
+              .select("token", "node", "n", "lists", F.coalesce("component", "node").alias("group")))
     placed = cut_lineage(placed)
     by_group = placed.groupBy("token", "group").agg(F.count("*").alias("size"))
     largest = by_group.groupBy("token").agg(F.max_by("group", F.struct("size", "group")).alias("largest"),
                                             F.count("*").alias("groups")).where("groups > 1")
     mixed = placed.join(largest, "token")
     outside = mixed.where("group <> largest").select(
-        "token", F.col("node").alias("u"), F.col("n").alias("m"), F.col("group").alias("other"))
+        "token", F.col("node").alias("u"), F.col("n").alias("m"), F.col("lists").alias("all"), F.col("group").alias("other"))
     pairs = (outside.join(mixed, "token")
              .where("group <> other and (group = largest or u < node) and 4 * least(n, m) >= 3 * greatest(n, m)")
+             .where(F.expr(f"least(lists, `all`) >= {needed}"))
              .groupBy(F.least("u", "node").alias("u"), F.greatest("u", "node").alias("v"),
                       F.least("n", "m").alias("n"), F.greatest("n", "m").alias("m"))
              .agg(F.count("*").alias("together")).where(enough).select("u", "v").distinct())
