@@ -195,8 +195,19 @@ def _check_position_list(positions) -> list[int]:
 
 
 def compare_positions(df: DataFrame, positions: Sequence[int]) -> DataFrame:
-    """Mean metrics of the listed positions, each relative to the lowest one present."""
-    wanted = _check_position_list(positions)
+    """Mean metrics of at least two listed positions, each relative to the lowest one present."""
+    return relative_means(df, _check_position_list(positions))
+
+
+def first_positions(top_n: int) -> list[int]:
+    """Positions 1..top_n; an error below 1, as an empty list would mean all positions."""
+    if top_n < 1:
+        raise ValueError("the number of positions must be at least 1")
+    return list(range(1, int(top_n) + 1))
+
+
+def relative_means(df: DataFrame, wanted: Sequence[int]) -> DataFrame:
+    """Mean metrics of the wanted positions (one or more), each relative to the lowest one present."""
     means = position_means(select_positions(df, wanted))
     base_w = Window.partitionBy(F.lit(0)).orderBy("order").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)

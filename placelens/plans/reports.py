@@ -28,10 +28,10 @@ SUMMARY_REPORT = "click_map_summary"
 
 def position_reports(click_map: DataFrame, top_n: int = 3) -> dict[str, DataFrame]:
     """Statistics and comparison for positions 1..top_n, best position and 1-to-2 drop."""
-    wanted = list(range(1, top_n + 1))
+    wanted = positions.first_positions(top_n)
     return {
         STATS_REPORT: positions.position_stats(click_map, wanted),
-        COMPARISON_REPORT: positions.compare_positions(click_map, wanted),
+        COMPARISON_REPORT: positions.relative_means(click_map, wanted),
         BEST_REPORT: positions.top_positions(click_map, "total_clicks", 1),
         DROP_REPORT: positions.position_drop(click_map),
     }
@@ -83,20 +83,22 @@ def save_click_map(spark: SparkSession, click_map: DataFrame, out_dir: str, with
     return saved
 
 
-def build_click_map_job(spark, folder):
-    """Build the click map with default parameters, save it with its summary, return the saved rows."""
-    return save_click_map(spark, q.build_click_map(spark, folder), new_run_dir(spark, "build_click_map"))
+def build_click_map_job(spark, folder, as_of=None, days=DEFAULT_DAYS, title_filter=""):
+    """Build the click map of the selected campaigns, save it with its summary, return the saved rows."""
+    return save_click_map(spark, q.build_click_map(spark, folder, as_of, days, title_filter),
+                          new_run_dir(spark, "build_click_map"))
 
 
-def title_click_map_job(spark, folder, title_filter=q.STANDALONE_TITLE):
-    """Build the click map of one title text over the default look-back and save it."""
-    return save_click_map(spark, q.title_click_map(spark, folder, title_filter),
+def title_click_map_job(spark, folder, title_filter=q.STANDALONE_TITLE, as_of=None, days=DEFAULT_DAYS):
+    """Build the click map of one title text over a look-back and save it."""
+    return save_click_map(spark, q.title_click_map(spark, folder, title_filter, as_of, days),
                           new_run_dir(spark, "title_click_map"), with_summary=False)
 
 
-def write_click_map_job(spark, folder):
-    """Build the click map with default parameters, save it, return it read back."""
-    return write_click_map(spark, q.build_click_map(spark, folder), f"{new_run_dir(spark, 'click_map')}/click_map")
+def write_click_map_job(spark, folder, as_of=None, days=DEFAULT_DAYS, title_filter=""):
+    """Build the click map of the selected campaigns, save it, return it read back."""
+    return write_click_map(spark, q.build_click_map(spark, folder, as_of, days, title_filter),
+                           f"{new_run_dir(spark, 'click_map')}/click_map")
 
 
 def write_reports_job(spark, folder, top_n=3):
@@ -119,10 +121,10 @@ def rerun_reports_job(spark, folder, top_n=3):
     return analyze(spark, source, new_run_dir(spark, "reports"), top_n)[STATS_REPORT]
 
 
-def build_and_analyze_job(spark, folder, top_n=3):
+def build_and_analyze_job(spark, folder, top_n=3, as_of=None, days=DEFAULT_DAYS, title_filter=""):
     """Full run over the landed tables; returns the comparison report of the saved click map."""
     return build_and_analyze(spark, q.landed_tables(spark, folder), new_run_dir(spark, "full_run"),
-                             top_n=top_n)[COMPARISON_REPORT]
+                             as_of, days, title_filter, top_n)[COMPARISON_REPORT]
 
 
 def validate_click_pages(spark, folder):

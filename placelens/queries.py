@@ -172,7 +172,7 @@ def recent_title_position_stats(spark, folder, as_of=None, days=camp_ops.DEFAULT
                                 title_filter=STANDALONE_TITLE, top_n=3):
     """Per-position statistics for positions 1..N of a freshly built, title-filtered click map."""
     cm = _build(landed_tables(spark, folder), as_of, days, title_filter)
-    return positions.position_stats(cm, list(range(1, top_n + 1)))
+    return positions.position_stats(cm, positions.first_positions(top_n))
 
 
 def validate_click_pages(spark, folder):
@@ -261,12 +261,12 @@ def position_efficiency(spark, folder):
 
 def compare_positions(spark, folder, wanted=None):
     """Means of listed positions relative to the lowest one present."""
-    return positions.compare_positions(saved_click_map(spark, folder), wanted or REPORT_POSITIONS)
+    return positions.compare_positions(saved_click_map(spark, folder), REPORT_POSITIONS if wanted is None else wanted)
 
 
 def segment_position_comparison(spark, folder, wanted=None):
     """Position comparison of mean total clicks within each segment."""
-    return positions.segment_position_comparison(saved_click_map(spark, folder), wanted or REPORT_POSITIONS)
+    return positions.segment_position_comparison(saved_click_map(spark, folder), REPORT_POSITIONS if wanted is None else wanted)
 
 
 def position_click_share(spark, folder):

@@ -52,7 +52,7 @@ def shared_dir(spark: SparkSession) -> str:
         # A context whose reliable checkpoint folder was set in code.
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = current.get() if current.isDefined() else None
-    if not path and spark.sparkContext.master.startswith("local"):
+    if not path and spark.sparkContext.master.partition("[")[0] == "local":
         # In local mode this machine is the whole cluster, so a folder of its
         # own is shared by every executor thread.
         path = tempfile.mkdtemp(prefix="placelens-shared-")
