@@ -18,7 +18,9 @@ Groups of thousands of near copies are not expanded into all their pairs.
 First each set is compared with the most central set of its size in its lists;
 after that only pairs that are not yet connected are enumerated, outsiders
 against the rest of their list, so that no link between different groups is
-lost.
+lost.  An entry knows about where in its set's order it stands: the first
+shingles that two similar sets share stand early in both, so members of a list
+who meet late in theirs are not paired.
 """
 
 from __future__ import annotations
@@ -42,13 +44,14 @@ LEAST_REPEATS = 4            # counts below this within one such run are not sen
 SCANNED_PER_ROW = 10         # list entries scanned at the cost of one shuffled row
 SIZE_STEP = 1.3              # sets whose sizes differ by less are compared first
 MEMBERS_PER_SLOT = 500       # texts compared with one copy of their partner
+PARTS = 256                  # an entry's place is kept as one of so many parts of its set's entries
 
 STATS = pa.schema([("doc_id", pa.int64()), ("signature", pa.binary()), ("n", pa.int64()),
                    ("token", pa.int64()), ("repeats", pa.int64())])
-ENTRIES = pa.schema([("token", pa.int64()), ("doc_id", pa.int64()), ("n", pa.int32())])
+ENTRIES = pa.schema([("token", pa.int64()), ("doc_id", pa.int64()), ("spot", pa.int64())])
 LINKS = pa.schema([("u", pa.int64()), ("v", pa.int64())])
 DDL = {STATS: "doc_id long, signature binary, n long, token long, repeats long",
-       ENTRIES: "token long, doc_id long, n int", LINKS: "u long, v long"}
+       ENTRIES: "token long, doc_id long, spot long", LINKS: "u long, v long"}
 
 
 def _signature(tokens: np.ndarray) -> bytes:
@@ -101,11 +104,13 @@ def _entries(frequent: np.ndarray, boundary: int):
     """Make the function that turns texts into list entries and subset signatures.
 
     ``frequent`` is sorted by shingle, with ranks (rarest first) in its second row.
+    An entry's spot is the size of its set times PARTS, plus the part in which
+    it stands (0 for subsets), in one number to keep the rows small.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ranks = frequent
         seen: set[bytes] = set()
-        out: list[tuple[np.ndarray, int, int]] = []
+        out: list[tuple[np.ndarray, int, np.ndarray]] = []
         rows = 0
 
         def flush():
@@ -113,7 +118,7 @@ def _entries(frequent: np.ndarray, boundary: int):
             yield pa.record_batch([
                 pa.array(np.concatenate([t for t, _, _ in out]).view(np.int64)),
                 pa.array(np.repeat(np.array([d for _, d, _ in out], np.int64), sizes)),
-                pa.array(np.repeat(np.array([n for _, _, n in out], np.int32), sizes))], schema=ENTRIES)
+                pa.array(np.concatenate([s for _, _, s in out]))], schema=ENTRIES)
 
         for doc_id, tokens in _sets(batches):
             n = len(tokens)
@@ -129,11 +134,11 @@ def _entries(frequent: np.ndarray, boundary: int):
                 tokens = tokens[np.argsort(rank, kind="stable")]
             first = n - least_overlap(n) + 1
             if n >= least_overlap(boundary):
-                out.append((tokens[:first], doc_id, n))
+                out.append((tokens[:first], doc_id, n * PARTS + np.arange(first) * PARTS // first))
                 rows += first
             if n < boundary:
                 i, j = np.triu_indices(min(n, first + 1), 1)
-                out.append((mix(tokens[i] * np.uint64(3) + mix(tokens[j])), doc_id, n))
+                out.append((mix(tokens[i] * np.uint64(3) + mix(tokens[j])), doc_id, np.full(len(i), n * PARTS)))
                 rows += len(i)
             if rows >= 1 << 16:
                 yield from flush()
@@ -207,6 +212,21 @@ def _must_share() -> str:
     return f"greatest(1, least({reach.format('n')}, {reach.format('m')}))"
 
 
+def _early(n: str, part: str, together: str) -> str:
+    """SQL: an entry may be among the first ``together`` that its set shares with a similar one.
+
+    Of the shared shingles, all but the first few follow it, so its place is at
+    most n - overlap + together - 1; the start of its part is no later.
+    """
+    return (f"ceil({part} * (floor({n} / 4) + 1) / {PARTS}) "
+            f"<= {n} - ceil(3 * (n + m) / 7) + {together} - 1")
+
+
+def _sized(entries: DataFrame) -> DataFrame:
+    """Entries with the size n of their set."""
+    return entries.withColumn("n", F.expr(f"spot div {PARTS}"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): the group of near copies that each text belongs to.
 
@@ -238,8 +258,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ends = "over (partition by token)"
     shared = (entries.select("*", F.expr(f"min(doc_id) {ends} < max(doc_id) {ends}").alias("met"))
               .where("met").drop("met"))
-    shared = shared.join(members.select("doc_id", "node").distinct(), "doc_id").select("token", "node", "n").distinct()
-    shared = cut_lineage(shared)
+    shared = shared.join(members.select("doc_id", "node").distinct(), "doc_id").select("token", "node", "spot").distinct()
+    shared = _sized(cut_lineage(shared))
 
     # First comparison: each set with the most central set of about its size in its lists, if
     # they meet often enough.  Central is who shares most of what it is listed with: the text
@@ -247,7 +267,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # than to each other.
     central = shared.groupBy("node").agg(F.count("*").alias("lists"), F.max(F.floor(F.log("n") / np.log(SIZE_STEP))).alias("sizes"),
                                          (F.count("*") / F.max(F.floor(F.col("n") / 4) + 1)).alias("share"))
-    sized = cut_lineage(shared.join(central, "node"))
+    sized = _sized(cut_lineage(shared.drop("n").join(central, "node")))
     heads = sized.groupBy("token", "sizes").agg(
         F.max(F.struct("share", -F.col("node"), "node", F.col("n").alias("m"))).alias("head"))
     met = (sized.join(heads, ["token", "sizes"]).select("node", "n", F.col("head.node").alias("u"),
@@ -261,22 +281,26 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = cut_lineage(connected_components(links))
 
     # Second comparison: whatever meets in a list and is not connected yet.  A set that is in
-    # fewer lists than it would have to share with the other is not paired with it at all.
+    # fewer lists than it would have to share with the other is not paired with it at all.  Of
+    # the lists that two sets must share, the first eighth is enough to find the pair.
+    some = f"ceil({needed} / 8)"
     placed = (sized.join(groups, "node", "left")
-              .select("token", "node", "n", "lists", F.coalesce("component", "node").alias("group")))
-    placed = cut_lineage(placed)
+              .select("token", "node", "spot", "lists", F.coalesce("component", "node").alias("group")))
+    placed = _sized(cut_lineage(placed)).withColumn("part", F.col("spot") % PARTS)
     by_group = placed.groupBy("token", "group").agg(F.count("*").alias("size"))
     largest = by_group.groupBy("token").agg(F.max_by("group", F.struct("size", "group")).alias("largest"),
                                             F.count("*").alias("groups")).where("groups > 1")
     mixed = placed.join(largest, "token")
     outside = mixed.where("group <> largest").select(
-        "token", F.col("node").alias("u"), F.col("n").alias("m"), F.col("lists").alias("all"), F.col("group").alias("other"))
+        "token", F.col("node").alias("u"), F.col("n").alias("m"), F.col("lists").alias("all"), F.col("group").alias("other"),
+        F.col("part").alias("at"))
     pairs = (outside.join(mixed, "token")
              .where("group <> other and (group = largest or u < node) and 4 * least(n, m) >= 3 * greatest(n, m)")
              .where(F.expr(f"least(lists, `all`) >= {needed}"))
+             .where(F.expr(f"{_early('n', 'part', some)} and {_early('m', 'at', some)}"))
              .groupBy(F.least("u", "node").alias("u"), F.greatest("u", "node").alias("v"),
                       F.least("n", "m").alias("n"), F.greatest("n", "m").alias("m"))
-             .agg(F.count("*").alias("together")).where(enough).select("u", "v").distinct())
+             .agg(F.count("*").alias("together")).where(F.expr(f"together >= {some}")).select("u", "v").distinct())
     more = similar_pairs(docs, cut_lineage(pairs))
     groups = connected_components(links.unionByName(more))
     return members.join(groups, "node", "left").select(
