@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from placelens.functions.numeric import safe_ratio
 from placelens.functions.urls import link_host
 from placelens.schemas import METRICS
+from placelens.session import cut_lineage
 
 FUNNEL_STEPS = ["impressions", "views", "clicks", "unique_clicks", "conversions"]
 PROFILE_METRICS = ["click_percentage", "unique_click_percentage", "impression_rate", "engagement_score"]
-MAX_PIVOT_SEGMENTS = 10_000
+PIVOT_BUCKETS = 32
+MEDIAN_SALTS = 8
+MEDIAN_SKETCHED = 16         # one value in so many helps to place the cuts
+MEDIAN_CUTS = (0.25, 0.45, 0.49, 0.51, 0.55, 0.75)   # ranks that part a position's values
 
 
 def _positioned(df: DataFrame) -> DataFrame:
@@ -46,34 +50,47 @@ def select_positions(df: DataFrame, positions: Sequence[int] | None = None) -> D
 def exact_medians(df: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Exact median of each metric per ``keys`` (the two middle values averaged), NULLs skipped.
 
-    The metrics are stacked into (metric, value) pairs and counted per
-    (keys, metric, value) with map-side partial aggregation, so a key holding
-    a large share of the rows is reduced to its distinct values before any
-    shuffle.  A running count over the distinct values of each (key, metric)
-    (a window that sorts and can spill, unlike an in-memory value map) then
-    finds the values at the two middle ranks.  Returns keys plus one
-    ``<metric>_median`` column per metric.
+    The metrics are stacked into (metric, value) pairs.  Sketches of some of
+    the values, built per salt and then merged, cut each (key, metric) into
+    value ranges that are narrow around the median.  Exact counts of all
+    values per range tell which one or two ranges hold the middle ranks, and
+    only their values are sorted, so a key that holds most rows never has all
+    its values in one task.  The sketches decide how narrow the ranges are, not
+    the result; as they differ from run to run, the cuts are written once, when
+    this function is called.  Rows with a NULL key are left out.  Returns keys plus one ``<metric>_median`` column per metric.
     """
+    group = [*keys, "m"]
     stacked = F.explode(F.array(*[F.struct(F.lit(i).alias("m"), F.col(m).cast("double").alias("v"))
                                   for i, m in enumerate(metrics)]))
-    counts = (df.select(*keys, stacked.alias("p")).where(F.col("p.v").isNotNull())
-              .groupBy(*keys, F.col("p.m").alias("m"), F.col("p.v").alias("v"))
-              .agg(F.count(F.lit(1)).alias("c")))
-    group = Window.partitionBy(*keys, "m")
-    running = counts.select(
-        *keys, "m", "v", "c",
-        F.sum("c").over(group.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
-        F.sum("c").over(group).alias("n"))
+    values = (df.select(*keys, stacked.alias("p")).where(F.col("p.v").isNotNull())
+              .select(*keys, "p.m", "p.v", F.pmod(F.xxhash64("p.v"), F.lit(MEDIAN_SALTS)).alias("salt")))
+    sketches = (values.where(F.pmod(F.hash("v"), F.lit(MEDIAN_SKETCHED)) == 0).groupBy(*group, "salt").agg(F.kll_sketch_agg_double("v", 1_000).alias("sketch"))
+                .groupBy(*group).agg(F.kll_merge_agg_double("sketch", 1_000).alias("sketch")))
+    cuts = sketches.select(
+        *group, F.kll_sketch_get_quantile_double("sketch", F.array(*map(F.lit, MEDIAN_CUTS))).alias("cuts"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(MEDIAN_SALTS - 1).cast("bigint"))).alias("salt"))
+    cuts = cut_lineage(cuts)
+    counts = values.groupBy(*group, "salt", "v").agg(F.count(F.lit(1)).alias("c"))
+    ranged = counts.join(cuts, [*group, "salt"], "left").select(
+        *group, "v", "c",
+        F.when(F.col("cuts").isNull(), 0).otherwise(F.size(F.filter("cuts", lambda cut: cut < F.col("v")))).alias("part"))
+
+    whole = Window.partitionBy(*group)
+    ranges = ranged.groupBy(*group, "part").agg(F.sum("c").alias("size")).select(
+        *group, "part", "size", F.sum("size").over(whole).alias("n"),
+        (F.sum("size").over(whole.orderBy("part")) - F.col("size")).alias("before"))
     lo, hi = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
-    first_rank, last_rank = F.col("upto") - F.col("c"), F.col("upto") - 1
+    middle = ranges.where((F.col("before") <= hi) & (F.col("before") + F.col("size") > lo)).drop("size")
+    running = ranged.join(middle, [*group, "part"]).select(
+        *group, "v", "c", "n",
+        (F.col("before") + F.sum("c").over(Window.partitionBy(*group, "part").orderBy("v"))).alias("upto"))
 
     def at(rank):
-        return F.min(F.when((first_rank <= rank) & (rank <= last_rank), F.col("v")))
+        return F.min(F.when((F.col("upto") - F.col("c") <= rank) & (rank < F.col("upto")), F.col("v")))
 
-    middle = (running.where((first_rank <= hi) & (last_rank >= lo))
-              .groupBy(*keys, "m").agg(((at(lo) + at(hi)) / 2).alias("median")))
-    return middle.groupBy(*keys).agg(*[F.max(F.when(F.col("m") == i, F.col("median"))).alias(f"{m}_median")
-                                       for i, m in enumerate(metrics)])
+    medians = running.groupBy(*group).agg(((at(lo) + at(hi)) / 2).alias("median"))
+    return medians.groupBy(*keys).agg(*[F.max(F.when(F.col("m") == i, F.col("median"))).alias(f"{m}_median")
+                                        for i, m in enumerate(metrics)])
 
 
 def position_stats(df: DataFrame, positions: Sequence[int] | None = None,
@@ -123,21 +140,19 @@ def segment_pivot(df: DataFrame, segment_col: str = "segment", metric: str = "to
     """Position by segment matrix of a metric's mean in long form, empty cells as 0.
 
     Positions and segments are those with at least one non-NULL value.  The
-    grid is every such position paired with the distinct segment list, an
-    array of at most ``MAX_PIVOT_SEGMENTS`` values (checked first, as Spark's
-    own pivot caps its value list); cells are one grouped aggregate.
+    grid pairs every such position with every segment: the segments are dealt
+    into buckets and each position joins every bucket, so no task or row holds
+    the whole list.  Cells are one grouped aggregate.
     """
     _require(df, "order", segment_col, metric)
     valued = (_positioned(df).where(F.col(segment_col).isNotNull() & F.col(metric).isNotNull())
               .select("order", F.col(segment_col).alias("segment"), F.col(metric).alias("value")))
     cells = valued.groupBy("order", "segment").agg(F.avg("value").alias("mean"))
-    distinct_segments = valued.select("segment").distinct()
-    if distinct_segments.limit(MAX_PIVOT_SEGMENTS + 1).count() > MAX_PIVOT_SEGMENTS:
-        raise ValueError(f"more than {MAX_PIVOT_SEGMENTS} segments in {segment_col!r}; "
-                         "a position-by-segment matrix that wide is not a report")
-    segments = distinct_segments.select(F.array_sort(F.collect_list("segment"))).scalar()
-    grid = (valued.select("order").distinct()
-            .withColumn("segment", F.explode(segments)))
+    segments = cells.select("segment").distinct().withColumn(
+        "bucket", F.pmod(F.xxhash64("segment"), F.lit(PIVOT_BUCKETS)).cast("int"))
+    grid = (cells.select("order").distinct()
+            .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(PIVOT_BUCKETS - 1))))
+            .join(segments, "bucket"))
     return (grid.join(cells, ["order", "segment"], "left")
             .select("order", "segment", F.coalesce("mean", F.lit(0.0)).alias("mean")))
 
