@@ -4,7 +4,9 @@ Each page becomes a sequence of scores: its words are positive, its tags
 negative, and words inside a container that holds no articles on other pages
 are negative too.  One linear scan finds the region with the highest sum.  The
 weights of tags and containers come from the pages that label their article
-themselves (``<article>`` or ``<main>``), counted over the whole table.
+themselves (``<article>`` or ``<main>``), counted over the whole table.  What
+is wrapped around the article or around nearly the whole page says nothing
+about its words.
 """
 
 from __future__ import annotations
@@ -42,19 +44,24 @@ BOILERPLATE_NAMES = re.compile(
     r"(?:^|[-_ ])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|nav\w*|"
     r"newsletter|notice|notification|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|"
     r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[-_ ])", re.I)
+# Elements that may be wrapped around a whole page, whatever their names.
+WRAPPERS = {"div", "fieldset", "form", "section"}
 KEPT_WEIGHTS = 5000   # most frequent tags and containers whose weights travel to the tasks
 
 
+Path = tuple[tuple[str, int], ...]    # open containers, outermost first: key and number on the page
+
+
 def _container(name: str, attributes: str) -> str:
     """A container's key: its element with its class, id and role names, digits apart."""
     names = " ".join(sorted(x.lower() for m in NAMES.findall(attributes) for x in "".join(m).split()))
     return re.sub(r"\d+", "0", f"{name}.{names}" if names else name)[:200]
 
 
-def events(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
+def events(page: str) -> Iterator[tuple[str, str, Path]]:
     """The page in order: ("text", text, open containers) and ("tag", name, open containers)."""
-    open_now: list[tuple[str, str]] = []
-    path: tuple[str, ...] = ()
+    open_now: list[tuple[str, str, int]] = []
+    path: Path = ()
     at = 0
     for m in TOKEN.finditer(page):
         if m.start() > at:
@@ -65,30 +72,35 @@ def events(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
         name = m[3].lower()
         if name in CONTAINERS:
             if not m[2]:
-                open_now.append((name, _container(name, m[4])))
-            elif any(n == name for n, _ in open_now):
+                open_now.append((name, _container(name, m[4]), m.start()))
+            elif any(n == name for n, _, _ in open_now):
                 while open_now.pop()[0] != name:
                     pass
-            path = tuple(key for _, key in open_now)
+            path = tuple((key, number) for _, key, number in open_now)
         yield "tag", m[2] + name, path
     if at < len(page):
         yield "text", page[at:], path
 
 
+def _label(path: Path) -> int:
+    """Place of the innermost article or main in a path, or -1."""
+    return max((k for k, (key, _) in enumerate(path) if key.partition(".")[0] in LABELS), default=-1)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, inside, outside): words by container and tags by name, in and out of labelled articles."""
     for batch in batches:
         totals: dict[str, list[int]] = defaultdict(lambda: [0, 0])
         for page in batch.column("html").to_pylist():
             seen = list(events(page or ""))
-            if not any(key.partition(".")[0] in LABELS for _, _, path in seen for key in path):
+            if all(_label(path) < 0 for _, _, path in seen):
                 continue
             for kind, value, path in seen:
-                inside = any(key.partition(".")[0] in LABELS for key in path)
+                inside = _label(path) >= 0
                 if kind == "tag":
                     totals[f"<{value}>"][not inside] += 1
                 else:
-                    for key in set(path):
+                    for key in {key for key, _ in path}:
                         totals[key][not inside] += len(value.split())
         yield pa.record_batch([pa.array(list(totals), pa.string()), *(
             pa.array([v[k] for v in totals.values()], pa.int64()) for k in (0, 1))], ["key", "inside", "outside"])
@@ -105,12 +117,15 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
     return {r["key"]: max(-1.0, min(1.0, math.log((r["inside"] + 1) / (r["outside"] + 1)))) for r in counts}
 
 
-def word_weight(path: tuple[str, ...], weights: dict[str, float]) -> float:
-    """1 for a word, unless a container around it speaks against it."""
-    value = 1.0
-    for key in path:
+def word_weight(path: Path, weights: dict[str, float], frame: dict[int, str]) -> float:
+    """1 for a word, unless a container around it speaks against it.
+
+    Containers of the page's frame don't, nor do others like them around an article.
+    """
+    value, label = 1.0, _label(path)
+    for k, (key, number) in enumerate(path):
         name, _, names = key.partition(".")
-        if name in LABELS:
+        if name in LABELS or number in frame or k < label and key in frame.values():
             continue
         if name in BOILERPLATE or names and name != "body" and BOILERPLATE_NAMES.search(names):
             return -1.0
@@ -119,19 +134,51 @@ def word_weight(path: tuple[str, ...], weights: dict[str, float]) -> float:
     return value if value < 0 else 1.0
 
 
+def page_frame(words: dict[Path, int], weights: dict[str, float]) -> dict[int, str]:
+    """The containers (number: key) wrapped around the page's main part, from its words by path.
+
+    These are the ones around the longest article or main.  Without any, they are
+    those that hold most of the page's words and leave few good ones outside.
+    """
+    articles: dict[Path, int] = defaultdict(int)
+    held: dict[tuple[str, int], int] = defaultdict(int)
+    for path, count in words.items():
+        label = _label(path)
+        if label >= 0 and word_weight(path[label + 1:], weights, {}) > 0:
+            articles[path[:label + 1]] += count
+        for container in path:
+            held[container] += count
+    if articles:
+        return {number: key for key, number in max(articles, key=articles.get)[:-1]}
+    frame: dict[int, str] = {}
+    half = sum(words.values()) / 2
+    for (key, number), count in sorted(held.items(), key=lambda x: x[0][1]):
+        if count > half and key.partition(".")[0] in WRAPPERS:
+            good = sum(n for path, n in words.items() if word_weight(path, weights, frame) > 0)
+            if count > 4 * good:
+                frame[number] = key
+    return frame
+
+
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The text of the best region, one line per block; words that speak against it are left out."""
     blocks: list[list[str]] = [[]]
     scores: list[float] = [0.0]
-    known: dict[tuple[str, ...], float] = {}
-    for kind, value, path in events(page):
+    seen = list(events(page))
+    words: dict[Path, int] = defaultdict(int)
+    for kind, value, path in seen:
+        if kind == "text" and not value.isspace():
+            words[path] += len(value.split())
+    frame = page_frame(words, weights)
+    known: dict[Path, float] = {}
+    for kind, value, path in seen:
         if kind == "text":
             weight = known.get(path)
             if weight is None:
-                weight = known[path] = word_weight(path, weights)
+                weight = known[path] = word_weight(path, weights, frame)
             if weight > 0:
                 blocks[-1].append(value)
-            elif any(key.partition(".")[0] in LABELS for key in path):
+            elif _label(path) >= 0:
                 continue    # an insertion into the article is left out but doesn't end it
             scores[-1] += weight * len(value.split())
             continue

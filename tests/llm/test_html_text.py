@@ -26,6 +26,26 @@ def test_hand_written_pages(spark):
     assert [r["text"] for r in got] == [t for _, t in CASES]
 
 
+def test_wrappers_around_the_page_change_nothing(spark):
+    # Pages made up for the test.
+    labelled = ("<nav>Home News</nav><article><header>By the editors</header><p>The whole story of the day.</p>"
+                "<form>Your name</form></article><section class=comments><article>I liked it</article></section>")
+    plain = ("<div class=menu>Home News</div><div class=story><p>The whole story of the day.</p><p>It ends here.</p></div>"
+             "<div class=comments>" + "I liked it a lot. " * 5 + "</div>")
+    wrappers = ["{}", "<form id=aspnetForm>{}</form>", "<div class='site has-sidebar'>{}</div><footer>f</footer>",
+                "<form><div class='page has-sidebar'>{}</div></form>"]
+    expected = {labelled: "The whole story of the day.", plain: "The whole story of the day.\nIt ends here."}
+    rows = [(w.format(page), text) for page, text in expected.items() for w in wrappers]
+    rows += [("<main><div class='has-sidebar'><article>One two three</article></div></main>", "One two three"),
+             ("<div class=widget><article>The first of two posts</article></div>"
+              "<div class=widget><article>And the second post of the day</article></div>",
+              "The first of two posts\nAnd the second post of the day")]
+    pages = spark.createDataFrame(rows, "html string, expected string")
+    for weights in ({}, html_text.learn_weights(pages)):
+        for row in html_text.extract_text(pages, weights).collect():
+            assert row["text"] == row["expected"], row["html"]
+
+
 def test_articles_of_the_pages_table(spark, sf001):
     pages = {r["page_id"]: r["html"] for r in tables.load(spark, sf001, "pages").collect()}
     got = html_text.page_texts(spark, sf001).collect()
