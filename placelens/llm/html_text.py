@@ -14,8 +14,9 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 
 from placelens import tables
 from placelens.llm.words import by_bytes
+from placelens.session import cut_lineage
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -46,7 +48,16 @@ BOILERPLATE_NAMES = re.compile(
     r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[-_ ])", re.I)
 # Elements that may be wrapped around a whole page, whatever their names.
 WRAPPERS = {"div", "fieldset", "form", "section"}
-KEPT_WEIGHTS = 5000   # most frequent tags and containers whose weights travel to the tasks
+FREQUENT = 5000   # tags and containers whose weights travel to every task; pages with others are joined to theirs
+
+RARE = "_rare_keys"
+
+
+class Weights(NamedTuple):
+    """Weights of tags and containers: the frequent ones at hand, the others as a table (key, weight)."""
+
+    frequent: dict[str, float]
+    others: DataFrame | None = None    # None if there are no others
 
 
 Path = tuple[tuple[str, int], ...]    # open containers, outermost first: key and number on the page
@@ -106,15 +117,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([v[k] for v in totals.values()], pa.int64()) for k in (0, 1))], ["key", "inside", "outside"])
 
 
-def learn_weights(pages: DataFrame) -> dict[str, float]:
+def learn_weights(pages: DataFrame) -> Weights:
     """Log-odds, from -1 to 1, that a container's words or a tag lie in a labelled article.
 
-    Counted over all pages; the KEPT_WEIGHTS most frequent keys are kept.
+    Counted over all pages, and kept for every tag and container.
     """
-    counts = (pages.select("html").mapInArrow(_count, "key string, inside long, outside long")
-              .groupBy("key").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-              .orderBy(F.desc(F.col("inside") + F.col("outside")), "key").limit(KEPT_WEIGHTS).collect())
-    return {r["key"]: max(-1.0, min(1.0, math.log((r["inside"] + 1) / (r["outside"] + 1)))) for r in counts}
+    inside, outside = F.sum("inside"), F.sum("outside")
+    odds = F.log((inside + 1) / (outside + 1))
+    found = cut_lineage(pages.select("html").mapInArrow(_count, "key string, inside long, outside long").groupBy("key")
+                        .agg(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), odds)).alias("weight"),
+                             (inside + outside).alias("total")))
+    top = found.orderBy(F.desc("total"), "key").limit(FREQUENT + 1).collect()
+    frequent = {r["key"]: r["weight"] for r in top[:FREQUENT]}
+    if len(top) <= FREQUENT:
+        return Weights(frequent)
+    last = top[FREQUENT]
+    others = found.where((F.col("total") < last["total"]) | (F.col("total") == last["total"]) & (F.col("key") >= last["key"]))
+    return Weights(frequent, others.select("key", "weight"))
 
 
 def word_weight(path: Path, weights: dict[str, float], frame: dict[int, str]) -> float:
@@ -201,19 +220,57 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def extract_text(pages: DataFrame, weights: dict[str, float], column: str = "text") -> DataFrame:
+def _keys(page: str) -> set[str]:
+    """The keys of a page's tags and containers."""
+    seen = list(events(page))
+    return {f"<{value}>" for kind, value, _ in seen if kind == "tag"} | {key for _, _, path in seen for key, _ in path}
+
+
+def extract_text(pages: DataFrame, weights: Weights, column: str = "text") -> DataFrame:
     """``pages`` with the main text of their html in a new column (empty if there is none).
 
     Null html is an empty page.  A column of that name is replaced, all others stay.
+    Only pages with infrequent tags or containers are shuffled, to meet the weights of these.
     """
     pages = pages.drop(column)
+    frequent, others = weights
+    others_exist = others is not None
+    schema = T.StructType([*pages.schema, T.StructField(column, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_bytes(batch, "html"):
-                texts = [main_text(page or "", weights) for page in part.column("html").to_pylist()]
+                html_pages = [page or "" for page in part.column("html").to_pylist()]
+                if others_exist:
+                    known = [_keys(page) <= frequent.keys() for page in html_pages]
+                    part = part.filter(pa.array(known, pa.bool_()))
+                    html_pages = [page for page, k in zip(html_pages, known) if k]
+                texts = [main_text(page, frequent) for page in html_pages]
                 yield part.append_column(column, pa.array(texts, pa.string()))
-    return pages.mapInArrow(run, T.StructType([*pages.schema, T.StructField(column, T.StringType())]))
+
+    def find_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_bytes(batch, "html"):
+                rare = [sorted(_keys(page or "") - frequent.keys()) for page in part.column("html").to_pylist()]
+                part = part.append_column(RARE, pa.array(rare, pa.list_(pa.string())))
+                yield part.filter(pa.array([bool(r) for r in rare], pa.bool_()))
+
+    def run_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_bytes(batch, "html"):
+                texts = [main_text(page or "", ChainMap({x["key"]: x["weight"] for x in own or ()}, frequent))
+                         for page, own in zip(part.column("html").to_pylist(), part.column(RARE).to_pylist())]
+                yield part.drop_columns([RARE]).append_column(column, pa.array(texts, pa.string()))
+
+    texts = pages.mapInArrow(run, schema)
+    if not others_exist:
+        return texts
+    rare = pages.mapInArrow(find_rare, T.StructType([*pages.schema, T.StructField(RARE, T.ArrayType(T.StringType()))]))
+    # Pages of one layout share their set of keys, so each set meets the weights once.
+    sets = (rare.select(RARE).distinct().select(RARE, F.explode(RARE).alias("key")).join(others, "key")
+            .groupBy(RARE).agg(F.collect_list(F.struct("key", "weight")).alias("_own")))
+    joined = rare.join(sets, RARE, "left").select(*pages.columns, F.col("_own").alias(RARE))
+    return texts.unionByName(joined.mapInArrow(run_rare, schema))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

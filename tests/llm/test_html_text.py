@@ -1,6 +1,7 @@
 """Main text of pages: hand-written pages, and every article of the pages table."""
 
 import html
+import itertools
 import re
 
 from placelens import tables
@@ -41,11 +42,26 @@ def test_wrappers_around_the_page_change_nothing(spark):
               "<div class=widget><article>And the second post of the day</article></div>",
               "The first of two posts\nAnd the second post of the day")]
     pages = spark.createDataFrame(rows, "html string, expected string")
-    for weights in ({}, html_text.learn_weights(pages)):
+    for weights in (html_text.Weights({}), html_text.learn_weights(pages)):
         for row in html_text.extract_text(pages, weights).collect():
             assert row["text"] == row["expected"], row["html"]
 
 
+def test_rare_containers_keep_their_weights(spark):
+    # Pages made up for the test: one with more kinds of container than travel to every task, and two of a small site.
+    names = ["".join(x) for x in itertools.product("bcdfghjklmnpqrstvwxz", repeat=3)]
+    assert len(names) > html_text.FREQUENT
+    many = "<article>" + "".join(f"<div class={n}>some words of the text {n}</div>" for n in names) + "</article>"
+    small = "<article><p>A short note</p></article><div class=rarebox>Buy now</div>"
+    story = "<div class=story>The story of the day is told here</div><div class=rarebox>Buy now</div>"
+    pages = spark.createDataFrame([(1, many), (2, small), (3, story), (3, story), (4, "<p>plain"), (5, None)],
+                                  "page_id long, html string")
+    got = html_text.extract_text(pages, html_text.learn_weights(pages)).collect()
+    texts = sorted((r["page_id"], r["text"]) for r in got if r["page_id"] > 1)
+    assert texts == [(2, "A short note"), *[(3, "The story of the day is told here")] * 2, (4, "plain"), (5, "")]
+    assert [r["text"].count("\n") + 1 for r in got if r["page_id"] == 1] == [len(names)]
+
+
 def test_articles_of_the_pages_table(spark, sf001):
     pages = {r["page_id"]: r["html"] for r in tables.load(spark, sf001, "pages").collect()}
     got = html_text.page_texts(spark, sf001).collect()
