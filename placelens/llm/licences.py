@@ -10,6 +10,7 @@ without such a template, or with a low calibrated probability, is "unknown".
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -44,6 +45,7 @@ FAMILIES = [*TEMPLATES, "none"]
 BUCKETS = 1 << 15
 WINDOW, STRIDE = 40, 20        # words of a piece; long paragraphs are read in overlapping pieces
 LEARNED_TEXTS = 400            # documents that show the classifier other text, at most
+BLANKS = np.frombuffer(b" \t\n\v\f\r", np.uint8)
 CONFIRMED, CERTAIN = 0.75, 0.6 # least share of a template's words, least probability
 
 
@@ -55,15 +57,23 @@ class Model(NamedTuple):
 
 
 def pieces(column: pa.Array):
-    """Cut texts into paragraphs, and long ones into overlapping pieces of words.
+    """Cut texts into paragraphs and single lines, and long ones into overlapping pieces of words.
 
-    Gives the words, and each piece's text, paragraph, first and last word.
+    Paragraphs end at blank lines, so a notice that is wrapped over several
+    lines lies in one; its lines are pieces too, for short notices among other lines.
+    Gives the words, and each piece's text, first and last word.
     """
     w = split_words(column, PUNCTUATION)
-    breaks = np.unique(np.concatenate([np.flatnonzero(w.data == 10), w.offsets]))
-    cuts = np.unique(np.searchsorted(w.starts, breaks))
-    cuts = np.unique(np.concatenate([cuts, [0, len(w.starts)]]))
-    begins, ends = cuts[:-1], cuts[1:]
+    lines = np.flatnonzero(w.data == 10)
+    # A line is blank if there is nothing but white space since the line break before.
+    filled = np.append(0, np.cumsum(~np.isin(w.data, BLANKS)))[lines]
+    blank = lines[1:][filled[1:] == filled[:-1]]
+    spans = []
+    for breaks in (lines, blank):
+        cuts = np.searchsorted(w.starts, np.concatenate([breaks, w.offsets]))
+        cuts = np.unique(np.concatenate([cuts, [0, len(w.starts)]]))
+        spans.append(np.column_stack([cuts[:-1], cuts[1:]]))
+    begins, ends = np.unique(np.concatenate(spans), axis=0).T
     count = 1 + np.maximum(0, -(-(ends - begins - WINDOW) // STRIDE))
     which = np.repeat(np.arange(len(begins)), count)
     turn = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
@@ -105,8 +115,9 @@ def train(texts: list[str], seed: int = 5) -> Model:
     """Learn from the templates, whole and within other text, and from ``texts`` as other text."""
     rng = random.Random(seed)
     sets = [[_word_set(t) for t in TEMPLATES.get(f, [])] for f in FAMILIES]
-    other = [line for text in texts for line in text.split("\n") if line.strip()
-             and all(_held(t, _word_set(line)) < CONFIRMED for ts in sets for t in ts)]
+    # Lines and whole paragraphs, as pieces() cuts them.
+    parts = dict.fromkeys(x for text in texts for x in text.split("\n") + re.split(r"\n[ \t\v\f\r]*\n", text))
+    other = [x for x in parts if x.strip() and all(_held(t, _word_set(x)) < CONFIRMED for ts in sets for t in ts)]
     other = other or ["plain text of no licence"]
     samples = [(rng.choice(other), "none") for _ in range(3000)]
     for family, templates in TEMPLATES.items():
@@ -148,19 +159,26 @@ def find_licences(column: pa.Array, model: Model) -> list[list[dict]]:
     if not len(w.hashes):
         return [[] for _ in found]
     p = _softmax(_outputs(w.hashes, first, last, model.weights, model.bias) / model.temperature)
+    confirmed, unknown = [], []
     for k in np.flatnonzero(p.argmax(1) != len(FAMILIES) - 1).tolist():
         words = distinct(w.hashes[first[k]:last[k]])
         family = int(p[k].argmax())
         match = max(_held(t, words) for t in model.templates[family])
-        name = FAMILIES[family]
-        if match < CONFIRMED or p[k, family] < CERTAIN:
-            # Not confirmed: an unknown licence if the piece reads like one, else other text.
-            if 1 - p[k, -1] < CERTAIN or match < CONFIRMED / 2:
-                continue
-            name = "unknown"
+        if match >= CONFIRMED and p[k, family] >= CERTAIN and FAMILIES[family] != "unknown":
+            confirmed.append((k, FAMILIES[family], float(p[k, family]), match))
+        elif 1 - p[k, -1] >= CERTAIN and match >= CONFIRMED / 2:
+            # Not confirmed, but the piece reads like a licence.
+            unknown.append((k, "unknown", float(p[k, family]), match))
+    # A piece that shares words with a confirmed one shows a part of the same statement.
+    taken = np.zeros(len(w.hashes) + 1, int)
+    for k, *_ in confirmed:
+        taken[first[k]:last[k]] = 1
+    taken = np.append(0, np.cumsum(taken))
+    unknown = [x for x in unknown if taken[first[x[0]]] == taken[last[x[0]]]]
+    for k, name, probability, match in confirmed + unknown:
         into = found[int(text[k])]
-        if name not in into or into[name]["probability"] < p[k, family]:
-            into[name] = {"family": name, "probability": float(p[k, family]), "template_match": match,
+        if name not in into or into[name]["probability"] < probability:
+            into[name] = {"family": name, "probability": probability, "template_match": match,
                           "first_word": int(first[k] - w.bounds[text[k]])}
     return [sorted(f.values(), key=lambda x: (x["first_word"], x["family"])) for f in found]
 

@@ -1,6 +1,7 @@
 """Quality and licence classifiers: held-out accuracy and planted statements."""
 
 import random
+import textwrap
 
 from placelens import tables
 from placelens.llm import licences, quality
@@ -35,6 +36,35 @@ def test_planted_licence_statements(spark):
     assert got == {i: [families[i % 6]] if i is not None and i < 80 and i % 2 else [] for i, _, _ in rows}
 
 
+def test_notices_wrapped_over_several_lines(spark):
+    # Plain text made up for the test, around the usual opening sentences of four licences.
+    rng = random.Random(4)
+    plain = [" ".join(f"word{rng.randrange(300)}" for _ in range(rng.randint(5, 90))) for _ in range(80)]
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+               "documentation files (the \"Software\"), to deal in the Software without restriction",
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+               "the following conditions are met:",
+        "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+               "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+               "option) any later version.",
+        "apache": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                  "compliance with the License. You may obtain a copy of the License at"}
+    rows, expected = [], {}
+    for family, notice in notices.items():
+        for width in (50, 72, 80):
+            for comment in ("", " * "):
+                for gap in ("\n", "\n\n"):
+                    expected[len(rows)] = [family]
+                    rows.append((len(rows), gap.join([textwrap.fill(rng.choice(plain), 72), textwrap.fill(
+                        notice, width, initial_indent=comment, subsequent_indent=comment), rng.choice(plain)])))
+    rows += [(1000 + i, textwrap.fill(t, 72)) for i, t in enumerate(plain)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: [x["family"] for x in r["licences"]]
+           for r in licences.mark_licences(docs, licences.fit(docs)).collect()}
+    assert {i: f for i, f in got.items() if f} == expected
+
+
 def test_licences_of_the_documents_table(spark, sf001):
     texts = {r["doc_id"]: r["text"] or "" for r in tables.load(spark, sf001, "documents").collect()}
     names = {"gpl": "GNU General Public", "cc": "under CC BY", "mit": "MIT License", "apache": "Apache License"}
