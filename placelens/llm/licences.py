@@ -115,9 +115,10 @@ def train(texts: list[str], seed: int = 5) -> Model:
     """Learn from the templates, whole and within other text, and from ``texts`` as other text."""
     rng = random.Random(seed)
     sets = [[_word_set(t) for t in TEMPLATES.get(f, [])] for f in FAMILIES]
-    # Lines and whole paragraphs, as pieces() cuts them.
-    parts = dict.fromkeys(x for text in texts for x in text.split("\n") + re.split(r"\n[ \t\v\f\r]*\n", text))
-    other = [x for x in parts if x.strip() and all(_held(t, _word_set(x)) < CONFIRMED for ts in sets for t in ts)]
+    # Paragraphs without a notice, and their lines: a line of a wrapped notice is no other text.
+    paragraphs = [x for text in texts for x in re.split(r"\n[ \t\v\f\r]*\n", text)
+                  if all(_held(t, _word_set(x)) < CONFIRMED for ts in sets for t in ts)]
+    other = [x for x in dict.fromkeys(y for p in paragraphs for y in [p, *p.split("\n")]) if x.strip()]
     other = other or ["plain text of no licence"]
     samples = [(rng.choice(other), "none") for _ in range(3000)]
     for family, templates in TEMPLATES.items():
