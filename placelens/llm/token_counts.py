@@ -10,41 +10,29 @@ sections always add up to its own.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placelens import tables
+from placelens.llm.byte_bpe import ByteBpe, load_ranks
 from placelens.llm.words import by_bytes
 
-# How the vocabulary's texts are cut before merging (part of its definition).
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SECTIONS = "array<struct<section:int,first_byte:long,bytes:long,n_tokens:long>>"
 KIND = pa.list_(pa.struct([("section", pa.int32()), ("first_byte", pa.int64()), ("bytes", pa.int64()),
                            ("n_tokens", pa.int64())]))
 
 
-def load_ranks(path: str) -> dict[bytes, int]:
-    """The tokens of a rank file (base64 and rank in each line)."""
-    with open(path, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-
-
 class SectionCounter:
     """Counts tokens between section borders; made once per task."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("sections", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, rank in ranks.items():
-            self.sizes[rank] = len(token)
+        self.bpe = ByteBpe(ranks)
 
     def count(self, text: str) -> list[dict]:
         """One entry per line of the text; a line break belongs to the line that it ends."""
@@ -54,7 +42,7 @@ class SectionCounter:
         ends = np.flatnonzero(data == 10) + 1
         if not len(ends) or ends[-1] < len(data):
             ends = np.append(ends, len(data))
-        sizes = self.sizes[np.array(self.encoding.encode_ordinary(text), np.int64)]
+        sizes = self.bpe.sizes[self.bpe.encode(text)]
         middle = np.cumsum(sizes) - sizes + (sizes - 1) // 2
         counts = np.bincount(np.searchsorted(ends, middle, side="right"), minlength=len(ends))
         starts = np.append(0, ends[:-1])

@@ -7,6 +7,7 @@ import tiktoken
 
 from placelens import tables
 from placelens.llm import token_counts as tc
+from placelens.llm.byte_bpe import PATTERN
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +18,7 @@ def ranks():
 def test_border_tokens_go_by_their_middle_byte(ranks):
     counter = tc.SectionCounter(ranks)
     text = "a\n\n\nb  \n"
-    encoding = counter.encoding
+    encoding = counter.bpe.encoding
     ends = [i + 1 for i, c in enumerate(text) if c == "\n"]
     expected, at = [0] * len(ends), 0
     for token in encoding.encode_ordinary(text):
@@ -29,7 +30,7 @@ def test_border_tokens_go_by_their_middle_byte(ranks):
 
 
 def test_every_document(spark, sf0001, ranks):
-    whole = tiktoken.Encoding("t", pat_str=tc.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding("t", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = {r["doc_id"]: r["text"] or "" for r in tables.load(spark, sf0001, "documents").collect()}
     totals, size = {}, {}
     for r in tc.section_tokens(spark, sf0001).collect():
@@ -45,3 +46,11 @@ def test_odd_rows_and_empty_table(spark, ranks):
     got = tc.count_sections(docs, ranks).collect()
     assert [len(r["sections"]) for r in got] == [0, 0, 3000, 1, 1]
     assert tc.count_sections(docs.limit(0), ranks).collect() == []
+
+
+def test_very_long_blank_runs(ranks):
+    counter = tc.SectionCounter(ranks)
+    for text in (" " * 2_000_000, "a" + "\t" * 2_000_000 + "b c"):
+        assert counter.count(text)[0]["bytes"] == len(text)
+    lines = counter.count("\n" * 1_500_000 + "x")
+    assert len(lines) == 1_500_001 and lines[-1]["n_tokens"] == 1
