@@ -38,19 +38,19 @@ from placelens.llm.graph import connected_components
 from placelens.llm.words import by_bytes, mix, shingle_sets
 from placelens.session import cut_lineage
 
-FREQUENT_KEPT = 1 << 17      # most frequent shingles, ordered last: 2 MB at most
+FREQUENT_KEPT = 1 << 19      # most frequent shingles, ordered last: 8 MB at most
 COUNTED_AT_ONCE = 1 << 21    # shingles counted together before the counts go out
-LEAST_REPEATS = 4            # counts below this within one such run are not sent
+LEAST_REPEATS = 2            # counts below this within one such run are not sent
 SCANNED_PER_ROW = 10         # list entries scanned at the cost of one shuffled row
 SIZE_STEP = 1.3              # sets whose sizes differ by less are compared first
 MEMBERS_PER_SLOT = 500       # texts compared with one copy of their partner
 PARTS = 256                  # an entry's place is kept as one of so many parts of its set's entries
 
 STATS = pa.schema([("doc_id", pa.int64()), ("signature", pa.binary()), ("n", pa.int64()),
-                   ("token", pa.int64()), ("repeats", pa.int64())])
+                   ("tokens", pa.list_(pa.int64())), ("repeats", pa.list_(pa.int32()))])
 ENTRIES = pa.schema([("token", pa.int64()), ("doc_id", pa.int64()), ("spot", pa.int64())])
 LINKS = pa.schema([("u", pa.int64()), ("v", pa.int64())])
-DDL = {STATS: "doc_id long, signature binary, n long, token long, repeats long",
+DDL = {STATS: "doc_id long, signature binary, n long, tokens array<long>, repeats array<int>",
        ENTRIES: "token long, doc_id long, spot long", LINKS: "u long, v long"}
 
 
@@ -65,7 +65,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per text (signature and size of its set), and counts of shingles that repeat across sets."""
+    """A row per text (signature and size of its set), and rows with the counts of shingles that repeat across sets."""
     seen: set[bytes] = set()
     held, size = [], 0
     rows: list[tuple] = []
@@ -74,12 +74,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal held, size, rows
         tokens, counts = np.unique(np.concatenate(held or [np.zeros(0, np.uint64)]), return_counts=True)
         tokens, counts = tokens[counts >= LEAST_REPEATS].view(np.int64), counts[counts >= LEAST_REPEATS]
-        docs = list(zip(*rows)) or [[], [], []]
-        none = [None] * len(tokens)
-        yield pa.record_batch([pa.array([*docs[0], *none], pa.int64()), pa.array([*docs[1], *none], pa.binary()),
-                               pa.array([*docs[2], *none], pa.int64()),
-                               pa.array([None] * len(rows) + tokens.tolist(), pa.int64()),
-                               pa.array([None] * len(rows) + counts.tolist(), pa.int64())], schema=STATS)
+        none = [None] * len(rows)
+        columns = [*zip(*rows, (None, None, None)), [*none, tokens], [*none, counts]]
+        yield pa.record_batch([pa.array(c, field.type) for c, field in zip(columns, STATS)], schema=STATS)
         held, size, rows = [], 0, []
         seen.clear()
 
@@ -240,7 +237,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     stats = cut_lineage(docs.mapInArrow(_describe, DDL[STATS]))
-    counted = stats.where("token is not null").groupBy("token").agg(F.sum("repeats").alias("repeats"))
+    counted = (stats.where("tokens is not null").select(F.explode(F.arrays_zip("tokens", "repeats")).alias("c"))
+               .groupBy(F.col("c.tokens").alias("token")).agg(F.sum("c.repeats").alias("repeats")))
     top = counted.orderBy(F.desc("repeats"), "token").limit(FREQUENT_KEPT).toPandas()
     total = stats.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     tokens, repeats = top["token"].to_numpy(np.int64).view(np.uint64), top["repeats"].to_numpy(np.int64)
@@ -248,7 +246,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     boundary = cheapest_boundary(repeats, total)
 
     # Equal sets are one node, named by their smallest document.
-    own = stats.where("token is null").select("doc_id", "signature", "n")
+    own = stats.where("tokens is null").select("doc_id", "signature", "n")
     nodes = own.where("n > 0").groupBy("signature").agg(F.min("doc_id").alias("node"))
     members = cut_lineage(own.join(nodes, "signature", "left").select(
         "doc_id", "n", F.coalesce("node", "doc_id").alias("node")))
