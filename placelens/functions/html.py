@@ -4,11 +4,12 @@ Spark has no HTML tokenizer, so this is the one place where Python runs per
 row: an Arrow-batched pandas UDF drives the standard library's
 ``html.parser`` over each body on the executors and returns its hrefs in
 document order.  The rules are those of an HTML tokenizer: tag and attribute
-names in any case, double-, single- or un-quoted values, character references
-decoded (``&amp;`` gives ``&``), a valueless ``href`` gives ``""``, the last of
-two ``href`` attributes wins, and anchors inside comments, ``<script>`` or
-``<style>`` are not tags.  Relative links are not resolved and values are not
-trimmed.
+names in any case, double-, single- or un-quoted values, a valueless ``href``
+gives ``""``, the last of two ``href`` attributes wins, and anchors inside
+comments or elements that hold text only (``<script>``, ``<title>``, ...) are
+not tags.  Character references are decoded as in attributes: ``&amp;`` gives
+``&``, but ``&copy=1`` and ``&region`` stay, as they belong to a URL's query.
+Relative links are not resolved and values are not trimmed.
 
 The module is registered to pickle by value, so executors need only the
 standard library, not this package.
@@ -16,7 +17,10 @@ standard library, not this package.
 
 from __future__ import annotations
 
+import re
 import sys
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -25,9 +29,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+ATTRIBUTE = re.compile(r"""[\s/]*([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z0-9]+;?)(=?))")
+
+
+def decode_attribute(value: str) -> str:
+    """An attribute's value with its character references decoded.
+
+    A name without a semicolon is a reference only where no letter, digit or
+    equals sign follows it.
+    """
+    def decode(found: re.Match) -> str:
+        name, equals = found.groups()
+        if name and (name not in html5 or equals and not name.endswith(";")):
+            return found[0]
+        return unescape(found[0].removesuffix("=") if equals else found[0]) + (equals or "")
+    return REFERENCE.sub(decode, value) if "&" in value else value
+
+
 class AnchorCollector(HTMLParser):
     """Collects the href of every ``<a>`` start tag that carries one."""
 
+    # Their content is text up to the end tag, even behind <script/>.
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp")
+
     def __init__(self):
         super().__init__(convert_charrefs=False)
         self.hrefs: list[str] = []
@@ -35,15 +60,18 @@ class AnchorCollector(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag != "a":
             return
-        found, href = False, None
-        for name, value in attrs:
-            if name == "href":
-                found, href = True, value
-        if found:
-            self.hrefs.append("" if href is None else href)
+        # The parser decodes values by the rules of plain text, so they are read again from the tag.
+        href = None
+        for name, value in ATTRIBUTE.findall(self.get_starttag_text()[2:]):
+            if name.lower() == "href":
+                href = value[1:-1] if value[:1] in ("'", '"') and value[-1:] == value[:1] and len(value) > 1 else value
+        if href is not None:
+            self.hrefs.append(decode_attribute(href))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
 
 
 def anchor_hrefs(html: str | None) -> list[str]:

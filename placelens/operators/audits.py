@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from placelens.functions.urls import link_host
 from placelens.operators.click_map import Landed, match_inputs
 from placelens.operators.links import drop_non_ad_links, kept_links
-from placelens.operators.matching import PAIR_BUDGET, collapse_click_details, match_links
+from placelens.operators.matching import collapse_click_details, match_links
 from placelens.sources.landed import latest_click_report, scan_campaigns, scan_content
 
 
-def all_matches(landed: Landed, pair_budget: int = PAIR_BUDGET) -> tuple[DataFrame, DataFrame]:
+def all_matches(landed: Landed) -> tuple[DataFrame, DataFrame]:
     """Matched kept links of every campaign with content, and the entries they were matched to."""
     links, entries = match_inputs(landed, None)
-    return match_links(links, entries, pair_budget), entries
+    return match_links(links, entries), entries
 
 
 def match_kind_counts(landed: Landed) -> DataFrame:

@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from placelens.functions.urls import with_url_key
 from placelens.operators.campaigns import DEFAULT_DAYS, filter_campaigns, filter_recent, listing_time
 from placelens.operators.links import kept_links
-from placelens.operators.matching import PAIR_BUDGET, collapse_click_details, match_links
+from placelens.operators.matching import collapse_click_details, match_links
 from placelens.schemas import CLICK_MAP_COLUMNS, METRICS
 
-# Selected campaign ids are broadcast to the HTML scan up to this many.
-MAX_BROADCAST_CAMPAIGNS = 2_000_000
 from placelens.session import bounded_broadcast, cut_lineage
 from placelens.sources.landed import latest_click_report, scan_campaigns, scan_content
 
+# Selected campaign ids are broadcast to the HTML scan up to this many.
+MAX_BROADCAST_CAMPAIGNS = 2_000_000
+
 
 @dataclass
 class Landed:
@@ -53,7 +54,7 @@ def select_campaigns(landed: Landed, as_of=None, days: int | None = DEFAULT_DAYS
     return filter_campaigns(campaigns, title_filter, predicate)
 
 
-def matched_links(landed: Landed, campaigns: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
+def matched_links(landed: Landed, campaigns: DataFrame) -> DataFrame:
     """Kept, numbered, keyed links of ``campaigns`` with their matched entry.
 
     Columns: campaign_id, title, order, link_idx, url, url_key, matched_seq,
@@ -63,7 +64,7 @@ def matched_links(landed: Landed, campaigns: DataFrame, pair_budget: int = PAIR_
     """
     chosen = cut_lineage(campaigns.select("campaign_id", "title"))
     links, entries = match_inputs(landed, chosen)
-    return match_links(links, entries, pair_budget)
+    return match_links(links, entries)
 
 
 def keyed_links(landed: Landed, campaigns: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
@@ -119,8 +120,7 @@ def to_click_map(matched: DataFrame) -> DataFrame:
 
 
 def build_click_map(landed: Landed, as_of=None, days: int | None = DEFAULT_DAYS,
-                    title_filter: str | None = "", predicate: Column | None = None,
-                    pair_budget: int = PAIR_BUDGET) -> DataFrame:
+                    title_filter: str | None = "", predicate: Column | None = None) -> DataFrame:
     """Build the click map of the selected campaigns.
 
     Campaigns without a body, with an empty body or without kept links give
@@ -128,4 +128,4 @@ def build_click_map(landed: Landed, as_of=None, days: int | None = DEFAULT_DAYS,
     carry the same entry, so clicks do not add up across links.
     """
     campaigns = select_campaigns(landed, as_of, days, title_filter, predicate)
-    return to_click_map(matched_links(landed, campaigns, pair_budget))
+    return to_click_map(matched_links(landed, campaigns))

@@ -5,15 +5,14 @@ Each campaign's latest report is collapsed to one entry per canonical URL
 with an equal key (a hash equi-join), else the earliest-ranked entry whose
 key contains the link's key or is contained in it.
 
-The containment step never compares all links with all entries of a large
-campaign.  Campaigns whose missed links times entries stay within
-``pair_budget`` are matched with a theta join on the campaign id (bounded work
-per campaign).  Larger campaigns go through an exact substring index: the
-substrings of a key that have the length of some key on the other side are
-hashed, candidates are found by an equi-join on (campaign, hash) and
-confirmed with a real containment test, so the cost grows with key length,
-not with the product of a campaign's link and entry counts.  Empty keys are handled with
-per-campaign minima (an empty key is contained in every key).
+The containment step never compares all links with all entries of a campaign.
+Each key that may lie inside another is filed under a window of its own
+characters, whose length is a power of two.  A key that contains it contains
+that window, so only the windows of these few lengths are looked up, by an
+equi-join on (campaign, hash), and each hit is confirmed by a real containment
+test.  The keys of one email often start with the same host or end with the same
+tracking parameters.  So of the two windows at a key's ends, which cover it
+together, the one that fewer keys of its campaign share is filed.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from placelens.functions.urls import with_url_key
 from placelens.session import cut_lineage
 from placelens.schemas import METRICS
 
-PAIR_BUDGET = 250_000
 ENTRY_VALUES = ["url", *METRICS]
 
 
@@ -54,88 +52,62 @@ def match_exact(links: DataFrame, collapsed: DataFrame) -> DataFrame:
             .select(*[c for c in links.columns], *_matched_columns()))
 
 
-def _substrings(key: F.Column, lengths: F.Column) -> F.Column:
-    """Distinct hashes of the substrings of ``key`` whose length is one of ``lengths``."""
-    n = F.length(key)
-    usable = F.filter(lengths, lambda k: (k >= 1) & (k <= n))
-    return F.array_distinct(F.flatten(F.transform(
-        usable, lambda k: F.transform(F.sequence(F.lit(1), n - k + 1),
-                                      lambda s: F.xxhash64(F.substring(key, s, k))))))
+def _filed(inner: DataFrame) -> DataFrame:
+    """``inner`` with the size and the hash h of the window that each key (ikey) is filed under."""
+    size = F.expr("cast(shiftleft(1, cast(floor(log2(length(ikey))) as int)) as int)")
+    ends = F.expr("array(xxhash64(left(ikey, size)), xxhash64(right(ikey, size)))")
+    both = (inner.select("campaign_id", "ikey").distinct().withColumn("size", size)
+            .select("campaign_id", "ikey", "size", F.explode(ends).alias("h")))
+    shared = both.groupBy("campaign_id", "size", "h").agg(F.count(F.lit(1)).alias("keys"))
+    rarest = F.min(F.struct("keys", "h"))["h"]
+    filed = both.join(shared, ["campaign_id", "size", "h"]).groupBy("campaign_id", "ikey", "size").agg(rarest.alias("h"))
+    return inner.join(filed, ["campaign_id", "ikey"])
 
 
 def _contained(outer: DataFrame, inner: DataFrame) -> DataFrame:
-    """(campaign_id, id_o, id_i) where the inner key occurs in the outer key of the same campaign.
-
-    Only substrings of outer keys whose length equals some inner key's length
-    in that campaign are hashed (one small array of lengths per campaign), and
-    they meet the inner keys by an equi-join on (campaign, hash).  The inner
-    keys, one row each, are the build side; the exploded substrings stream
-    through and are never broadcast.  Hash hits are confirmed by a real
-    containment test.
+    """Pairs of a campaign's rows whose ikey (not empty) occurs in the okey, with the columns of both."""
+    filed = _filed(inner.where("ikey <> ''"))
+    sizes = filed.groupBy("campaign_id").agg(F.collect_set("size").alias("sizes"))
+    windows = F.expr("""array_distinct(flatten(transform(filter(sizes, n -> n <= length(okey)), n ->
+        transform(sequence(1, length(okey) - n + 1), i -> xxhash64(substring(okey, i, n))))))""")
+    looked_up = outer.join(sizes, "campaign_id").withColumn("h", F.explode(windows)).drop("sizes")
+    return (looked_up.join(filed, ["campaign_id", "h"])
+            .where(F.col("okey").contains(F.col("ikey"))).drop("h", "size"))
+
+
+def _containing_or_contained(links: DataFrame, entries: DataFrame) -> DataFrame:
+    """(campaign_id, url_key, first_seq): the first entry whose key contains a link's key or lies in it.
+
+    An empty key lies in every key.
     """
-    lengths = inner.groupBy("campaign_id").agg(F.array_distinct(F.collect_list(F.length("ikey"))).alias("lens"))
-    subs = (outer.join(lengths, "campaign_id")
-            .select("campaign_id", "id_o", "okey", F.explode(_substrings(F.col("okey"), F.col("lens"))).alias("h")))
-    keys = inner.withColumn("h", F.xxhash64("ikey"))
-    return (subs.join(keys.hint("shuffle_hash"), ["campaign_id", "h"])
-            .where(F.col("okey").contains(F.col("ikey"))).select("campaign_id", "id_o", "id_i"))
-
-
-def _indexed_candidates(missed: DataFrame, entries: DataFrame) -> DataFrame:
-    """(campaign_id, order, first_seq) containment candidates without pairing a whole campaign."""
-    lk = missed.select("campaign_id", "order", F.col("url_key").alias("lkey"))
-    ek = entries.select("campaign_id", "first_seq", F.col("url_key").alias("ekey"))
-    nonempty_l = lk.where(F.length("lkey") > 0)
-    nonempty_e = ek.where(F.length("ekey") > 0)
-    # Entry key inside link key.
-    inside = _contained(nonempty_l.select("campaign_id", F.col("order").alias("id_o"), F.col("lkey").alias("okey")),
-                        nonempty_e.select("campaign_id", F.col("first_seq").alias("id_i"), F.col("ekey").alias("ikey")))
-    inside = inside.select("campaign_id", F.col("id_o").alias("order"), F.col("id_i").alias("first_seq"))
-    # Link key inside entry key.
-    around = _contained(nonempty_e.select("campaign_id", F.col("first_seq").alias("id_o"), F.col("ekey").alias("okey")),
-                        nonempty_l.select("campaign_id", F.col("order").alias("id_i"), F.col("lkey").alias("ikey")))
-    around = around.select("campaign_id", F.col("id_i").alias("order"), F.col("id_o").alias("first_seq"))
-    # Empty keys: an empty link key is inside every entry key, an empty entry key inside every link key.
-    first_any = ek.groupBy("campaign_id").agg(F.min("first_seq").alias("first_seq"))
-    first_empty = ek.where(F.length("ekey") == 0).groupBy("campaign_id").agg(F.min("first_seq").alias("first_seq"))
-    empty_link = lk.where(F.length("lkey") == 0).join(first_any, "campaign_id").select("campaign_id", "order", "first_seq")
-    empty_entry = lk.join(first_empty, "campaign_id").select("campaign_id", "order", "first_seq")
-    return inside.unionByName(around).unionByName(empty_link).unionByName(empty_entry)
-
-
-def match_fuzzy(missed: DataFrame, collapsed: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
+    around = _contained(entries.withColumnRenamed("ekey", "okey"), links.withColumnRenamed("url_key", "ikey"))
+    inside = _contained(links.withColumnRenamed("url_key", "okey"), entries.withColumnRenamed("ekey", "ikey"))
+    first = entries.groupBy("campaign_id").agg(
+        F.min("first_seq").alias("any"), F.min(F.when(F.col("ekey") == "", F.col("first_seq"))).alias("empty"))
+    blank = links.join(first, "campaign_id").select(
+        "campaign_id", "url_key", F.when(F.col("url_key") == "", F.col("any")).otherwise(F.col("empty")).alias("first_seq"))
+    found = (around.select("campaign_id", F.col("ikey").alias("url_key"), "first_seq")
+             .unionByName(inside.select("campaign_id", F.col("okey").alias("url_key"), "first_seq"))
+             .unionByName(blank.where("first_seq is not null")))
+    return found.groupBy("campaign_id", "url_key").agg(F.min("first_seq").alias("first_seq"))
+
+
+def match_fuzzy(missed: DataFrame, collapsed: DataFrame) -> DataFrame:
     """For links without an exact match, the earliest-ranked containing/contained entry.
 
     ``missed`` has (campaign_id, order, url, url_key); the result adds
-    matched_seq and the metrics (NULL when no entry qualifies).
+    matched_seq and the metrics (NULL when no entry qualifies).  Both tables are
+    read several times, so they should be stored ones (:func:`cut_lineage`).
     """
     base = missed.select("campaign_id", "order", "url", "url_key")
-    entries = collapsed.select("campaign_id", "url_key", "first_seq", *METRICS)
-    n_missed = base.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("n"))
-    n_entries = entries.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("m"))
-    sizes = n_missed.join(n_entries, "campaign_id").select(
-        "campaign_id", (F.col("n") * F.col("m") <= F.lit(pair_budget)).alias("small"))
-    small_ids = sizes.where("small").select("campaign_id")
-    large_ids = sizes.where(~F.col("small")).select("campaign_id")
-
-    l_small = base.join(small_ids, "campaign_id", "left_semi").alias("l")
-    e_small = entries.join(small_ids, "campaign_id", "left_semi").alias("e")
-    cond = ((F.col("l.campaign_id") == F.col("e.campaign_id"))
-            & (F.col("e.url_key").contains(F.col("l.url_key")) | F.col("l.url_key").contains(F.col("e.url_key"))))
-    small = (l_small.join(e_small, cond).groupBy(F.col("l.campaign_id").alias("campaign_id"),
-                                                  F.col("l.order").alias("order"))
-             .agg(F.min(F.col("e.first_seq")).alias("first_seq")))
-
-    large = (_indexed_candidates(base.join(large_ids, "campaign_id", "left_semi"),
-                                 entries.join(large_ids, "campaign_id", "left_semi"))
-             .groupBy("campaign_id", "order").agg(F.min("first_seq").alias("first_seq")))
-
-    chosen = small.unionByName(large).join(entries.drop("url_key"), ["campaign_id", "first_seq"])
-    return (base.join(chosen, ["campaign_id", "order"], "left")
+    entries = collapsed.select("campaign_id", "first_seq", *METRICS)
+    keys = base.select("campaign_id", "url_key").distinct()
+    chosen = _containing_or_contained(keys, collapsed.select("campaign_id", "first_seq", F.col("url_key").alias("ekey")))
+    return (base.join(chosen.join(entries, ["campaign_id", "first_seq"]), ["campaign_id", "url_key"], "left")
             .select("campaign_id", "order", "url", "url_key", *_matched_columns()))
 
 
-def match_links(links: DataFrame, collapsed: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
+def match_links(links: DataFrame, collapsed: DataFrame) -> DataFrame:
     """Exact match, else containment match, for every keyed link.
 
     ``links`` has campaign_id, order, url, url_key and any extra columns; the
@@ -146,7 +118,7 @@ def match_links(links: DataFrame, collapsed: DataFrame, pair_budget: int = PAIR_
         "match", F.when(F.col("matched_seq").isNotNull(), F.lit("exact"))))
     hit = exact.where(F.col("matched_seq").isNotNull())
     missed = exact.where(F.col("matched_seq").isNull())
-    fuzzy = match_fuzzy(missed.select("campaign_id", "order", "url", "url_key"), collapsed, pair_budget)
+    fuzzy = match_fuzzy(missed.select("campaign_id", "order", "url", "url_key"), collapsed)
     extras = [c for c in links.columns if c not in ("campaign_id", "order", "url", "url_key")]
     fuzzy = (missed.select("campaign_id", "order", *extras)
              .join(fuzzy, ["campaign_id", "order"])

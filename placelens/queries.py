@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens import tables
-from placelens.operators import audits, distributions, positions, trends
+from placelens.operators import audits, distributions, position_decay, position_effects, positions, trends
 from placelens.operators import campaigns as camp_ops
 from placelens.operators import links as link_ops
 from placelens.operators import matching
 from placelens.operators.click_map import Landed, build_click_map as _build, match_inputs
 from placelens.sources import landed as scans
+from placelens.session import cut_lineage
 from placelens.sources.click_map_io import conform
 from placelens.sources.click_map_io import read_click_map as _read_click_map
 
@@ -153,7 +154,7 @@ def match_fuzzy(spark, folder):
     landed = landed_tables(spark, folder)
     links, entries = match_inputs(landed, None)
     missed = matching.match_exact(links, entries).where(F.col("matched_seq").isNull())
-    return matching.match_fuzzy(missed, entries)
+    return matching.match_fuzzy(cut_lineage(missed), entries)
 
 
 # -------------------------------------------------------------- click map
@@ -229,6 +230,16 @@ def position_stats(spark, folder, wanted=None):
     return positions.position_stats(saved_click_map(spark, folder), wanted)
 
 
+def campaign_adjusted_position_effect(spark, folder, metric="total_clicks"):
+    """Effect of each position on a metric with the campaign held equal."""
+    return position_effects.campaign_adjusted_effect(saved_click_map(spark, folder), metric)
+
+
+def link_position_decay(spark, folder, seed=0):
+    """Mean clicks relative to position 1 per segment, with a bootstrap interval over campaigns."""
+    return position_decay.position_decay(saved_click_map(spark, folder), seed)
+
+
 def click_map_summary(spark, folder):
     """Records, campaigns, links per campaign and mean clicks per link."""
     return positions.click_map_summary(saved_click_map(spark, folder))

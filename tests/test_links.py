@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placelens.operators import links
+from placelens.functions.html import anchor_hrefs
 from tests import brute
 
 # Made-up HTML exercising the tokenizer rules.
@@ -67,3 +68,14 @@ def test_kept_links_agree_with_plain_python(spark, data_root, folder):
     blocked = spark.read.parquet(f"{data_root}/{folder}/blocked_hosts.parquet")
     got = sorted(tuple(r) for r in links.assign_positions(content, blocked).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("html, expected", [
+    ('<a href="?a=1&region=3&copy=2&amp;x=1&lt;&gt&notit;&#65;&#x42">', ["?a=1&region=3&copy=2&x=1<>&notit;AB"]),
+    ('<a href="?q=a&copy">', ["?q=a\u00a9"]),
+    ('<script src="x"/><a href="1"></script><a href="2"/>', ["2"]),
+    ("<title><a href=1></title><textarea><a href=1></textarea><a href=2>", ["2"]),
+    ("""<a title="href='x'" href='a>b' >""", ["a>b"]),
+])
+def test_tokenizer_rules(html, expected):
+    assert anchor_hrefs(html) == expected

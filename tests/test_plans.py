@@ -1,11 +1,6 @@
-"""Plan shapes that matter at scale, and the two containment-match paths agreeing."""
-
-import pytest
-from pyspark.sql import functions as F
+"""Plan shapes that matter at scale."""
 
 from placelens import queries as q
-from placelens.operators import matching
-from placelens.operators.click_map import match_inputs
 
 
 def _plan(df) -> str:
@@ -30,14 +25,9 @@ def test_report_scans_read_only_needed_columns(spark, sf0001):
     assert "segment" not in plan and "campaign_name" not in plan
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_index_path_equals_pair_path(spark, data_root, folder):
-    landed = q.landed_tables(spark, f"{data_root}/{folder}")
-    links, entries = match_inputs(landed, None)
-    missed = matching.match_exact(links, entries).where(F.col("matched_seq").isNull())
-    by_pairs = matching.match_fuzzy(missed, entries, pair_budget=10 ** 12)
-    by_index = matching.match_fuzzy(missed, entries, pair_budget=0)
-    assert sorted(map(tuple, by_pairs.collect())) == sorted(map(tuple, by_index.collect()))
+def test_containment_match_reads_no_body_again(spark, sf0001):
+    """The links without an exact match are stored first, so the match itself runs no link extraction."""
+    assert "ArrowEvalPython" not in _plan(q.match_fuzzy(spark, sf0001))
 
 
 def test_html_is_not_shuffled_before_link_extraction(spark, sf0001):
