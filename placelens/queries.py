@@ -1,8 +1,9 @@
 """Ready-to-run jobs over a folder of landed tables.
 
 Each function takes a SparkSession and the folder holding the landed tables
-(one Parquet dataset per table) and returns the job's result as a lazy
-DataFrame.  Parameters default to what the reports use: positions 1..3, the
+(one Parquet dataset per table) and returns the job's result as a DataFrame.
+Some run a few small jobs first, to find the numbers or store the tables that
+their plan builds on.  Parameters default to what the reports use: positions 1..3, the
 metric ``total_clicks``, a 365-day look-back ending when the campaign listing
 was taken.  Jobs that must write (saved click maps, reports, restart records,
 stream state) write below the shared folder named by ``spark.checkpoint.dir``.

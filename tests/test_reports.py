@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,7 +110,6 @@ def test_funnel(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_histogram_matches_numpy(spark, data_root, folder):
-    import numpy as np
     import pyarrow.parquet as pq
 
     from placelens import queries as q
@@ -140,7 +140,6 @@ def _numpy_means(path):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_smoothing_and_density_match_numpy(spark, data_root, folder):
-    import numpy as np
 
     from placelens import queries as q
     groups = _numpy_means(f"{data_root}/{folder}/link_placements.parquet")
@@ -172,7 +171,6 @@ def test_smoothing_and_density_match_numpy(spark, data_root, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_fit_and_tiers_match_numpy(spark, data_root, folder):
-    import numpy as np
     import pyarrow.parquet as pq
 
     from placelens import queries as q
@@ -202,15 +200,39 @@ def test_fit_and_tiers_match_numpy(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_range_quantiles_equal_in_memory_quantiles(spark, data_root, folder, monkeypatch):
+def test_quantiles_equal_the_builtin_ones(spark, data_root, folder):
     from placelens import queries as q
-    in_memory = sorted(map(tuple, q.quantile_tiers(spark, f"{data_root}/{folder}").collect()), key=repr)
-    hist = q.metric_histogram(spark, f"{data_root}/{folder}").collect()
-    monkeypatch.setattr(distributions, "MAX_IN_MEMORY_VALUES", -1)
-    assert sorted(map(tuple, q.quantile_tiers(spark, f"{data_root}/{folder}").collect()), key=repr) == in_memory
-    assert sorted(map(tuple, q.metric_histogram(spark, f"{data_root}/{folder}").collect())) == sorted(map(tuple, hist))
-    for probs in ([0.0, 0.25, 0.5, 0.75, 1.0], [0.1, 0.9]):
-        vals = distributions._values(q.saved_click_map(spark, f"{data_root}/{folder}"), "click_percentage")
-        exact = distributions.exact_quantiles(vals, probs).collect()[0]["q"]
-        builtin = vals.select(F.percentile("v", F.array(*[F.lit(p) for p in probs]))).collect()[0][0]
-        assert all(approx(a, b, 1e-12) for a, b in zip(exact, builtin))
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    for metric in ("click_percentage", "total_clicks"):
+        values = distributions._values(q.saved_click_map(spark, f"{data_root}/{folder}"), metric)
+        builtin = values.select(F.percentile("v", F.array(*[F.lit(p) for p in probs]))).first()[0]
+        assert distributions._summary(values, probs)[3] == pytest.approx(builtin, rel=1e-12)
+
+
+def test_quantiles_of_extreme_values(spark):
+    values = [-1.7e308, -1.0, 5e-324, 1.0, 1.0 + 2**-52, 1.0, 1e9, 1.7e308]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    found = distributions.values_at_ranks(df, set(range(len(values))), min(values), max(values))
+    assert [found[k] for k in range(len(values))] == sorted(values)
+    assert distributions._summary(df.limit(0), [0.5]) == (0, None, None, [])
+
+
+def test_densities_equal_direct_sums(spark):
+    rng = np.random.default_rng(4)     # invented values with ties, a far tail and a second cluster
+    values = {1: np.round(rng.lognormal(3, 2, 3000)), 2: np.append(rng.normal(0, 1, 400), 900.0), 3: np.array([2.0, 5.0]),
+              4: np.array([7.0, 7.0])}
+    df = spark.createDataFrame([(k, float(v)) for k, vs in values.items() for v in vs], "order long, v double")
+    rows = distributions.kernel_sums(df, "order", 3, 200).collect()
+    assert len(rows) == 3 * 200
+    for r in rows:
+        vs = values[r["order"]]
+        h = vs.std(ddof=1) * len(vs) ** -0.2
+        direct = np.exp(-0.5 * ((r["x"] - vs) / h) ** 2).sum()
+        assert r["s"] == pytest.approx(direct, rel=1e-9, abs=1e-20)
+
+
+def test_distributions_scan_the_table_few_times(spark, data_root):
+    from placelens import queries as q
+    for job, most in ((q.quantile_tiers, 1), (q.metric_histogram, 1), (q.overall_density, 3)):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") <= most, job.__name__
