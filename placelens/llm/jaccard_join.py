@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from placelens import tables
 from placelens.llm.graph import connected_components
 from placelens.llm.words import by_bytes, mix, shingle_sets
-from placelens.session import cut_lineage
+from placelens.session import cut_lineage, new_run_dir
 
 FREQUENT_KEPT = 1 << 19      # most frequent shingles, ordered last: 8 MB at most
 COUNTED_AT_ONCE = 1 << 21    # shingles counted together before the counts go out
@@ -224,6 +224,29 @@ def _sized(entries: DataFrame) -> DataFrame:
     return entries.withColumn("n", F.expr(f"spot div {PARTS}"))
 
 
+def most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """The rows with the highest ``repeats``, about as many as ``most`` and never more.
+
+    Counts of rows per 16th of a doubling tell from which number of repeats on they fit.
+    """
+    step = F.floor(16 * F.log2("repeats"))
+    steps = counted.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    kept, least = 0, float("inf")
+    for found, rows in steps:
+        kept += rows
+        if kept > most:
+            break
+        least = found
+    return counted.where(step >= F.lit(least))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again: packed by column, a fraction of a checkpoint's size."""
+    path = new_run_dir(df.sparkSession, "near_duplicates")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): the group of near copies that each text belongs to.
 
@@ -239,7 +262,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     stats = cut_lineage(docs.mapInArrow(_describe, DDL[STATS]))
     counted = (stats.where("tokens is not null").select(F.explode(F.arrays_zip("tokens", "repeats")).alias("c"))
                .groupBy(F.col("c.tokens").alias("token")).agg(F.sum("c.repeats").alias("repeats")))
-    top = counted.orderBy(F.desc("repeats"), "token").limit(FREQUENT_KEPT).toPandas()
+    top = most_frequent(cut_lineage(counted), FREQUENT_KEPT).toPandas()
     total = stats.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     tokens, repeats = top["token"].to_numpy(np.int64).view(np.uint64), top["repeats"].to_numpy(np.int64)
     order = np.argsort(tokens)
@@ -257,7 +280,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = (entries.select("*", F.expr(f"min(doc_id) {ends} < max(doc_id) {ends}").alias("met"))
               .where("met").drop("met"))
     shared = shared.join(members.select("doc_id", "node").distinct(), "doc_id").select("token", "node", "spot").distinct()
-    shared = _sized(cut_lineage(shared))
+    shared = _sized(_stored(shared))
 
     # First comparison: each set with the most central set of about its size in its lists, if
     # they meet often enough.  Central is who shares most of what it is listed with: the text
@@ -265,7 +288,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # than to each other.
     central = shared.groupBy("node").agg(F.count("*").alias("lists"), F.max(F.floor(F.log("n") / np.log(SIZE_STEP))).alias("sizes"),
                                          (F.count("*") / F.max(F.floor(F.col("n") / 4) + 1)).alias("share"))
-    sized = _sized(cut_lineage(shared.drop("n").join(central, "node")))
+    sized = _sized(_stored(shared.drop("n").join(central, "node")))
     heads = sized.groupBy("token", "sizes").agg(
         F.max(F.struct("share", -F.col("node"), "node", F.col("n").alias("m"))).alias("head"))
     met = (sized.join(heads, ["token", "sizes"]).select("node", "n", F.col("head.node").alias("u"),
@@ -284,7 +307,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     some = f"ceil({needed} / 8)"
     placed = (sized.join(groups, "node", "left")
               .select("token", "node", "spot", "lists", F.coalesce("component", "node").alias("group")))
-    placed = _sized(cut_lineage(placed)).withColumn("part", F.col("spot") % PARTS)
+    placed = _sized(_stored(placed)).withColumn("part", F.col("spot") % PARTS)
     by_group = placed.groupBy("token", "group").agg(F.count("*").alias("size"))
     largest = by_group.groupBy("token").agg(F.max_by("group", F.struct("size", "group")).alias("largest"),
                                             F.count("*").alias("groups")).where("groups > 1")

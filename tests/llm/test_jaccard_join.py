@@ -74,3 +74,11 @@ def test_empty_table_and_missing_ids(spark):
     rows = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (1, "a b c")], "doc_id long, text string")
     got = sorted(map(tuple, jj.near_duplicate_groups(rows).collect()), key=str)
     assert got == [(1, 1, 1), (1, 1, 1), (None, 1, 1)]
+
+
+def test_most_frequent_rows_fit_the_bound(spark):
+    counted = spark.range(1, 1001).selectExpr("id as token", "id div 10 + 2 as repeats")
+    for most in (0, 5, 300, 1000):
+        kept = sorted(r["repeats"] for r in jj.most_frequent(counted, most).collect())
+        assert len(kept) <= most and len(kept) >= min(most, 1000) * 0.5 - 10
+        assert kept == sorted(r["repeats"] for r in counted.collect())[1000 - len(kept):]
