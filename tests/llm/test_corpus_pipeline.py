@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline as cp
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -36,6 +38,35 @@ def test_whole_run_on_odd_rows(spark, odd_dir):
     assert 0.5 * before < out.count() < before
 
 
+def test_rows_without_id_and_clashing_columns(spark, sf0001):
+    rng = random.Random(2)
+    text = made_up(rng, 60)
+    rows = [(1, text, 1), (None, text + " more", 2), (None, "something else", 3), (None, None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int").selectExpr("*", "digest as items", "digest as toxicity")
+    assert cp.new_name(docs, "Toxicity") == "Toxicity_"
+    for name in ("exact dedup", "near duplicates", "decontamination"):
+        out = dict(cp.STAGES)[name](spark, docs, sf0001)
+        assert sorted(tuple(r)[2:] for r in out.collect()) == [(k, k, k) for k in range(1, 5)], name
+
+
+def test_stopped_run_goes_on(spark, sf0001, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name, fails=False):
+        def work(spark, docs, folder):
+            calls.append(name)
+            if fails and calls.count(name) == 1:
+                (tmp_path / "run" / "2-b-1").mkdir()     # as a stopped write leaves it
+                raise RuntimeError("stopped")
+            return docs.selectExpr("*", f"1 as {name}")
+        return name, work
+    monkeypatch.setattr(cp, "STAGES", [stage("a"), stage("b", fails=True), stage("c")])
+    with pytest.raises(RuntimeError):
+        cp.run(spark, sf0001, str(tmp_path / "run"))
+    out = cp.run(spark, sf0001, str(tmp_path / "run"))
+    assert out.columns[-3:] == ["a", "b", "c"] and calls == ["a", "b", "b", "c"]
+
+
 def test_every_stage_takes_an_empty_table(spark, sf0001):
     for name, stage in cp.STAGES:
         assert stage(spark, spark.createDataFrame([], COLUMNS), sf0001).collect() == [], name
