@@ -69,6 +69,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/placelens/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system of its path."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the context's reliable checkpoints at the shared folder."""
     sc = spark.sparkContext
