@@ -105,3 +105,36 @@ def report_lag_profile(landed: Landed) -> DataFrame:
                                        F.countDistinct("campaign_id").alias("campaigns"))
     total = lags.select(F.count(F.lit(1))).scalar()
     return per.select("lag_days", "fetches", "campaigns", (F.col("fetches") / total).alias("share"))
+
+
+def refetch_worklist(landed: Landed) -> DataFrame:
+    """(kind, target, reason): every fetch that is missing, failed or incomplete in the landed tables.
+
+    * ``listing``: no good page landed for an offset of the campaign listing (``failed``).
+    * ``content``: a listed campaign has no body (``missing``) or only failed fetches of it (``failed``).
+    * ``report``: a sent campaign has no report page (``missing``), or its latest report has fewer
+      entries than it says (``incomplete``).  Pages that landed twice count once.
+    """
+    listing = (landed.campaign_pages.groupBy("page_offset").agg(F.count("campaigns").alias("good"))
+               .where("good = 0 and page_offset is not null")
+               .select(F.lit("listing").alias("kind"), F.col("page_offset").cast("string").alias("target"),
+                       F.lit("failed").alias("reason")))
+    campaigns = scan_campaigns(landed.campaign_pages)
+
+    bodies = landed.campaign_html.groupBy("campaign_id").agg(F.count("html").alias("good"))
+    content = campaigns.join(bodies, "campaign_id", "left").where("good is null or good = 0").select(
+        F.lit("content").alias("kind"), F.col("campaign_id").alias("target"),
+        F.when(F.col("good").isNull(), "missing").otherwise("failed").alias("reason"))
+
+    # Entries are counted before anything is shuffled; a hash of the page tells its copies.
+    entries = F.greatest(F.coalesce(F.size("urls_clicked"), F.lit(0)), F.lit(0))
+    pages = landed.click_pages.select("campaign_id", "fetched_at", "page_offset", "total_items", entries.alias("entries"),
+                                      F.xxhash64("urls_clicked").alias("content")).distinct()
+    fetches = pages.groupBy("campaign_id", "fetched_at").agg(
+        (F.sum("entries") < F.max("total_items")).alias("short"))
+    latest = fetches.groupBy("campaign_id").agg(
+        F.max(F.struct("fetched_at", "short"))["short"].alias("short"), F.lit(True).alias("fetched"))
+    report = campaigns.where("send_time is not null").join(latest, "campaign_id", "left").where("fetched is null or short").select(
+        F.lit("report").alias("kind"), F.col("campaign_id").alias("target"),
+        F.when(F.col("fetched").isNull(), "missing").otherwise("incomplete").alias("reason"))
+    return listing.unionByName(content).unionByName(report)

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placelens.functions.urls import with_url_key
 from placelens.session import cut_lineage
 
 TOLERANCE = 1e-12       # of the right-hand side, at which the steps end
@@ -117,3 +118,24 @@ def campaign_adjusted_effect(df: DataFrame, metric: str = "total_clicks") -> Dat
     rows = [(order, int(count), total / count, None if np.isnan(effect) else float(effect))
             for (order, count, total), effect in zip(means, effects)]
     return df.sparkSession.createDataFrame(rows, "order long, rows long, mean double, effect double")
+
+
+def page_lift(df: DataFrame) -> DataFrame:
+    """(page, rows, mean_order, actual, expected, lift): clicks of landing pages against those of their positions.
+
+    A page is a link's URL key without its query.  ``actual`` is the mean click
+    percentage of its rows, ``expected`` the mean that their positions have over
+    all pages; ``lift`` is NULL where nothing is expected.  Rows need a position
+    and a click percentage; repeated rows count.
+    """
+    value = F.nanvl(F.col("click_percentage"), F.lit(None).cast("double"))
+    rows = df.select("url", "order", value.alias("v")).where("order is not null and v is not null")
+    # Equal links are added up first, so that each URL is parsed once per position.
+    links = rows.groupBy("url", "order").agg(F.count("*").alias("n"), F.sum("v").alias("s"))
+    usual = rows.groupBy("order").agg(F.avg("v").alias("usual"))
+    pages = with_url_key(links).select(F.substring_index("url_key", "?", 1).alias("page"), "order", "n", "s")
+    total = F.sum("n")
+    return (pages.join(usual, "order").groupBy("page")
+            .agg(total.alias("rows"), (F.sum(F.col("n") * F.col("order")) / total).alias("mean_order"),
+                 (F.sum("s") / total).alias("actual"), (F.sum(F.col("n") * F.col("usual")) / total).alias("expected"))
+            .withColumn("lift", F.when(F.col("expected") != 0, F.col("actual") / F.col("expected"))))

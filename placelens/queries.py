@@ -209,6 +209,11 @@ def shared_click_links(spark, folder):
     return audits.shared_click_links(landed_tables(spark, folder))
 
 
+def refetch_worklist(spark, folder):
+    """Every fetch that is missing, failed or incomplete in the landed tables."""
+    return audits.refetch_worklist(landed_tables(spark, folder))
+
+
 def report_lag_profile(spark, folder):
     """Report fetches by whole days between send and fetch."""
     return audits.report_lag_profile(landed_tables(spark, folder))
@@ -236,6 +241,11 @@ def campaign_adjusted_position_effect(spark, folder, metric="total_clicks"):
     return position_effects.campaign_adjusted_effect(saved_click_map(spark, folder), metric)
 
 
+def page_lift_over_position(spark, folder):
+    """Landing pages whose links earn more clicks than their positions explain."""
+    return position_effects.page_lift(saved_click_map(spark, folder))
+
+
 def link_position_decay(spark, folder, seed=0):
     """Mean clicks relative to position 1 per segment, with a bootstrap interval over campaigns."""
     return position_decay.position_decay(saved_click_map(spark, folder), seed)
