@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placelens.functions.numeric import safe_ratio
 from placelens.functions.urls import link_host
-from placelens.operators.click_map import Landed, match_inputs
+from placelens.operators.click_map import Landed, keyed_links, match_inputs
 from placelens.operators.links import drop_non_ad_links, kept_links
 from placelens.operators.matching import collapse_click_details, match_links
-from placelens.sources.landed import latest_click_report, scan_campaigns, scan_content
+from placelens.session import cut_lineage, stored
+from placelens.sources.landed import latest_click_report, scan_campaigns, scan_click_details, scan_content
 
 
 def all_matches(landed: Landed) -> tuple[DataFrame, DataFrame]:
@@ -107,6 +109,35 @@ def report_lag_profile(landed: Landed) -> DataFrame:
     return per.select("lag_days", "fetches", "campaigns", (F.col("fetches") / total).alias("share"))
 
 
+def late_click_growth(landed: Landed) -> DataFrame:
+    """Per position, the clicks of its links in the campaigns' first and latest reports, and their growth.
+
+    Only campaigns with entries from two or more fetches count.  Each link is
+    matched to either report on its own; a link without a match or with a NULL
+    count adds 0.  The growth is NULL for a position without clicks at first.
+    """
+    with_entries = landed.click_pages.where(F.size("urls_clicked") > 0)
+    span = with_entries.groupBy("campaign_id").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("latest"))
+    span = stored(span.where("first < latest"))
+    reports = span.select("campaign_id", F.explode(F.array("first", "latest")).alias("fetched_at"),
+                          F.col("latest").alias("newest"))
+    pages = with_entries.join(reports.select("campaign_id", "fetched_at"), ["campaign_id", "fetched_at"], "left_semi")
+
+    # A report takes the place of a campaign, so one match serves both of its reports.
+    report = F.struct("campaign_id", "fetched_at")
+    entries = scan_click_details(pages, distinct_pages=False).withColumn("campaign_id", report)
+    links = keyed_links(landed, span.select("campaign_id", F.lit(None).cast("string").alias("title")))
+    links = links.join(reports, "campaign_id").select(
+        report.alias("campaign_id"), "order", "url", "url_key", (F.col("fetched_at") == F.col("newest")).alias("is_latest"))
+    matched = match_links(links, cut_lineage(collapse_click_details(entries)))
+    clicks = F.coalesce("total_clicks", F.lit(0))
+    sums = matched.groupBy("order").agg(
+        F.count(F.when(F.col("is_latest"), 1)).alias("links"),
+        F.sum(F.when(F.col("is_latest"), 0).otherwise(clicks)).alias("first_clicks"),
+        F.sum(F.when(F.col("is_latest"), clicks).otherwise(0)).alias("latest_clicks"))
+    return sums.withColumn("growth", safe_ratio(F.col("latest_clicks"), F.col("first_clicks")) - 1)
+
+
 def refetch_worklist(landed: Landed) -> DataFrame:
     """(kind, target, reason): every fetch that is missing, failed or incomplete in the landed tables.
 

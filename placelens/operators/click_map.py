@@ -22,14 +22,10 @@ from placelens.functions.urls import with_url_key
 from placelens.operators.campaigns import DEFAULT_DAYS, filter_campaigns, filter_recent, listing_time
 from placelens.operators.links import kept_links
 from placelens.operators.matching import collapse_click_details, match_links
-from placelens.schemas import CLICK_MAP_COLUMNS, METRICS
-
-from placelens.session import bounded_broadcast, cut_lineage
+from placelens.schemas import CLICK_MAP_COLUMNS, ENRICHED_CLICK_MAP, ENRICHED_COLUMNS, METRICS
+from placelens.session import cut_lineage, stored
 from placelens.sources.landed import latest_click_report, scan_campaigns, scan_content
 
-# Selected campaign ids are broadcast to the HTML scan up to this many.
-MAX_BROADCAST_CAMPAIGNS = 2_000_000
-
 
 @dataclass
 class Landed:
@@ -59,10 +55,10 @@ def matched_links(landed: Landed, campaigns: DataFrame) -> DataFrame:
 
     Columns: campaign_id, title, order, link_idx, url, url_key, matched_seq,
     the four metrics (NULL when unmatched) and ``match``.  The chosen
-    campaigns (one small row each) are materialized once, since their size
-    checks and joins read them several times.
+    campaigns (one small row each) are stored once, so the planner knows their
+    size when it joins them to the bodies and the report pages.
     """
-    chosen = cut_lineage(campaigns.select("campaign_id", "title"))
+    chosen = stored(campaigns.select("campaign_id", "title"))
     links, entries = match_inputs(landed, chosen)
     return match_links(links, entries)
 
@@ -73,9 +69,9 @@ def keyed_links(landed: Landed, campaigns: DataFrame | None = None, keep: list[s
     Columns: campaign_id, order, link_idx, url, title, *keep, url_key (title
     is NULL without ``campaigns``).  Bodies are reduced to the chosen
     campaigns by a semi join against their ids before the link extractor, so
-    only their HTML is parsed; the ids are broadcast when a count bounds them
-    (the HTML, the largest table, is then not shuffled), and titles are
-    attached to the much smaller link rows afterwards.
+    only their HTML is parsed, and titles are attached to the much smaller link
+    rows afterwards.  ``campaigns`` should be a stored table, so the planner can
+    broadcast the ids instead of shuffling the HTML.
     """
     keep = keep or []
     bodies = scan_content(landed.campaign_html)
@@ -83,7 +79,7 @@ def keyed_links(landed: Landed, campaigns: DataFrame | None = None, keep: list[s
         links = kept_links(bodies, landed.blocked_hosts).withColumn("title", F.lit(None).cast("string"))
     else:
         ids = campaigns.select("campaign_id")
-        bodies = bodies.join(bounded_broadcast(ids, MAX_BROADCAST_CAMPAIGNS), "campaign_id", "left_semi")
+        bodies = bodies.join(ids, "campaign_id", "left_semi")
         links = kept_links(bodies, landed.blocked_hosts).join(
             campaigns.select("campaign_id", "title", *keep), "campaign_id")
     return with_url_key(links)
@@ -104,7 +100,7 @@ def campaign_entries(landed: Landed, campaign_ids: DataFrame | None = None) -> D
     """
     pages = landed.click_pages
     if campaign_ids is not None:
-        pages = pages.join(bounded_broadcast(campaign_ids, MAX_BROADCAST_CAMPAIGNS), "campaign_id", "left_semi")
+        pages = pages.join(campaign_ids, "campaign_id", "left_semi")
     # Copies of a landed page repeat entries exactly; the collapse absorbs them.
     return cut_lineage(collapse_click_details(latest_click_report(pages, distinct_pages=False)))
 
@@ -129,3 +125,19 @@ def build_click_map(landed: Landed, as_of=None, days: int | None = DEFAULT_DAYS,
     """
     campaigns = select_campaigns(landed, as_of, days, title_filter, predicate)
     return to_click_map(matched_links(landed, campaigns))
+
+
+def merge_into_archive(archive: DataFrame, click_map: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The archive with a new click map in it: an upsert by campaign.
+
+    Archive rows of a campaign that is in ``click_map`` give way to its new
+    rows; all others stay unchanged, repeats and rows without a campaign
+    included.  New rows take their date from ``campaigns`` (campaign_id,
+    send_time), and the columns that a click map lacks are NULL.  ``click_map``
+    is read twice, so it should be a stored one.
+    """
+    dated = click_map.join(campaigns.select("campaign_id", F.col("send_time").alias("date")), "campaign_id", "left")
+    new = dated.select(*[(F.col(f.name) if f.name in dated.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in ENRICHED_CLICK_MAP])
+    kept = archive.join(click_map.select("campaign_id").distinct(), "campaign_id", "left_anti")
+    return kept.select(*ENRICHED_COLUMNS).unionByName(new)

@@ -31,7 +31,7 @@ from placelens.operators.click_map import (Landed, campaign_entries, keyed_links
                                            select_campaigns, to_click_map)
 from placelens.operators.matching import match_links
 from placelens.schemas import CLICK_MAP
-from placelens.session import cut_lineage
+from placelens.session import stored
 from placelens.sources.campaign_log import CampaignLog
 
 ROWS = "rows"
@@ -91,7 +91,7 @@ def pending_campaigns(log: CampaignLog, selected: DataFrame, chunks: int | None
     campaigns, about ``campaigns_per_chunk`` each.
     """
     done = log.latest(REPORT_MANIFEST).select("campaign_id")
-    todo = cut_lineage(selected.select("campaign_id", "title").join(done, "campaign_id", "left_anti"))
+    todo = stored(selected.select("campaign_id", "title").join(done, "campaign_id", "left_anti"))
     if chunks is None:
         chunks = max(1, -(-todo.count() // max(1, int(campaigns_per_chunk))))
     return todo.withColumn("chunk", chunk_of(F.col("campaign_id"), chunks))
@@ -156,11 +156,11 @@ def refresh_click_map(spark: SparkSession, landed: Landed, location: str, as_of=
     """
     log = click_map_log(spark, location)
     selected = select_campaigns(landed, as_of, days, title_filter).select("campaign_id", "title")
-    stored = log.latest(REPORT_MANIFEST).select(
+    known = log.latest(REPORT_MANIFEST).select(
         "campaign_id", F.col("report_fetched_at").alias("stored_at"), F.lit(True).alias("is_stored"))
     newest = newest_fetch(landed.click_pages.join(selected.select("campaign_id"), "campaign_id", "left_semi"))
-    changed = cut_lineage(
-        selected.join(newest, "campaign_id", "left").join(stored, "campaign_id", "left")
+    changed = stored(
+        selected.join(newest, "campaign_id", "left").join(known, "campaign_id", "left")
         .where(F.col("is_stored").isNull() | ~F.col("report_fetched_at").eqNullSafe(F.col("stored_at")))
         .select("campaign_id", "title", F.coalesce("is_stored", F.lit(False)).alias("is_stored")))
     if changed.isEmpty():

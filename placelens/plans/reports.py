@@ -9,14 +9,16 @@ click map is read once per report aggregate, pruned to the columns it needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placelens import queries as q
-from placelens.operators import positions
+from placelens.operators import distributions, positions, trends
 from placelens.operators.campaigns import DEFAULT_DAYS
-from placelens.operators.click_map import build_click_map
-from placelens.session import cut_lineage, new_run_dir
-from placelens.sources.click_map_io import read_click_map, write_click_map, write_dataset, write_reports
-from placelens.sources.landed import scan_click_details, validate_click_details
+from placelens.operators.click_map import build_click_map, merge_into_archive
+from placelens.session import cut_lineage, new_run_dir, stored
+from placelens.schemas import METRICS
+from placelens.sources.click_map_io import conform, read_click_map, write_click_map, write_dataset, write_reports
+from placelens.sources.landed import scan_campaigns, scan_click_details, validate_click_details
 from placelens import tables
 
 STATS_REPORT = "top_positions_stats"
@@ -24,6 +26,8 @@ COMPARISON_REPORT = "position_comparison"
 BEST_REPORT = "best_position"
 DROP_REPORT = "position_drop"
 SUMMARY_REPORT = "click_map_summary"
+CHART_TABLE = "position_chart"
+HEATMAP_TABLE = "metric_heatmap"
 
 
 def position_reports(click_map: DataFrame, top_n: int = 3) -> dict[str, DataFrame]:
@@ -69,6 +73,44 @@ def validate_and_quarantine(spark: SparkSession, click_pages: DataFrame, out_dir
     return full.select("campaign_id", "fetched_at", "seq", "url", "valid", "reason")
 
 
+def position_chart(click_map: DataFrame) -> DataFrame:
+    """Per metric and position: mean, smoothed mean, and rows by tier against the whole table's quartiles."""
+    charts = None
+    for metric in METRICS:
+        tiers = distributions.quantile_tiers(click_map, metric).groupBy("order").agg(
+            *[F.count(F.when(F.col("tier") == tier, 1)).alias(tier) for tier in ("high", "mid", "low")])
+        chart = trends.smoothed_trend(click_map, metric).join(tiers, "order").select(
+            F.lit(metric).alias("metric"), "order", "mean", "smoothed", "high", "mid", "low")
+        charts = chart if charts is None else charts.unionByName(chart)
+    return charts
+
+
+def write_chart_tables(spark: SparkSession, click_map: DataFrame, out_dir: str, top_n: int = 3) -> DataFrame:
+    """Write the tables behind the position charts, the comparison bars (positions 1..top_n) and the heatmap.
+
+    Writing again replaces what readers of the three tables see.  Returns the
+    position chart table, read back.
+    """
+    wanted = positions.first_positions(top_n)
+    chart = write_dataset(position_chart(click_map), f"{out_dir}/{CHART_TABLE}")
+    write_dataset(positions.relative_means(click_map, wanted), f"{out_dir}/{COMPARISON_REPORT}")
+    write_dataset(positions.metric_matrix(click_map), f"{out_dir}/{HEATMAP_TABLE}")
+    return spark.read.parquet(chart)
+
+
+def archive_click_map(spark: SparkSession, landed, archive: DataFrame, location: str, as_of=None,
+                      days=DEFAULT_DAYS, title_filter: str = "") -> DataFrame:
+    """Build a click map and write the archive with it as a new version below ``location``.
+
+    Running it again on its own result changes nothing.  ``archive`` may be
+    the version that ``location`` holds: it is never changed in place, so a run
+    that stops leaves it whole.
+    """
+    new = stored(build_click_map(landed, as_of, days, title_filter))
+    merged = merge_into_archive(conform(archive, nan_as_null=False), new, scan_campaigns(landed.campaign_pages))
+    return spark.read.parquet(write_dataset(merged, location))
+
+
 # -------------------------------------------------- jobs over a data folder
 
 def save_click_map(spark: SparkSession, click_map: DataFrame, out_dir: str, with_summary: bool = True) -> DataFrame:
@@ -115,6 +157,18 @@ def analyze_click_map_job(spark, folder, top_n=3):
     return analyze(spark, source, new_run_dir(spark, "reports"), top_n)[COMPARISON_REPORT]
 
 
+def write_chart_tables_job(spark, folder, top_n=3):
+    """Write the chart tables of the saved archive; returns the position chart table."""
+    return write_chart_tables(spark, q.saved_click_map(spark, folder), new_run_dir(spark, "charts"), top_n)
+
+
+def archive_click_map_job(spark, folder, as_of=None, days=DEFAULT_DAYS, title_filter=""):
+    """Add a newly built click map to the archive of earlier ones; returns the whole archive."""
+    archive = tables.load(spark, folder, tables.LINK_PLACEMENTS)
+    return archive_click_map(spark, q.landed_tables(spark, folder), archive,
+                             f"{new_run_dir(spark, 'archive')}/{tables.LINK_PLACEMENTS}", as_of, days, title_filter)
+
+
 def rerun_reports_job(spark, folder, top_n=3):
     """Restart from the saved click map (no build); returns the statistics report."""
     source = tables.load(spark, folder, tables.LINK_PLACEMENTS)

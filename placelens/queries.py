@@ -214,6 +214,11 @@ def refetch_worklist(spark, folder):
     return audits.refetch_worklist(landed_tables(spark, folder))
 
 
+def late_click_growth(spark, folder):
+    """Per position, how much clicks grew between a campaign's first and latest report."""
+    return audits.late_click_growth(landed_tables(spark, folder))
+
+
 def report_lag_profile(spark, folder):
     """Report fetches by whole days between send and fetch."""
     return audits.report_lag_profile(landed_tables(spark, folder))
@@ -394,7 +399,7 @@ def streaming_position_stats(spark, folder):
     from placelens.streaming import aggregates
     run = new_run_dir(spark, "streaming_position_stats")
     agg = aggregates.position_stats_stream(_read_click_map(spark, tables.stream(spark, folder, tables.LINK_PLACEMENTS)))
-    return aggregates.run_to_table(agg, f"{run}/table", f"{run}/checkpoint", ["order"], aggregates.POSITION_STATS)
+    return aggregates.run_to_table(agg, f"{run}/table", f"{run}/checkpoint", aggregates.POSITION_STATS)
 
 
 def streaming_daily_clicks(spark, folder):
@@ -403,8 +408,7 @@ def streaming_daily_clicks(spark, folder):
     from placelens.streaming import aggregates
     run = new_run_dir(spark, "streaming_daily_clicks")
     agg = aggregates.daily_clicks_stream(_read_click_map(spark, tables.stream(spark, folder, tables.LINK_PLACEMENTS)))
-    return aggregates.run_to_table(agg, f"{run}/table", f"{run}/checkpoint", ["day", "order"],
-                                   aggregates.DAILY_CLICKS)
+    return aggregates.run_to_table(agg, f"{run}/table", f"{run}/checkpoint", aggregates.DAILY_CLICKS)
 
 
 def streaming_click_map(spark, folder, as_of=None, days=camp_ops.DEFAULT_DAYS, title_filter=""):

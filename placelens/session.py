@@ -97,12 +97,14 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df, max_rows: int):
-    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows, else unchanged.
+def stored(df):
+    """``df`` written once as a table in the shared folder and read back.
 
     Used for the small side of a join whose other side is large (HTML bodies,
-    report pages), so the large side is not shuffled while the small side
-    provably fits; beyond the bound the planner's shuffle join is kept.
+    report pages).  Spark knows the size in bytes of a written table, so the
+    planner broadcasts it where it fits ``spark.sql.autoBroadcastJoinThreshold``
+    and the large side is then not shuffled.
     """
-    from pyspark.sql import functions as F
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    path = new_run_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

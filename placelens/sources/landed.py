@@ -14,14 +14,10 @@ from pyspark.sql import functions as F
 
 from placelens.functions.numeric import nan_to_null
 from placelens.schemas import METRICS
-from placelens.session import bounded_broadcast
+from placelens.session import stored
 
 ENTRY_COLUMNS = ["campaign_id", "fetched_at", "seq", "url", *METRICS]
 
-# Newest-fetch keys (campaign id, timestamp) are broadcast to the page scan up
-# to this many campaigns, so pages (arrays of entries) are not shuffled.
-MAX_BROADCAST_FETCHES = 2_000_000
-
 
 def scan_campaigns(pages: DataFrame) -> DataFrame:
     """One row per listed campaign id: campaign_id, title, send_time.
@@ -57,9 +53,15 @@ def _entries(pages: DataFrame) -> DataFrame:
                      *[F.col(f"e.{c}").alias(c) for c in ["url", *METRICS]])
 
 
-def scan_click_details(click_pages: DataFrame) -> DataFrame:
-    """One row per tracked-URL entry of every fetch, seq = page offset + array position."""
-    return _entries(_distinct_pages(click_pages))
+def scan_click_details(click_pages: DataFrame, distinct_pages: bool = True) -> DataFrame:
+    """One row per tracked-URL entry of every fetch, seq = page offset + array position.
+
+    ``distinct_pages=False`` skips removing landed copies of a page (a shuffle
+    of whole pages): for consumers that reduce entries by (min seq, value at
+    max seq), a copy adds entries identical in seq and values, which change
+    nothing.
+    """
+    return _entries(_distinct_pages(click_pages) if distinct_pages else click_pages)
 
 
 def latest_click_report(click_pages: DataFrame, distinct_pages: bool = True) -> DataFrame:
@@ -67,15 +69,11 @@ def latest_click_report(click_pages: DataFrame, distinct_pages: bool = True) ->
 
     The newest fetch per campaign is found on the two key columns alone, then
     only that fetch's pages are kept (a semi join) before they are exploded.
-    ``distinct_pages=False`` skips removing landed copies of a page (a shuffle
-    of whole pages): for consumers that reduce entries by (min seq, value at
-    max seq), a copy adds entries identical in seq and values, which change
-    nothing.
+    ``distinct_pages`` is that of :func:`scan_click_details`.
     """
     newest = click_pages.groupBy("campaign_id").agg(F.max("fetched_at").alias("fetched_at"))
-    pages = click_pages.join(bounded_broadcast(newest, MAX_BROADCAST_FETCHES), ["campaign_id", "fetched_at"],
-                             "left_semi")
-    return _entries(_distinct_pages(pages) if distinct_pages else pages)
+    pages = click_pages.join(stored(newest), ["campaign_id", "fetched_at"], "left_semi")
+    return scan_click_details(pages, distinct_pages)
 
 
 def validate_click_details(entries: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 Rows may arrive in any order and long after their send date, so no
 watermark drops them: the state holds one small row per key (per position,
 or per day and position), which grows with the calendar and the number of
-positions, not with the number of rows.  Update mode emits only the keys a
-micro-batch changed; :class:`~placelens.streaming.sinks.KeyedLog` keeps the
-newest value of each key.  Every aggregate is a count or a sum, so the final
-result does not depend on arrival order or batch sizes.
+positions, not with the number of rows.  Each micro-batch writes the whole
+small table as a new version, and readers take the newest complete one.  Every
+aggregate is a count or a sum, so the final result does not depend on arrival
+order or batch sizes.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from placelens.functions.numeric import nan_to_null
 from placelens.schemas import METRICS
-from placelens.streaming.sinks import KeyedLog
+from placelens.sources.click_map_io import current_run, write_dataset
 
 POSITION_STATS = T.StructType([T.StructField("order", T.LongType()), T.StructField("rows", T.LongType())] + [
     f for m in METRICS for f in (
@@ -47,20 +47,21 @@ def daily_clicks_stream(rows: DataFrame, time_col: str = "date") -> DataFrame:
                  F.coalesce(F.sum("total_clicks"), F.lit(0)).cast("bigint").alias("total_clicks")))
 
 
-def run_to_table(agg: DataFrame, location: str, checkpoint: str, keys: list[str],
-                 schema: T.StructType, trigger: dict | None = None) -> DataFrame:
-    """Run a streaming aggregate into a keyed table below ``location``; return the table.
+def run_to_table(agg: DataFrame, location: str, checkpoint: str, schema: T.StructType,
+                 trigger: dict | None = None) -> DataFrame:
+    """Run a streaming aggregate into a table below ``location``; return the table.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
     what is available now and stop).  The checkpoint makes a restarted query
-    continue where it stopped, with its aggregation state.
+    continue where it stopped, with its aggregation state; a micro-batch that
+    Spark replays writes the same table again.
     """
     spark: SparkSession = agg.sparkSession
-    sink = KeyedLog(spark, location, keys)
-    query = (agg.writeStream.outputMode("update")
+    query = (agg.writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, epoch: sink.write(df, epoch))
+             .foreachBatch(lambda df, epoch: write_dataset(df, location))
              .trigger(**(trigger or {"availableNow": True}))
              .start())
     query.awaitTermination()
-    return sink.current(schema).select(*schema.fieldNames())
+    newest = current_run(spark, location)
+    return spark.read.schema(schema).parquet(newest) if newest else spark.createDataFrame([], schema)

@@ -31,7 +31,7 @@ from placelens.operators.campaigns import DEFAULT_DAYS
 from placelens.operators.click_map import Landed, matched_links, select_campaigns, to_click_map
 from placelens.plans.incremental import REPORT_MANIFEST, ROWS, newest_fetch, rematch_stored, stored_click_map
 from placelens.schemas import CLICK_PAGES
-from placelens.session import cut_lineage
+from placelens.session import cut_lineage, stored
 from placelens.sources.campaign_log import CampaignLog
 
 PAGES = "pages"
@@ -56,8 +56,8 @@ def apply_pages(log: CampaignLog, landed: Landed, selected: DataFrame, batch: Da
     if pages.isEmpty():
         return
     touched = pages.select("campaign_id").distinct()
-    stored = log.current(PAGES, CLICK_PAGES, REPORT_MANIFEST, campaigns=touched)
-    candidates = stored.unionByName(pages)
+    before = log.current(PAGES, CLICK_PAGES, REPORT_MANIFEST, campaigns=touched)
+    candidates = before.unionByName(pages)
     newest = newest_fetch(candidates).withColumnRenamed("report_fetched_at", "fetched_at")
     # Campaigns whose newest fetch received pages in this batch.
     affected = pages.join(newest, ["campaign_id", "fetched_at"], "left_semi").select("campaign_id").distinct()
@@ -84,7 +84,7 @@ def run_click_map_stream(spark: SparkSession, landed: Landed, pages_stream: Data
     click map of the selected campaigns.
     """
     log = CampaignLog(spark, location)
-    selected = cut_lineage(select_campaigns(landed, as_of, days, title_filter).select("campaign_id", "title"))
+    selected = stored(select_campaigns(landed, as_of, days, title_filter).select("campaign_id", "title"))
     seed(log, landed, selected)
     query = (pages_stream.writeStream
              .option("checkpointLocation", checkpoint)

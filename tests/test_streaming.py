@@ -41,7 +41,7 @@ def test_position_stats_any_order(spark, odd_dir, tmp_path, seed):
     landing = _land_in_pieces(src, tmp_path / "landing", 5, seed)
     rows = read_click_map(spark, _stream(spark, landing, src))
     out = aggregates.run_to_table(aggregates.position_stats_stream(rows), str(tmp_path / "table"),
-                                  str(tmp_path / "ckpt"), ["order"], aggregates.POSITION_STATS)
+                                  str(tmp_path / "ckpt"), aggregates.POSITION_STATS)
     batch = aggregates.position_stats_stream(read_click_map(spark, spark.read.parquet(src)))
     got, want = _sorted(out), _sorted(batch.select(*out.columns))
     assert len(got) == len(want)
@@ -54,7 +54,7 @@ def test_daily_clicks_late_rows(spark, odd_dir, tmp_path):
     landing = _land_in_pieces(src, tmp_path / "landing", 4, 7)
     rows = read_click_map(spark, _stream(spark, landing, src))
     out = aggregates.run_to_table(aggregates.daily_clicks_stream(rows), str(tmp_path / "table"),
-                                  str(tmp_path / "ckpt"), ["day", "order"], aggregates.DAILY_CLICKS)
+                                  str(tmp_path / "ckpt"), aggregates.DAILY_CLICKS)
     batch = aggregates.daily_clicks_stream(read_click_map(spark, spark.read.parquet(src)))
     assert _sorted(out) == _sorted(batch)
 
@@ -80,7 +80,7 @@ def test_stream_resumes_from_its_checkpoint(spark, odd_dir, tmp_path):
     def run():
         rows = read_click_map(spark, spark.readStream.schema(schema).parquet(str(landing)))
         return aggregates.run_to_table(aggregates.daily_clicks_stream(rows), str(tmp_path / "table"),
-                                       str(tmp_path / "ckpt"), ["day", "order"], aggregates.DAILY_CLICKS)
+                                       str(tmp_path / "ckpt"), aggregates.DAILY_CLICKS)
 
     run()
     pq.write_table(table.slice(half), landing / "part-1.parquet")
