@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from placelens import tables
 from placelens.llm.words import PUNCTUATION, SHINGLE_WORDS, by_bytes, mix, split_words
+from placelens.session import cut_lineage
 
 RADIUS = 7                 # bits; with four blocks, one of them has at most one wrong bit
 SIMILARITY = 0.75
@@ -36,7 +37,7 @@ class Items(NamedTuple):
     ids: list[int]
     shingles: list[np.ndarray]
     lengths: np.ndarray
-    shared: dict[int, float]                    # weight of shingles that several items have
+    weights: list[np.ndarray]                   # of each item's shingles: less if other items have them too
     index: dict[int, tuple[np.ndarray, ...]]    # length: fingerprints, items, offsets, block starts, block entries
 
 
@@ -69,15 +70,19 @@ def _fingerprints(sums: np.ndarray, length: int) -> np.ndarray:
     return np.packbits(sums[length:] - sums[:-length] > length // 2, axis=1).view(np.uint64).ravel()
 
 
-def prepare(ids: list[int], texts: list[str]) -> Items:
-    """Index benchmark items; those with fewer than five words have no shingle and are left out."""
+def prepare(ids: list[int], texts: list[str], shared: list[dict[int, int]] | None = None) -> Items:
+    """Index benchmark items; those with fewer than five words have no shingle and are left out.
+
+    ``shared`` tells for each item which of its shingles other items have too, and how many items have them.
+    """
     words = split_words(pa.array(texts, pa.string()), PUNCTUATION)
-    each = [(i, words.hashes[a:b]) for i, a, b in zip(ids, words.bounds, words.bounds[1:]) if b - a >= SHINGLE_WORDS]
-    shingles = [_shingles(w) for _, w in each]
-    known, counts = np.unique(np.concatenate(shingles or [np.zeros(0, np.uint64)]), return_counts=True)
-    shared = {int(k): 1 / int(c) for k, c in zip(known[counts > 1], counts[counts > 1])}
+    each = [(i, words.hashes[a:b], others) for i, a, b, others in
+            zip(ids, words.bounds, words.bounds[1:], shared or [{}] * len(ids)) if b - a >= SHINGLE_WORDS]
+    shingles = [_shingles(w) for _, w, _ in each]
+    weights = [np.array([1 / others.get(s, 1) for s in own.view(np.int64).tolist()])
+               for own, (_, _, others) in zip(shingles, each)]
     by_length: dict[int, list[tuple[int, int, int]]] = {}
-    for k, (_, w) in enumerate(each):
+    for k, (_, w, _) in enumerate(each):
         length = _window_length(len(w))
         prints = _fingerprints(_sums(w), length)
         for offset in {0, len(w) - length}:
@@ -92,7 +97,7 @@ def prepare(ids: list[int], texts: list[str]) -> Items:
         starts = np.searchsorted(keys.ravel()[order], np.arange((4 << 16) + 1))
         index[length] = (prints, np.array([k for _, k, _ in found]), np.array([o for _, _, o in found]),
                          starts, order // (4 * len(near)))
-    return Items([i for i, _ in each], shingles, np.array([len(w) for _, w in each]), shared, index)
+    return Items([i for i, _, _ in each], shingles, np.array([len(w) for _, w, _ in each]), weights, index)
 
 
 def _candidates(words: np.ndarray, items: Items) -> set[tuple[int, int]]:
@@ -120,12 +125,11 @@ def _candidates(words: np.ndarray, items: Items) -> set[tuple[int, int]]:
     return found
 
 
-def similarity(a: np.ndarray, b: np.ndarray, shared: dict[int, float]) -> float:
-    """Weighted Jaccard similarity; a shingle counts less the more benchmark items have it."""
-    def weight(shingles):
-        return sum(shared.get(s, 1.0) for s in shingles.tolist()) if shared else float(len(shingles))
-    both = weight(np.intersect1d(a, b, assume_unique=True))
-    return both / (weight(a) + weight(b) - both)
+def similarity(item: np.ndarray, weights: np.ndarray, passage: np.ndarray) -> float:
+    """Weighted Jaccard similarity of shingles; those that the item lacks count 1."""
+    _, at, _ = np.intersect1d(item, passage, assume_unique=True, return_indices=True)
+    both = weights[at].sum()
+    return float(both / (both + np.delete(weights, at).sum() + len(passage) - len(at)))
 
 
 def find_items(column: pa.Array, items: Items) -> list[list[dict]]:
@@ -139,7 +143,7 @@ def find_items(column: pa.Array, items: Items) -> list[list[dict]]:
         begin, end = max(first, int(words.bounds[text])), min(first + size, int(words.bounds[text + 1]))
         if end - begin < SHINGLE_WORDS:
             continue
-        value = similarity(items.shingles[item], _shingles(words.hashes[begin:end]), items.shared)
+        value = similarity(items.shingles[item], items.weights[item], _shingles(words.hashes[begin:end]))
         if value >= SIMILARITY:
             place = begin - int(words.bounds[text])
             best[text][item] = max(best[text].get(item, (0.0, 0)), (value, -place))
@@ -154,21 +158,40 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, column: str = "benc
     length has a weighted similarity of 0.75 or more (case and punctuation do
     not count).  Null or empty texts hold nothing, and items of fewer than five
     words are held by nothing.  A column of that name is replaced, all others
-    stay.  The benchmark is searched in blocks of ITEMS_AT_ONCE items, so no
-    task holds more than one block, however long it is.
+    stay.  A shingle of an item counts less the more items of the whole benchmark
+    have it.  The benchmark is searched in blocks of ITEMS_AT_ONCE items; the
+    texts are stored between two blocks, so no task holds more than one block,
+    however long the benchmark is.
     """
     docs = docs.drop(column).withColumn(column, F.array().cast(MATCHES))
-    rows = benchmark.where("text is not null").select("item_id", "text").toLocalIterator()
     block: list = []
-    for row in rows:
-        block.append(row)
+    for row in _with_shared_shingles(benchmark).toLocalIterator():
         if len(block) == ITEMS_AT_ONCE:
-            docs, block = _search(docs, block, column), []
+            docs, block = cut_lineage(_search(docs, block, column)), []
+        block.append(row)
     return _search(docs, block, column) if block else docs
 
 
+def _with_shared_shingles(benchmark: DataFrame) -> DataFrame:
+    """(item_id, text, shared): the items, and the number of items that have each shingle that is not theirs alone."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = split_words(batch.column("text"), PUNCTUATION)
+            own = [_shingles(words.hashes[a:b]).view(np.int64) if b - a >= SHINGLE_WORDS else []
+                   for a, b in zip(words.bounds, words.bounds[1:])]
+            yield batch.append_column("shingles", pa.array(own, pa.list_(pa.int64())))
+    items = benchmark.where("text is not null").select(
+        F.monotonically_increasing_id().alias("row"), F.col("item_id").cast("bigint").alias("item_id"), "text")
+    items = cut_lineage(items.mapInArrow(run, "row long, item_id long, text string, shingles array<long>"))
+    each = items.select("row", F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count("*").alias("items")).where("items > 1")
+    shared = each.join(counts, "shingle").groupBy("row").agg(
+        F.map_from_entries(F.collect_list(F.struct("shingle", "items"))).alias("shared"))
+    return items.join(shared, "row", "left").select("item_id", "text", "shared")
+
+
 def _search(docs: DataFrame, block: list, column: str) -> DataFrame:
-    items = prepare([r["item_id"] for r in block], [r["text"] for r in block])
+    items = prepare([r["item_id"] for r in block], [r["text"] for r in block], [r["shared"] or {} for r in block])
     fields = [f for f in docs.schema if f.name != column]
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64())]))
 

@@ -1,6 +1,7 @@
 """Benchmark decontamination on planted passages."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,36 @@ def test_matches_an_exhaustive_search(spark, sf001):
     assert len(found - held) <= 0.1 * len(held)
 
 
+def test_items_weigh_the_same_in_every_block(spark, monkeypatch):
+    """Similarities equal a direct computation over the whole benchmark, however many items are searched at once."""
+    rng = random.Random(4)
+    stem = passage(rng, 40).split()
+    items = [(i, " ".join([*stem, *passage(rng, 20).split()])) for i in range(7)] + [(7, passage(rng, 50))]
+    texts = [(i, f"{passage(rng, 30)} {' '.join(text.split()[:-k] if k else text.split())} {passage(rng, 30)}")
+             for i, text in items for k in (0, 2)]
+
+    def shingles(words):
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    having = Counter(s for _, text in items for s in shingles(text.split()))
+
+    def weighted(item, words):
+        own = shingles(item)
+        return max(sum(1 / having[s] for s in own & there) / (sum(1 / having[s] for s in own) + len(there - own))
+                   for there in (shingles(words[i:i + len(item)]) for i in range(len(words) - len(item) + 1)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    results = []
+    for at_once in (3, 100):
+        monkeypatch.setattr(dc, "ITEMS_AT_ONCE", at_once)
+        marked = dc.mark_contaminated(docs, benchmark).collect()
+        results.append(sorted((r["text"], m["item_id"], m["similarity"]) for r in marked for m in r["benchmark_items"]))
+    assert results[0] == results[1] and {i for _, i, _ in results[0]} == set(range(8))
+    for text, i, value in results[0]:
+        assert value <= weighted(items[i][1].split(), text.split()) + 1e-9
+        if items[i][1] in text:
+            assert value == 1
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
