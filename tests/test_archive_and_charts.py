@@ -59,8 +59,11 @@ def test_chart_tables(spark, data_root, tmp_path, folder):
             low = values[int(at)]
             cuts.append(low + (at - int(at)) * (values[min(int(at) + 1, len(values) - 1)] - low))
         trend = {r["order"]: (r["mean"], r["smoothed"]) for r in trends.smoothed_trend(cm, metric).collect()}
+        by_order = {}
+        for x in rows:
+            by_order.setdefault(x["order"], []).append(x[metric])
         for r in (r for r in out if r["metric"] == metric):
-            own = [x[metric] for x in rows if x["order"] == r["order"]]
+            own = by_order[r["order"]]
             high = sum(v is not None and v > cuts[1] for v in own)
             mid = sum(v is not None and cuts[0] < v <= cuts[1] for v in own)
             assert (r["high"], r["mid"], r["low"]) == (high, mid, len(own) - high - mid)
