@@ -129,7 +129,7 @@ def similarity(item: np.ndarray, weights: np.ndarray, passage: np.ndarray) -> fl
     """Weighted Jaccard similarity of shingles; those that the item lacks count 1."""
     _, at, _ = np.intersect1d(item, passage, assume_unique=True, return_indices=True)
     both = weights[at].sum()
-    return float(both / (both + np.delete(weights, at).sum() + len(passage) - len(at)))
+    return float(both / (both + np.delete(weights, at).sum() + (len(passage) - len(at))))
 
 
 def find_items(column: pa.Array, items: Items) -> list[list[dict]]:
