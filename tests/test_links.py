@@ -1,9 +1,11 @@
 """Anchor extraction and the link pipeline (drop, exclude, dedupe, number)."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from placelens.functions import html
 from placelens.operators import links
 from placelens.functions.html import anchor_hrefs
 from tests import brute
@@ -79,3 +81,10 @@ def test_kept_links_agree_with_plain_python(spark, data_root, folder):
 ])
 def test_tokenizer_rules(html, expected):
     assert anchor_hrefs(html) == expected
+
+
+def test_hrefs_leave_a_few_bodies_at_a_time():
+    bodies = pa.array([f'<a href="{i}">' for i in range(5 * html.BODIES + 3)] + [None, ""])
+    parts = list(html.extract_hrefs.func(iter([bodies, bodies[:0]])))
+    assert max(map(len, parts)) == html.BODIES
+    assert [h for part in parts for h in part.to_pylist()] == [[str(i)] for i in range(len(bodies) - 2)] + [[], []]
