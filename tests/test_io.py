@@ -65,3 +65,15 @@ def test_quarantine_split(spark, sf0001, tmp_path):
     bad = spark.read.parquet(glob.glob(str(tmp_path / "v" / "quarantine" / "run=*"))[0])
     good = spark.read.parquet(glob.glob(str(tmp_path / "v" / "valid" / "run=*"))[0])
     assert bad.count() == n_bad and good.count() + n_bad == tagged.count()
+
+
+def test_a_click_map_is_built_once(spark, tmp_path):
+    built = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+    cm = spark.createDataFrame(ODD_ROWS, CLICK_MAP).coalesce(1)
+    assert write_click_map(spark, cm.mapInArrow(count, CLICK_MAP), str(tmp_path / "cm")).count() == len(ODD_ROWS)
+    assert built.value == len(ODD_ROWS)
