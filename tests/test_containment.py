@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from placelens import queries as q
+from placelens.operators import matching
 from placelens.operators.matching import match_fuzzy
 from tests import brute
 
@@ -43,3 +44,21 @@ def test_landed_tables(spark, data_root, folder):
     assert rows and any(r["matched_seq"] is not None for r in rows)
     for r in rows:
         assert r["matched_seq"] == first_match(r["url_key"], entries.get(r["campaign_id"], []))
+
+
+def test_windows_filed_nowhere_are_dropped_before_the_join(spark, monkeypatch):
+    outer = spark.createDataFrame([("c", f"https://shop.example/{i}/sale") for i in range(50)], "campaign_id string, okey string")
+    inner = spark.createDataFrame([("c", "/7/sale"), ("c", "nowhere")], "campaign_id string, ikey string")
+    looked_up = []
+    join = type(outer).join
+
+    def counted(left, right, on=None, how=None):
+        if on == ["campaign_id", "h"]:
+            looked_up.append(left.count())
+        return join(left, right, on, how)
+    monkeypatch.setattr(type(outer), "join", counted)
+    expected = [("https://shop.example/7/sale", "/7/sale")]
+    for most in (1000, 1):
+        monkeypatch.setattr(matching, "MOST_HASHES", most)
+        assert [(r.okey, r.ikey) for r in matching._contained(outer, inner).collect()] == expected
+    assert looked_up[0] <= 50 < 1000 < looked_up[1]
