@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from placelens.session import cut_lineage
 
 BLOCK = 1024          # campaigns in a block, about
+TOGETHER = 8          # blocks whose resamples one task adds up before they are shuffled
+POSITIONS = 64        # positions resampled at once
 RESAMPLES = 2000
 TAIL = 0.027          # share of resamples beyond each end of the interval; a bit inside of 2.5%
 
@@ -45,10 +47,16 @@ def _resample(cells: pd.DataFrame, sizes: np.ndarray, resamples: int, seed: int)
     count = campaign.max() + 1
     drawn = np.random.default_rng([*key, block]).multinomial(
         _draws(sizes, block, resamples, key), np.full(count, 1 / count)).T.astype(float)
+    orders, row = np.unique(cells["order"], return_inverse=True)
     found = []
-    for order, at in cells.reset_index(drop=True).groupby("order").indices.items():
-        weights = drawn[campaign[at]]
-        found.append((segment, order, cells["n"].to_numpy()[at] @ weights, cells["s"].to_numpy()[at] @ weights))
+    for start in range(0, len(orders), POSITIONS):
+        at = np.flatnonzero((row >= start) & (row < start + POSITIONS))
+        sums = []
+        for column in ("n", "s"):
+            table = np.zeros((min(POSITIONS, len(orders) - start), count))
+            table[row[at] - start, campaign[at]] = cells[column].to_numpy()[at]
+            sums.append(table @ drawn)
+        found += [(segment, order, n, s) for order, n, s in zip(orders[start:start + POSITIONS], *sums)]
     return pd.DataFrame(found, columns=["segment", "order", "n", "s"])
 
 
@@ -77,13 +85,19 @@ def position_decay(df: DataFrame, seed: int = 0, resamples: int = RESAMPLES) ->
     blocks = {segment: np.array([found.get(b, 0) for b in range(max(found) + 1)]) for segment, found in dealt.items()}
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        return _resample(group, blocks[group["segment"].iloc[0]], resamples, seed)
-
-    drawn = (cells.groupBy("segment", "block").applyInPandas(
+        segment, sums = group["segment"].iloc[0], {}
+        for _, cells in group.groupby("block"):
+            for _, order, n, s in _resample(cells, blocks[segment], resamples, seed).itertuples(index=False):
+                before = sums.get(order)
+                sums[order] = (n, s) if before is None else (before[0] + n, before[1] + s)
+        return pd.DataFrame([(segment, order, n, s) for order, (n, s) in sums.items()],
+                            columns=["segment", "order", "n", "s"])
+
+    drawn = (cells.groupBy("segment", F.floor(F.col("block") / TOGETHER)).applyInPandas(
         run, "segment string, order long, n array<double>, s array<double>")
         .select("segment", "order", F.posexplode(F.arrays_zip("n", "s")).alias("resample", "c"))
-        .groupBy("segment", "order", "resample").agg(F.sum("c.n").alias("n"), F.sum("c.s").alias("s"))
-        .where("n > 0").select("segment", "order", "resample", (F.col("s") / F.col("n")).alias("mean")))
+        .where("c.n > 0").groupBy("segment", "order", "resample").agg(F.sum("c.n").alias("n"), F.sum("c.s").alias("s"))
+        .select("segment", "order", "resample", (F.col("s") / F.col("n")).alias("mean")))
     drawn = cut_lineage(drawn)
     first = drawn.where("order = 1 and mean <> 0").select("segment", "resample", F.col("mean").alias("first"))
     ends = (drawn.join(first, ["segment", "resample"]).groupBy("segment", "order")

@@ -55,3 +55,15 @@ def test_odd_tables(spark, odd_dir):
     rows = q.link_position_decay(spark, odd_dir).collect()
     assert rows and all(r["low"] <= r["high"] for r in rows if r["low"] is not None)
     assert all((r["relative"], r["low"], r["high"]) == (1, 1, 1) for r in rows if r["order"] == 1 and r["relative"])
+
+
+def test_blocks_added_up_together_give_the_same_rows(spark, monkeypatch):
+    from placelens.operators import position_decay as decay
+    rows = [("s", f"c{c}", o, (c * 7 + o * 3) % 11) for c in range(60) for o in range(1, 4 + c % 3)]
+    df = spark.createDataFrame(rows, "segment string, campaign_id string, order long, total_clicks long")
+    monkeypatch.setattr(decay, "BLOCK", 8)
+    found = []
+    for together in (1, 8):
+        monkeypatch.setattr(decay, "TOGETHER", together)
+        found.append(sorted(map(tuple, decay.position_decay(df, resamples=50).collect())))
+    assert found[0] == found[1] and len(found[0]) == 5
