@@ -4,14 +4,14 @@ A word enters the network as the sum of its own vector (if it was seen in
 training) and the mean vector of its five-byte pieces, so inflected and unseen
 forms are understood too.  Gated recurrent units read each window in both
 directions, attention pools their states, and a text is as toxic as its worst
-window.  Training runs in numpy on a bounded sample of labelled texts; scoring
-runs in Arrow batches on the executors.
+window.  Training and scoring both run in Arrow batches on the executors.
+Training deals the labelled texts into parts, fits a copy of the network to each
+part and goes on from the mean of the copies, so it learns from every one of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,10 +27,10 @@ from placelens.session import cut_lineage
 WINDOW, STRIDE = 32, 24          # words
 STATE, INPUT = 8, 12             # sizes of a direction's state and of a word's vector
 PIECE = 5                        # bytes of a piece of a word
-TRAINING_TEXTS = {0: 2000, 1: 800}   # labelled texts learned from at most, clean and toxic; as many set the zero
-TRAINING_BYTES = 4000            # longest text to learn from (scoring has no limit)
+PART_BYTES = 10 << 20            # labelled text that one task learns from, about
 LEAST_SHARE = 0.01               # of the training texts in which a known word or piece occurs (2 at least)
-STEPS, BATCH, RATE = 500, 128, 0.005
+STEPS, WORST_STEPS = 250, 60     # least number of steps over all windows, and over the worst ones in each of two rounds
+BATCH, RATE = 128, 0.005
 FOLDS = 5                        # fold 0 is held out
 
 
@@ -88,6 +88,16 @@ def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(known[at] == values, at, len(known))
 
 
+def _sums(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows that belong to each place from 0 to size - 1."""
+    out = np.zeros((size, rows.shape[1]), rows.dtype)
+    order = np.argsort(places, kind="stable")
+    found, first = np.unique(places[order], return_index=True)
+    if len(found):
+        out[found] = np.add.reduceat(rows[order], first, axis=0)
+    return out
+
+
 class Network:
     """Parameters and passes of the network; plain arrays, so it travels with the tasks."""
 
@@ -177,77 +187,61 @@ class Network:
         d_x = np.zeros((len(words) + 1, INPUT), np.float32)
         for d, part in (("f", slice(0, STATE)), ("b", slice(STATE, 2 * STATE))):
             d_h = np.zeros((len(chosen), STATE), np.float32)
-            d_into = np.zeros((len(words) + 1, 3 * STATE), np.float32)
+            d_gates = np.zeros((WINDOW, len(chosen), 3 * STATE), np.float32)
             for t, h, z, r, n, u in reversed(traces[d]):
                 d_h = d_h + d_states[t][:, part]
                 d_n = d_h * (1 - z) * (1 - n * n)
                 d_z = np.where(real[:, t, None], d_h * (h - n) * z * (1 - z), 0)
                 d_r = d_n * u * r * (1 - r)
-                gates = np.concatenate([d_z, d_r, d_n], axis=1)
+                d_gates[t] = np.concatenate([d_z, d_r, d_n], axis=1)
                 hidden = np.concatenate([d_z, d_r, d_n * r], axis=1)
-                np.add.at(d_into, table[:, t], gates)
                 g[f"h{d}"] += h.T @ hidden
                 d_h = d_h * z + hidden @ self.p[f"h{d}"].T
-            d_into = d_into[:len(words)]
+            d_into = _sums(table.T.ravel(), d_gates.reshape(-1, 3 * STATE), len(words) + 1)[:len(words)]
             g[f"x{d}"], g[f"c{d}"] = x.T @ d_into, d_into.sum(0)
             d_x[:len(words)] += d_into @ self.p[f"x{d}"].T
-        np.add.at(g["word"], word, d_x[:len(words)])
-        np.add.at(g["piece"], piece, np.repeat(d_x[:len(words)] / sizes[:, None].astype(np.float32), sizes, axis=0))
+        g["word"] = _sums(word, d_x[:len(words)], len(g["word"]))
+        shares = np.repeat(d_x[:len(words)] / sizes[:, None].astype(np.float32), sizes, axis=0)
+        g["piece"] = _sums(piece, shares, len(g["piece"]))
         g["word"][-1] = g["piece"][-1] = 0
         return g
 
 
-def _in_texts(values: np.ndarray, owners: np.ndarray, least: float) -> np.ndarray:
-    """The values that occur in ``least`` different texts, sorted."""
-    pairs = np.unique(np.stack([values.astype(np.int64), owners]), axis=1)[0]
-    found, counts = np.unique(pairs, return_counts=True)
-    return found[counts >= least]
+def _texts_with(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and in how many different texts each occurs."""
+    found, number = np.unique(values, return_inverse=True)
+    pairs = np.unique(number * (owners.max(initial=0) + 1) + owners) // (owners.max(initial=0) + 1)
+    return found, np.bincount(pairs, minlength=len(found))
 
 
-def calibrate(net: Network, out: np.ndarray, labels: np.ndarray) -> None:
-    """Move the network's zero to where it parts clean and toxic texts best, by their worst outputs.
-
-    A long text has many windows, and its worst one counts, so training on
-    single windows leaves the zero too low.
-    """
-    clean, bad = np.sort(out[(labels == 0) & np.isfinite(out)]), np.sort(out[(labels == 1) & np.isfinite(out)])
-    if len(clean) and len(bad):
-        values = np.unique(np.concatenate([clean, bad]))
-        cuts = (values[1:] + values[:-1]) / 2 if len(values) > 1 else values
-        missed = np.searchsorted(bad, cuts) / len(bad)
-        alarms = 1 - np.searchsorted(clean, cuts) / len(clean)
-        errors = missed + 2 * alarms   # clean texts are the many
-        best = np.flatnonzero(errors <= errors.min() + 1e-9)
-        net.p["bias"] -= np.float32(cuts[best[len(best) // 2]])
-
-
-def train(texts: list[str], toxic: list[int], seed: int = 7) -> Network:
-    """Fit the network to texts with a label each (1: toxic).
-
-    The label belongs to a text, not to a window.  The first half of the
-    steps learns from every window with its text's label, which finds the words that clean texts
-    never use; the rest only from the worst window of each text.
-    """
-    w = cut_windows(pa.array(texts, pa.string()))
-    labels = np.array(toxic, np.float32)
+def count_texts(w: Windows) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """The words and the pieces of words, each with the number of texts that hold it."""
+    texts = w.owner.max(initial=0) + 1
     row, column = np.nonzero(w.words < len(w.hashes))
-    used, owners = w.words[row, column], w.owner[row]
-    least = max(2, LEAST_SHARE * len(texts))
-    words = _in_texts(w.hashes[used].view(np.int64), owners, least).view(np.uint64)
-    sizes = np.diff(w.bounds)
-    pairs = np.unique(np.stack([used, owners]), axis=1) if len(used) else np.zeros((2, 0), np.int64)
-    spans = sizes[pairs[0]]
+    pairs = np.unique(w.words[row, column] * texts + w.owner[row])
+    used, owners = pairs // texts, pairs % texts
+    spans = np.diff(w.bounds)[used]
     ends = np.append(0, np.cumsum(spans))
-    pieces = w.pieces[np.arange(ends[-1]) + np.repeat(w.bounds[pairs[0]] - ends[:-1], spans)]
-    net = Network(np.sort(words), _in_texts(pieces, np.repeat(pairs[1], spans), least), seed)
+    pieces = w.pieces[np.arange(ends[-1]) + np.repeat(w.bounds[used] - ends[:-1], spans)]
+    return _texts_with(w.hashes[used].view(np.int64), owners), _texts_with(pieces, np.repeat(owners, spans))
+
+
+def learn(net: Network, w: Windows, labels: np.ndarray, steps: int, worst: bool, seed: int = 7) -> None:
+    """Fit the network further to texts with a label each (1: toxic), in ``steps`` steps at least.
 
-    rng, step = np.random.default_rng(seed), 0
+    The label belongs to a text, not to a window.  Learning from every window
+    with its text's label finds the words that clean texts never use; with
+    ``worst``, only each text's worst window counts, beside as many clean ones.
+    Every text takes part, however many steps that needs.  The result is the mean
+    over the second half of the steps, which single odd texts move less.
+    """
+    rng, step, kept = np.random.default_rng(seed), 0, 0
+    steady = {k: np.zeros_like(v) for k, v in net.p.items()}
     mean = {k: np.zeros_like(v) for k, v in net.p.items()}
     square = {k: np.zeros_like(v) for k, v in net.p.items()}
-    while step < STEPS and len(w.words):
-        if step < STEPS / 2:
-            chosen = np.arange(len(w.words))
-        else:
+    while len(w.words) and (step == 0 or step < steps):
+        chosen = np.arange(len(w.words))
+        if worst:
             order = np.lexsort((net.scores(w), w.owner))
             chosen = order[np.append(w.owner[order][1:] != w.owner[order][:-1], True)]
             chosen = np.concatenate([chosen, rng.permutation(np.flatnonzero(labels[w.owner] == 0))[:len(chosen)]])
@@ -259,7 +253,29 @@ def train(texts: list[str], toxic: list[int], seed: int = 7) -> Network:
                 mean[name] += 0.1 * (g - mean[name])
                 square[name] += 0.01 * (g * g - square[name])
                 net.p[name] -= RATE * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-6)
-    return net
+            if step > max(steps, -(-len(chosen) // BATCH)) / 2:
+                kept += 1
+                for name, value in net.p.items():
+                    steady[name] += (value - steady[name]) / kept
+    if kept:
+        net.p = steady
+
+
+def calibrate(net: Network, out: np.ndarray, labels: np.ndarray, texts: np.ndarray) -> None:
+    """Move the network's zero to where it parts clean and toxic texts best.
+
+    ``out`` are different worst outputs of texts, ``texts`` the number of texts
+    with that output and label.  A long text has many windows, and its worst one
+    counts, so training on single windows leaves the zero too low.  The zero makes
+    the mean scores of toxic and of clean texts differ most; this depends less on
+    a few odd texts than the plain number of errors.
+    """
+    weight = [texts * (labels == k) for k in (0, 1)]
+    if all(w.sum() for w in weight):
+        cuts = np.linspace(out.min(), out.max(), 1000)
+        gain = [np.average(_sigmoid(out - cut), weights=weight[1]) - np.average(_sigmoid(out - cut), weights=weight[0])
+                for cut in cuts]
+        net.p["bias"] -= np.float32(cuts[np.argmax(gain)])
 
 
 def worst_outputs(w: Windows, texts: int, net: Network) -> np.ndarray:
@@ -290,31 +306,75 @@ def labelled_outputs(texts: DataFrame, net: Network) -> DataFrame:
     return texts.select(F.col("toxic").cast("int"), "text").mapInArrow(run, "toxic int, output double")
 
 
-def fit(docs: DataFrame, labels: DataFrame, most: dict[int, int] = TRAINING_TEXTS) -> Network:
-    """Train on labelled texts outside fold 0, at most ``most`` per label.
+def _vocabulary(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The words and the pieces that occur in LEAST_SHARE of the texts, sorted."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_bytes(batch, "text", 1 << 20):
+                for piece, (values, counts) in enumerate(count_texts(cut_windows(part.column("text")))):
+                    yield pa.record_batch([pa.array(np.full(len(values), piece, np.int32)), pa.array(values),
+                                           pa.array(counts.astype(np.int64))], ["piece", "value", "texts"])
+    common = (texts.select("text").mapInArrow(run, "piece int, value long, texts long")
+              .groupBy("piece", "value").agg(F.sum("texts").alias("texts"))
+              .where(F.col("texts") >= max(2, LEAST_SHARE * texts.count())).toArrow())
+    piece, value = (common.column(name).to_numpy() for name in ("piece", "value"))
+    return np.sort(value[piece == 0].view(np.uint64)), np.sort(value[piece == 1])
+
 
-    The samples follow a hash of the id.  A quarter of the labelled texts does
-    not train the network but sets the zero of its output; these texts are of
-    every length, those that train it have at most TRAINING_BYTES.  Without any
-    labelled text the network stays untrained.
+def _learn_apart(texts: DataFrame, net: Network, steps: int, worst: bool = False, seed: int = 7) -> None:
+    """Let each partition fit a copy of the network to its texts, then take the mean of the copies.
+
+    A copy weighs as much as the texts it learned from.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [batch for batch in batches if batch.num_rows]
+        if batches:
+            rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+            learn(net, cut_windows(rows.column("text")), rows.column("toxic").to_numpy().astype(np.float32),
+                  steps, worst, seed)
+            values = np.concatenate([v.ravel() for v in net.p.values()]).astype(np.float64)
+            yield pa.record_batch([pa.array(np.arange(len(values))), pa.array(values * rows.num_rows),
+                                   pa.array(np.full(len(values), rows.num_rows))], ["place", "value", "texts"])
+    found = (texts.select("toxic", "text").mapInArrow(run, "place long, value double, texts long")
+             .groupBy("place").agg((F.sum("value") / F.sum("texts")).alias("value")).toArrow().sort_by("place"))
+    values, at = found.column("value").to_numpy().astype(np.float32), 0
+    if len(values):
+        for name, old in net.p.items():
+            net.p[name] = values[at:at + old.size].reshape(old.shape).copy()
+            at += old.size
+
+
+def fit(docs: DataFrame, labels: DataFrame, part_bytes: int = PART_BYTES) -> Network:
+    """Train on every labelled text outside fold 0, whatever its length.
+
+    A quarter of the texts, by a hash of the id, does not train the network but
+    sets the zero of its output.  The others are dealt into parts of about
+    ``part_bytes``.  The first part starts the network, since copies that start
+    from random numbers have no useful mean; then all parts take it further.
+    Without any labelled text the network stays untrained.
     """
-    known = labels.where(F.col("toxic").isin(0, 1) & (fold("doc_id") != 0)).select("doc_id", "toxic")
-    texts = docs.select("doc_id", "text").where(F.octet_length("text") > 0)
-    # Choose by id first, so that only the chosen texts travel.
-    found = cut_lineage(texts.select("doc_id", F.octet_length("text").alias("size")).join(known, "doc_id")
-                        .groupBy("doc_id", "toxic").agg(F.min("size").alias("size")))
+    known = labels.where(F.col("toxic").isin(0, 1) & (fold("doc_id") != 0)).select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    texts = docs.select("doc_id", "text").where(F.octet_length("text") > 0).join(known, "doc_id")
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    parts = -(-size // part_bytes) or 1
+    texts = cut_lineage(texts.repartitionById(parts, F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
+                        .sortWithinPartitions(F.xxhash64("doc_id"), "text", "toxic"))
     sets_zero = F.pmod(F.xxhash64("doc_id", F.lit("zero")), F.lit(4)) == 3
-
-    def sample(rows: DataFrame, texts: DataFrame) -> DataFrame:
-        chosen = [rows.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
-                  for value, count in most.items()]
-        return texts.join(F.broadcast(reduce(DataFrame.unionByName, chosen).select("doc_id", "toxic")), "doc_id")
-    learned = sample(found.where(~sets_zero & (F.col("size") <= TRAINING_BYTES)),
-                     texts.where(F.octet_length("text") <= TRAINING_BYTES))
-    rows = sorted(learned.select("toxic", "doc_id", "text").collect())
-    net = train([r["text"] for r in rows], [r["toxic"] for r in rows])
-    outputs = labelled_outputs(sample(found.where(sets_zero), texts), net).collect()
-    calibrate(net, np.array([r["output"] for r in outputs]), np.array([r["toxic"] for r in outputs]))
+    learned = texts.where(~sets_zero)
+
+    net = Network(*_vocabulary(learned))
+    first = F.spark_partition_id() == 0
+    _learn_apart(learned.where(first), net, STEPS)
+    if parts > 1:
+        _learn_apart(learned.where(~first), net, 1)
+    for seed in (1, 2):
+        _learn_apart(learned, net, WORST_STEPS, worst=True, seed=seed)
+
+    # Outputs that differ by less than a thousandth count as equal, so few rows reach the driver.
+    outputs = (labelled_outputs(texts.where(sets_zero), net).where(F.col("output") > float("-inf"))
+               .groupBy("toxic", F.round("output", 3).alias("output")).count().toArrow())
+    calibrate(net, *(outputs.column(name).to_numpy() for name in ("output", "toxic", "count")))
     return net
 
 

@@ -61,3 +61,16 @@ def test_odd_rows_and_empty_tables(spark):
     assert len(got) == 4 and all(0 <= r["toxicity"] <= 1 for r in got)
     assert [r["toxicity"] for r in got if not r["text"] or r["text"] == "?!"] == [0, 0, 0]
     assert toxicity.score(docs.limit(0), net).collect() == []
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    # Made-up texts: the bad words stand only in long ones, and most parts hold one of the two alone.
+    def text(i, bad):
+        words = [f"w{(i * 7 + k * k) % 60}" for k in range(1500 if bad else 100 + i % 50)]
+        return " ".join(words[:700] + [bad] * 5 + words[700:] if bad else words)
+    rows = [(i, text(i, ("", "", "vile", "foul")[i % 4]), int(i % 4 > 1)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    net = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), part_bytes=300_000)
+    got = toxicity.score(docs.where(toxicity.fold("doc_id") == 0), net).collect()
+    assert len(got) > 50 and all((r["toxicity"] >= 0.5) == bool(r["toxic"]) for r in got)
+    assert toxicity.score(docs.limit(1).selectExpr("'w1 w5 vile vile vile w9' text"), net).first()["toxicity"] >= 0.5
