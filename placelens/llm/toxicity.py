@@ -31,6 +31,8 @@ PART_BYTES = 10 << 20            # labelled text that one task learns from, abou
 LEAST_SHARE = 0.01               # of the training texts in which a known word or piece occurs (2 at least)
 STEPS, WORST_STEPS = 250, 60     # least number of steps over all windows, and over the worst ones in each of two rounds
 BATCH, RATE = 128, 0.005
+VALUES = 1024                    # parameters of a copy that travel as one row
+BLOCK = 1 << 17                  # multiplications in one matrix product
 FOLDS = 5                        # fold 0 is held out
 
 
@@ -91,13 +93,50 @@ def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _sums(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """Sum of the rows that belong to each place from 0 to size - 1."""
     out = np.zeros((size, rows.shape[1]), rows.dtype)
-    order = np.argsort(places, kind="stable")
-    found, first = np.unique(places[order], return_index=True)
-    if len(found):
-        out[found] = np.add.reduceat(rows[order], first, axis=0)
+    order = np.argsort(places.astype(np.uint16) if size <= 1 << 16 else places, kind="stable")
+    places = places[order]
+    first = np.flatnonzero(np.append(True, places[1:] != places[:-1])[:len(places)])
+    if len(first):
+        out[places[first]] = np.add.reduceat(rows[order], first, axis=0)
     return out
 
 
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``, a block of rows at a time.
+
+    For larger products numpy's linear algebra starts threads, which wait busily
+    between calls, while Spark's tasks already use every core.
+    """
+    size = max(1, BLOCK // matrix.size)
+    whole = len(rows) // size * size
+    blocks = rows[:whole].reshape(-1, size, rows.shape[1]) @ matrix
+    return np.concatenate([blocks.reshape(whole, matrix.shape[1]), rows[whole:] @ matrix])
+
+
+def _crossed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b``, a block of rows at a time like :func:`_times`."""
+    size = max(1, BLOCK // (a.shape[1] * b.shape[1]))
+    whole = len(a) // size * size
+    blocks = a[:whole].reshape(-1, size, a.shape[1]).transpose(0, 2, 1) @ b[:whole].reshape(-1, size, b.shape[1])
+    return blocks.sum(0) + a[whole:].T @ b[whole:]
+
+
+class Places(NamedTuple):
+    """Where a network keeps the vectors of some words and of the pieces that it knows of them."""
+
+    word: np.ndarray       # of each word
+    piece: np.ndarray      # of all words' known pieces, end to end
+    bounds: np.ndarray     # of each word's known pieces
+    sizes: np.ndarray      # number of each word's pieces, known or not
+
+    def of(self, words: np.ndarray) -> Places:
+        """The places of the chosen words only."""
+        sizes = self.bounds[words + 1] - self.bounds[words]
+        bounds = np.append(0, np.cumsum(sizes))
+        piece = self.piece[np.arange(bounds[-1]) + np.repeat(self.bounds[words] - bounds[:-1], sizes)]
+        return Places(self.word[words], piece, bounds, self.sizes[words])
+
+
 class Network:
     """Parameters and passes of the network; plain arrays, so it travels with the tasks."""
 
@@ -115,94 +154,131 @@ class Network:
                        f"c{d}": np.zeros(3 * STATE, np.float32)}
         self.p["word"][-1] = self.p["piece"][-1] = 0
 
-    def vectors(self, w: Windows, words: np.ndarray | None = None):
-        """Vector of each distinct word (or of the chosen ones), and what the gradient needs."""
-        bounds, pieces = w.bounds, w.pieces
-        hashes = w.hashes
-        if words is not None:
-            sizes = np.diff(bounds)[words]
-            ends = np.append(0, np.cumsum(sizes))
-            pieces = pieces[np.arange(ends[-1]) + np.repeat(bounds[words] - ends[:-1], sizes)]
-            hashes, bounds = hashes[words], ends
-        word, piece = _find(self.known_words, hashes), _find(self.known_pieces, pieces)
-        sizes = np.diff(bounds)
-        if not len(sizes):
-            return np.zeros((0, INPUT), np.float32), (word, piece, sizes)
-        sums = np.add.reduceat(self.p["piece"][piece], bounds[:-1], axis=0)
-        return self.p["word"][word] + sums / sizes[:, None].astype(np.float32), (word, piece, sizes)
-
-    def _read(self, x: np.ndarray, table: np.ndarray, real: np.ndarray, d: str, trace: list | None) -> np.ndarray:
-        """States of one direction, (WINDOW, windows, STATE)."""
-        into = np.vstack([x @ self.p[f"x{d}"] + self.p[f"c{d}"], np.zeros((1, 3 * STATE), np.float32)])
-        h = np.zeros((len(table), STATE), np.float32)
-        states = np.empty((WINDOW, len(table), STATE), np.float32)
-        for t in range(WINDOW) if d == "f" else reversed(range(WINDOW)):
-            g, u = into[table[:, t]], h @ self.p[f"h{d}"]
-            zr = 1 / (1 + np.exp(-(g[:, :2 * STATE] + u[:, :2 * STATE])))
-            z, r = zr[:, :STATE], zr[:, STATE:]
-            n = np.tanh(g[:, 2 * STATE:] + r * u[:, 2 * STATE:])
-            z = np.where(real[:, t, None], z, 1)
+    def look_up(self, w: Windows) -> Places:
+        """Where the vectors of each distinct word and of its known pieces stand."""
+        piece = _find(self.known_pieces, w.pieces)
+        known = piece < len(self.known_pieces)
+        return Places(_find(self.known_words, w.hashes), piece[known], np.append(0, np.cumsum(known))[w.bounds],
+                      np.diff(w.bounds))
+
+    def vectors(self, at: Places) -> np.ndarray:
+        """Vector of each word."""
+        sums = np.zeros((len(at.word), INPUT), self.p["piece"].dtype)
+        filled = at.bounds[1:] > at.bounds[:-1]
+        if filled.any():
+            sums[filled] = np.add.reduceat(self.p["piece"][at.piece], at.bounds[:-1][filled], axis=0)
+        return self.p["word"][at.word] + sums / at.sizes[:, None].astype(np.float32)
+
+    def _hidden(self) -> np.ndarray:
+        """What both directions' states add to their gates, as one matrix: each direction reads its own state only."""
+        both = np.zeros((3, 2, STATE, 2, STATE), self.p["hf"].dtype)
+        for k, d in enumerate("fb"):
+            both[:, k, :, k] = self.p[f"h{d}"].T.reshape(3, STATE, STATE)
+        return both.reshape(6 * STATE, 2 * STATE)
+
+    def _into(self, x: np.ndarray) -> list[np.ndarray]:
+        """What each word adds to the gates of each direction, with a row of zeros for the padding."""
+        return [np.vstack([_times(x, self.p[f"x{d}"]) + self.p[f"c{d}"], np.zeros((1, 3 * STATE), x.dtype)]) for d in "fb"]
+
+    def _read(self, into: list[np.ndarray], table: np.ndarray, real: np.ndarray, trace: list | None = None) -> np.ndarray:
+        """States of both directions, (WINDOW, 2 * STATE, windows).
+
+        Both are read in one loop: step t takes word t forwards and word t from the end backwards.
+        """
+        kind, count = into[0].dtype, len(table)
+        gates = np.empty((WINDOW, 3, 2, STATE, count), kind)
+        for k, turn in enumerate((1, -1)):
+            gates[:, :, k] = np.take(into[k], table.T[::turn], axis=0).reshape(WINDOW, count, 3, STATE).transpose(0, 2, 3, 1)
+        gates, hidden = gates.reshape(WINDOW, 6 * STATE, count), self._hidden()
+        blank = ~real.T
+        padded = blank.any(axis=1)
+        h = np.zeros((2 * STATE, count), kind)
+        states = np.empty((WINDOW, 2 * STATE, count), kind)
+        for t in range(WINDOW):
+            g, u = gates[t], hidden @ h
+            zr = g[:4 * STATE] + u[:4 * STATE]
+            np.exp(np.negative(zr, out=zr), out=zr)
+            zr += 1
+            np.reciprocal(zr, out=zr)
+            z, r, u = zr[:2 * STATE], zr[2 * STATE:], u[4 * STATE:]
+            n = r * u
+            n += g[4 * STATE:]
+            np.tanh(n, out=n)
+            for half, at in ((z[:STATE], t), (z[STATE:], WINDOW - 1 - t)):
+                if padded[at]:
+                    np.copyto(half, 1, where=blank[at])   # a blank leaves the state as it is
             if trace is not None:
-                trace.append((t, h, z, r, n, u[:, 2 * STATE:]))
+                trace.append((h, z, r, n, u))
             h = n + z * (h - n)
-            states[t] = h
+            states[t, :STATE], states[-1 - t, STATE:] = h[:STATE], h[STATE:]
         return states
 
     def _pool(self, states: np.ndarray, real: np.ndarray):
-        score = np.where(real.T, states @ self.p["attend"], -1e9)
+        score = np.where(real.T, self.p["attend"] @ states, -1e9)
         weight = np.exp(score - score.max(0))
         weight /= weight.sum(0)
-        pooled = (weight[..., None] * states).sum(0)
-        return weight, pooled, pooled @ self.p["out"] + self.p["bias"][0]
+        pooled = (weight[:, None] * states).sum(0)
+        return weight, pooled, self.p["out"] @ pooled + self.p["bias"][0]
 
-    def scores(self, w: Windows, most: int = 4096) -> np.ndarray:
-        """The network's output for each window (above 0: toxic)."""
-        x, _ = self.vectors(w)
+    def scores(self, w: Windows, at: Places | None = None, most: int = 256) -> np.ndarray:
+        """The network's output for each window (above 0: toxic); ``at`` is what look_up gives for ``w``."""
+        into = self._into(self.vectors(at or self.look_up(w)))
         out = [np.zeros(0, np.float32)]
         for k in range(0, len(w.words), most):
             table = w.words[k:k + most]
             real = table < len(w.hashes)
-            states = np.concatenate([self._read(x, table, real, d, None) for d in "fb"], axis=2)
-            out.append(self._pool(states, real)[2])
+            out.append(self._pool(self._read(into, table, real), real)[2])
         return np.concatenate(out)
 
-    def gradients(self, w: Windows, chosen: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradient of the mean logistic loss over the chosen windows."""
+    def gradients(self, w: Windows, chosen: np.ndarray, target: np.ndarray,
+                  at: Places | None = None) -> dict[str, np.ndarray]:
+        """Gradient of the mean logistic loss over the chosen windows; ``at`` as for :meth:`scores`."""
         words, table = np.unique(w.words[chosen], return_inverse=True)
         table = table.reshape(len(chosen), WINDOW)
         words = words[words < len(w.hashes)]
         real = table < len(words)
-        x, (word, piece, sizes) = self.vectors(w, words)
-        traces = {"f": [], "b": []}
-        states = np.concatenate([self._read(x, table, real, d, traces[d]) for d in "fb"], axis=2)
+        at = (at or self.look_up(w)).of(words)
+        x, trace = self.vectors(at), []
+        states = self._read(self._into(x), table, real, trace)
         weight, pooled, out = self._pool(states, real)
-        g = {k: np.zeros_like(v) for k, v in self.p.items()}
+        g = {}
         d_out = (_sigmoid(out) - target).astype(np.float32) / len(chosen)
-        g["bias"][0], g["out"] = d_out.sum(), pooled.T @ d_out
-        d_pooled = d_out[:, None] * self.p["out"]
-        d_weight = (states * d_pooled).sum(2)
+        g["bias"], g["out"] = d_out.sum(keepdims=True), pooled @ d_out
+        d_pooled = self.p["out"][:, None] * d_out
+        d_weight = (states * d_pooled).sum(1)
         d_score = weight * (d_weight - (weight * d_weight).sum(0))
-        g["attend"] = np.einsum("tw,tws->s", d_score, states)
-        d_states = weight[..., None] * d_pooled + d_score[..., None] * self.p["attend"]
-        d_x = np.zeros((len(words) + 1, INPUT), np.float32)
-        for d, part in (("f", slice(0, STATE)), ("b", slice(STATE, 2 * STATE))):
-            d_h = np.zeros((len(chosen), STATE), np.float32)
-            d_gates = np.zeros((WINDOW, len(chosen), 3 * STATE), np.float32)
-            for t, h, z, r, n, u in reversed(traces[d]):
-                d_h = d_h + d_states[t][:, part]
-                d_n = d_h * (1 - z) * (1 - n * n)
-                d_z = np.where(real[:, t, None], d_h * (h - n) * z * (1 - z), 0)
-                d_r = d_n * u * r * (1 - r)
-                d_gates[t] = np.concatenate([d_z, d_r, d_n], axis=1)
-                hidden = np.concatenate([d_z, d_r, d_n * r], axis=1)
-                g[f"h{d}"] += h.T @ hidden
-                d_h = d_h * z + hidden @ self.p[f"h{d}"].T
-            d_into = _sums(table.T.ravel(), d_gates.reshape(-1, 3 * STATE), len(words) + 1)[:len(words)]
-            g[f"x{d}"], g[f"c{d}"] = x.T @ d_into, d_into.sum(0)
-            d_x[:len(words)] += d_into @ self.p[f"x{d}"].T
-        g["word"] = _sums(word, d_x[:len(words)], len(g["word"]))
-        shares = np.repeat(d_x[:len(words)] / sizes[:, None].astype(np.float32), sizes, axis=0)
-        g["piece"] = _sums(piece, shares, len(g["piece"]))
+        g["attend"] = (states @ d_score[:, :, None]).sum((0, 2))
+        d_states = weight[:, None] * d_pooled + d_score[:, None] * self.p["attend"][:, None]
+        d_states[:, STATE:] = d_states[::-1, STATE:].copy()   # in the order in which the steps read
+        d_h, back = np.zeros((2 * STATE, len(chosen)), x.dtype), self._hidden().T
+        d_gates = np.empty((WINDOW, 6 * STATE, len(chosen)), x.dtype)
+        d_hidden = np.empty_like(d_gates)
+        for t in reversed(range(WINDOW)):
+            h, z, r, n, u = trace[t]
+            d_h += d_states[t]
+            rest = d_h * (1 - z)
+            d_n = rest * (1 - n * n)
+            gates, hidden = d_gates[t], d_hidden[t]
+            np.multiply(rest * z, h - n, out=gates[:2 * STATE])
+            np.multiply(d_n * u, r * (1 - r), out=gates[2 * STATE:4 * STATE])
+            gates[4 * STATE:] = d_n
+            hidden[:4 * STATE] = gates[:4 * STATE]
+            np.multiply(d_n, r, out=hidden[4 * STATE:])
+            d_h = d_h * z + back @ hidden
+        before = np.stack([h for h, *_ in trace])
+        d_both = (before @ d_hidden.transpose(0, 2, 1)).sum(0).reshape(2, STATE, 3, 2, STATE)
+        d_gates = d_gates.reshape(WINDOW, 3, 2, STATE, len(chosen)).transpose(2, 0, 4, 1, 3)
+        d_gates = np.stack([d_gates[0], d_gates[1, ::-1]], axis=2)
+        d_into = _sums(table.T.ravel(), d_gates.reshape(-1, 6 * STATE), len(words) + 1)[:len(words)]
+        d_x = 0
+        for k, d in enumerate("fb"):
+            own = d_into[:, 3 * STATE * k:3 * STATE * (k + 1)]
+            g[f"h{d}"] = d_both[k, :, :, k].reshape(STATE, 3 * STATE)
+            g[f"x{d}"], g[f"c{d}"] = _crossed(x, own), own.sum(0)
+            d_x = d_x + _times(own, self.p[f"x{d}"].T)
+        g["word"] = _sums(at.word, d_x, len(self.p["word"]))
+        shares = np.repeat(d_x / at.sizes[:, None].astype(np.float32), np.diff(at.bounds), axis=0)
+        g["piece"] = _sums(at.piece, shares, len(self.p["piece"]))
         g["word"][-1] = g["piece"][-1] = 0
         return g
 
@@ -235,30 +311,34 @@ def learn(net: Network, w: Windows, labels: np.ndarray, steps: int, worst: bool,
     Every text takes part, however many steps that needs.  The result is the mean
     over the second half of the steps, which single odd texts move less.
     """
-    rng, step, kept = np.random.default_rng(seed), 0, 0
+    rng, step, kept, at = np.random.default_rng(seed), 0, 0, net.look_up(w)
     steady = {k: np.zeros_like(v) for k, v in net.p.items()}
     mean = {k: np.zeros_like(v) for k, v in net.p.items()}
     square = {k: np.zeros_like(v) for k, v in net.p.items()}
     while len(w.words) and (step == 0 or step < steps):
         chosen = np.arange(len(w.words))
         if worst:
-            order = np.lexsort((net.scores(w), w.owner))
+            order = np.lexsort((net.scores(w, at), w.owner))
             chosen = order[np.append(w.owner[order][1:] != w.owner[order][:-1], True)]
             chosen = np.concatenate([chosen, rng.permutation(np.flatnonzero(labels[w.owner] == 0))[:len(chosen)]])
         rng.shuffle(chosen)
         for k in range(0, len(chosen), BATCH):
             batch = chosen[k:k + BATCH]
             step += 1
-            for name, g in net.gradients(w, batch, labels[w.owner[batch]]).items():
-                mean[name] += 0.1 * (g - mean[name])
-                square[name] += 0.01 * (g * g - square[name])
-                net.p[name] -= RATE * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-6)
+            for name, g in net.gradients(w, batch, labels[w.owner[batch]], at).items():
+                mean[name] *= 0.9
+                mean[name] += 0.1 * g
+                square[name] *= 0.99
+                square[name] += np.square(g, out=g) * 0.01
+                size = np.sqrt(square[name] / (1 - 0.99 ** step))
+                size += 1e-6
+                net.p[name] -= np.divide(mean[name], size, out=size) * (RATE / (1 - 0.9 ** step))
             if step > max(steps, -(-len(chosen) // BATCH)) / 2:
                 kept += 1
                 for name, value in net.p.items():
-                    steady[name] += (value - steady[name]) / kept
+                    steady[name] += value
     if kept:
-        net.p = steady
+        net.p = {name: value / np.float32(kept) for name, value in steady.items()}
 
 
 def calibrate(net: Network, out: np.ndarray, labels: np.ndarray, texts: np.ndarray) -> None:
@@ -332,18 +412,38 @@ def _learn_apart(texts: DataFrame, net: Network, steps: int, worst: bool = False
             rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
             learn(net, cut_windows(rows.column("text")), rows.column("toxic").to_numpy().astype(np.float32),
                   steps, worst, seed)
-            values = np.concatenate([v.ravel() for v in net.p.values()]).astype(np.float64)
-            yield pa.record_batch([pa.array(np.arange(len(values))), pa.array(values * rows.num_rows),
-                                   pa.array(np.full(len(values), rows.num_rows))], ["place", "value", "texts"])
-    found = (texts.select("toxic", "text").mapInArrow(run, "place long, value double, texts long")
-             .groupBy("place").agg((F.sum("value") / F.sum("texts")).alias("value")).toArrow().sort_by("place"))
-    values, at = found.column("value").to_numpy().astype(np.float32), 0
+            values = np.concatenate([v.ravel() for v in net.p.values()])
+            blocks = [values[k:k + VALUES] for k in range(0, len(values), VALUES)]
+            yield pa.record_batch([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.list_(pa.float32())),
+                                   pa.array([rows.num_rows] * len(blocks))], ["block", "values", "texts"])
+
+    def mean(copies: pa.Table) -> pa.Table:
+        texts = copies.column("texts").to_numpy().astype(np.float64)
+        values = copies.column("values").combine_chunks().flatten().to_numpy().reshape(len(texts), -1)
+        return pa.table({"block": copies.column("block")[:1],
+                         "values": pa.array([(texts @ values / texts.sum()).astype(np.float32)], pa.list_(pa.float32()))})
+    found = (texts.select("toxic", "text").mapInArrow(run, "block int, values array<float>, texts long")
+             .groupBy("block").applyInArrow(mean, "block int, values array<float>").toArrow().sort_by("block"))
+    values, at = found.column("values").combine_chunks().flatten().to_numpy(), 0
     if len(values):
         for name, old in net.p.items():
             net.p[name] = values[at:at + old.size].reshape(old.shape).copy()
             at += old.size
 
 
+def deal_out(texts: DataFrame, known: DataFrame, parts: int) -> DataFrame:
+    """The texts with their labels in ``parts`` partitions, by a hash of the id.
+
+    Both tables are dealt out as the join needs them, so each text moves once.  A
+    join has at least as many partitions as the session sets for a shuffle; they
+    are put together afterwards, which moves nothing.
+    """
+    least = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = parts * -(-least // parts)
+    return (texts.repartition(pieces, "doc_id").join(known.repartition(pieces, "doc_id"), "doc_id").coalesce(parts)
+            .sortWithinPartitions(F.xxhash64("doc_id"), "text", "toxic"))
+
+
 def fit(docs: DataFrame, labels: DataFrame, part_bytes: int = PART_BYTES) -> Network:
     """Train on every labelled text outside fold 0, whatever its length.
 
@@ -355,11 +455,12 @@ def fit(docs: DataFrame, labels: DataFrame, part_bytes: int = PART_BYTES) -> Net
     """
     known = labels.where(F.col("toxic").isin(0, 1) & (fold("doc_id") != 0)).select(
         "doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-    texts = docs.select("doc_id", "text").where(F.octet_length("text") > 0).join(known, "doc_id")
-    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    texts = docs.select("doc_id", "text").where((F.octet_length("text") > 0) & (fold("doc_id") != 0))
+    # Only sizes travel here, not texts.
+    size = (texts.select("doc_id", F.octet_length("text").cast("long").alias("size")).join(known, "doc_id")
+            .agg(F.sum("size")).first()[0] or 0)
     parts = -(-size // part_bytes) or 1
-    texts = cut_lineage(texts.repartitionById(parts, F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
-                        .sortWithinPartitions(F.xxhash64("doc_id"), "text", "toxic"))
+    texts = cut_lineage(deal_out(texts, known, parts))
     sets_zero = F.pmod(F.xxhash64("doc_id", F.lit("zero")), F.lit(4)) == 3
     learned = texts.where(~sets_zero)
 

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from placelens import tables
 from placelens.llm import toxicity
@@ -74,3 +75,18 @@ def test_every_labelled_text_is_learned_from(spark):
     got = toxicity.score(docs.where(toxicity.fold("doc_id") == 0), net).collect()
     assert len(got) > 50 and all((r["toxicity"] >= 0.5) == bool(r["toxic"]) for r in got)
     assert toxicity.score(docs.limit(1).selectExpr("'w1 w5 vile vile vile w9' text"), net).first()["toxicity"] >= 0.5
+
+
+def test_each_text_moves_once(spark):
+    docs = spark.range(1000).selectExpr("id doc_id", "concat('word ', id) text")
+    known = spark.range(0, 1000, 2).selectExpr("id doc_id", "cast(id % 4 = 0 as int) toxic")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for parts in (1, 5, 12):
+            dealt = toxicity.deal_out(docs, known, parts)
+            assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2   # one a table
+            sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+            assert len(sizes) == parts and sum(sizes) == 500
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
