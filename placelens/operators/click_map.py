@@ -23,7 +23,7 @@ from placelens.operators.campaigns import DEFAULT_DAYS, filter_campaigns, filter
 from placelens.operators.links import kept_links
 from placelens.operators.matching import collapse_click_details, match_links
 from placelens.schemas import CLICK_MAP_COLUMNS, ENRICHED_CLICK_MAP, ENRICHED_COLUMNS, METRICS
-from placelens.session import cut_lineage, stored
+from placelens.session import stored
 from placelens.sources.landed import latest_click_report, scan_campaigns, scan_content
 
 
@@ -95,14 +95,14 @@ def campaign_entries(landed: Landed, campaign_ids: DataFrame | None = None) -> D
     """Collapsed latest-report entries, for ``campaign_ids`` only when given.
 
     Pages of other campaigns are dropped (semi join) before they are
-    exploded.  The result is checkpointed because matching reads it several
-    times.
+    exploded.  The result is stored as a table because matching reads it several
+    times; its repeated URLs take much less room there than in a checkpoint.
     """
     pages = landed.click_pages
     if campaign_ids is not None:
         pages = pages.join(campaign_ids, "campaign_id", "left_semi")
     # Copies of a landed page repeat entries exactly; the collapse absorbs them.
-    return cut_lineage(collapse_click_details(latest_click_report(pages, distinct_pages=False)))
+    return stored(collapse_click_details(latest_click_report(pages, distinct_pages=False)))
 
 
 def to_click_map(matched: DataFrame) -> DataFrame:

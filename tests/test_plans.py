@@ -42,3 +42,12 @@ def test_html_is_not_shuffled_before_link_extraction(spark, sf0001):
 def test_position_medians_do_not_use_a_value_map(spark, sf0001):
     plan = _plan(q.position_stats(spark, sf0001))
     assert "percentile" not in plan.lower() and "ObjectHashAggregate" not in plan
+
+
+def test_matching_reads_stored_tables_not_checkpoints(spark, sf0001):
+    """URLs repeat a lot, so a compressed table of them is much smaller than a checkpoint of rows."""
+    from placelens.operators.click_map import match_inputs
+    from placelens.operators.matching import match_links
+    links, entries = match_inputs(q.landed_tables(spark, sf0001), None)
+    for df in (entries, match_links(links, entries)):
+        assert "FileScan parquet" in _plan(df) and "ExistingRDD" not in _plan(df)
