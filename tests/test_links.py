@@ -1,5 +1,7 @@
 """Anchor extraction and the link pipeline (drop, exclude, dedupe, number)."""
 
+import random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -88,3 +90,28 @@ def test_hrefs_leave_a_few_bodies_at_a_time():
     parts = list(html.extract_hrefs.func(iter([bodies, bodies[:0]])))
     assert max(map(len, parts)) == html.BODIES
     assert [h for part in parts for h in part.to_pylist()] == [[str(i)] for i in range(len(bodies) - 2)] + [[], []]
+
+
+# Pieces of made-up markup, plain and broken.
+PIECES = ["<a", " href", "=", "'", '"', ">", "/>", "<", "<!--", "-->", "--", "<script", "</script", "</script>", "</ title>", "&", "&#",
+          "&#12", ";", "\xa0", "\0", "<?", "<![endif]", "x", " ", "&amp;", "<p class=q>", "<img src='a>b' />", "<style>", "</style>",
+          "<title>", "</title >", "<!doctype html>", "<a href=1>", '<a href="2">', "<a name=q>", "<a href='3'/>", "<a href=/é?x=1 >"]
+
+
+def test_plain_markup_reads_as_by_the_parser():
+    rng, plain = random.Random(11), 0
+    for k in range(20_000):
+        body = "".join(rng.choices(PIECES[23 * (k % 4 > 0):], k=rng.randint(1, 12)))
+        hrefs = html.plain_hrefs(body)
+        if hrefs is not None:
+            parser = html.AnchorCollector()
+            parser.feed(body)
+            parser.close()
+            assert [href for href in hrefs if href is not None] == parser.hrefs, body
+            plain += 1
+    assert plain > 5_000
+
+
+def test_plain_bodies_do_not_need_the_parser(monkeypatch):
+    monkeypatch.setattr(html, "AnchorCollector", None)
+    assert anchor_hrefs(BODY) == EXPECTED
