@@ -64,9 +64,14 @@ def matched_links(landed: Landed, campaigns: DataFrame) -> DataFrame:
 
 
 def keyed_links(landed: Landed, campaigns: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
-    """Kept, numbered links with their URL keys, for ``campaigns`` or (None) every body.
+    """:func:`numbered_links` with the key of each URL as url_key."""
+    return with_url_key(numbered_links(landed, campaigns, keep))
 
-    Columns: campaign_id, order, link_idx, url, title, *keep, url_key (title
+
+def numbered_links(landed: Landed, campaigns: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Kept, numbered links for ``campaigns`` or (None) every body.
+
+    Columns: campaign_id, order, link_idx, url, title, *keep (title
     is NULL without ``campaigns``).  Bodies are reduced to the chosen
     campaigns by a semi join against their ids before the link extractor, so
     only their HTML is parsed, and titles are attached to the much smaller link
@@ -82,7 +87,7 @@ def keyed_links(landed: Landed, campaigns: DataFrame | None = None, keep: list[s
         bodies = bodies.join(ids, "campaign_id", "left_semi")
         links = kept_links(bodies, landed.blocked_hosts).join(
             campaigns.select("campaign_id", "title", *keep), "campaign_id")
-    return with_url_key(links)
+    return links
 
 
 def match_inputs(landed: Landed, campaigns: DataFrame | None) -> tuple[DataFrame, DataFrame]:

@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.operators.campaigns import DEFAULT_DAYS
-from placelens.operators.click_map import Landed, matched_links, select_campaigns, to_click_map
+from placelens.operators.click_map import Landed, numbered_links, select_campaigns, to_click_map
 from placelens.plans.incremental import REPORT_MANIFEST, ROWS, newest_fetch, rematch_stored, stored_click_map
-from placelens.schemas import CLICK_PAGES
+from placelens.schemas import CLICK_PAGES, METRICS
 from placelens.session import cut_lineage, stored
 from placelens.sources.campaign_log import CampaignLog
 
@@ -42,9 +42,10 @@ def seed(log: CampaignLog, landed: Landed, selected: DataFrame) -> None:
     """Commit every selected campaign with no report (zero clicks), once."""
     if log.committed():
         return
+    # Links are matched when their campaign's first page arrives, so they need no URL keys yet.
+    links = numbered_links(landed, selected)
+    rows = to_click_map(links.withColumns({metric: F.lit(None) for metric in METRICS}))
     no_pages = landed.click_pages.where(F.lit(False))
-    empty = Landed(landed.campaign_pages, landed.campaign_html, no_pages, landed.blocked_hosts)
-    rows = to_click_map(matched_links(empty, selected))
     manifest = selected.select("campaign_id", F.lit(None).cast("timestamp_ntz").alias("report_fetched_at"))
     log.write({ROWS: rows, PAGES: no_pages.select(*CLICK_PAGES.fieldNames())}, manifest)
 

@@ -7,9 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from placelens import queries as q
+from placelens.operators import click_map
+from placelens.operators.click_map import select_campaigns
+from placelens.plans.incremental import click_map_log, stored_click_map
+from placelens.schemas import METRICS
+from placelens.session import stored
 from placelens.sources.click_map_io import read_click_map
 from placelens.streaming import aggregates
-from placelens.streaming.click_map_stream import run_click_map_stream
+from placelens.streaming.click_map_stream import run_click_map_stream, seed
 
 
 def _land_in_pieces(src: str, dest, pieces: int, seed: int, repeat: float = 0.0) -> str:
@@ -87,3 +92,17 @@ def test_stream_resumes_from_its_checkpoint(spark, odd_dir, tmp_path):
     out = run()
     batch = aggregates.daily_clicks_stream(read_click_map(spark, spark.read.parquet(src)))
     assert _sorted(out) == _sorted(batch)
+
+
+def test_seed_holds_every_link_at_zero_and_makes_no_url_keys(spark, sf0001, tmp_path, monkeypatch):
+    def unexpected(*args, **kwargs):
+        raise AssertionError("URL keys made before any report page arrived")
+    landed = q.landed_tables(spark, sf0001)
+    selected = stored(select_campaigns(landed).select("campaign_id", "title"))
+    expected = q.build_click_map(spark, sf0001).select("campaign_id", "campaign_name", "order", "url")
+    monkeypatch.setattr(click_map, "with_url_key", unexpected)
+    log = click_map_log(spark, str(tmp_path / "cm"))
+    seed(log, landed, selected)
+    rows = stored_click_map(log)
+    assert _sorted(rows.select(*expected.columns)) == _sorted(expected)
+    assert {tuple(r) for r in rows.select(*METRICS).distinct().collect()} == {(0, 0, 0.0, 0.0)}
